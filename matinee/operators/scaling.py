@@ -1,0 +1,63 @@
+"""Building blocks that stay parallel when one key holds a large share of all rows."""
+
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+COPIES_PER_RUN = 100_000
+
+
+def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
+
+    Spark splits a skewed join partition only if both sides come straight from a shuffle and no
+    later step leans on the join's partitioning. A plain join to a per-key aggregate, or one that is
+    followed by a grouping on the same key, fails that test and sends a hot key to a single task.
+    Joining on ``greatest(key, key)`` compares the same values but hides the partitioning.
+    There is no broadcast hint: Spark broadcasts a side only when it finds it small enough.
+    """
+    renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    condition = [F.expr(f"greatest({key}, {key}) = greatest({other}, {other})") for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def top_per_group(rows: DataFrame, group: str | Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
+    """Each group's first k rows, with their ``rank`` from 1.
+
+    Spark applies the limit in every task before the shuffle, so a hot group arrives already cut down.
+    """
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def first_per_group(rows: DataFrame, group: str | Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    return top_per_group(rows, group, order, 1).drop("rank")
+
+
+def top_overall(rows: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
+    """The first k rows, with their ``rank`` from 1. Only these k rows meet in one task to be numbered."""
+    return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def number_copies(rows: DataFrame, *, run_length: int = COPIES_PER_RUN) -> DataFrame:
+    """All rows, with a ``copy_no`` from 1 that tells exact copies apart regardless of row order.
+
+    Copies are counted before the shuffle and written out again afterwards. Whatever exceeds one run
+    is dealt to other tasks first, so no task writes out a huge group alone.
+    """
+    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    later_starts = F.sequence(F.lit(run_length + 1).cast("bigint"), "n_copies", F.lit(run_length))
+    later_runs = groups.where(F.col("n_copies") > run_length).withColumn("start", F.explode(later_starts))
+    runs = groups.withColumn("start", F.lit(1)).unionByName(
+        later_runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "start")
+    )
+    copy_numbers = F.sequence("start", F.least(F.col("start") + (run_length - 1), "n_copies"))
+    return runs.select(*rows.columns, F.explode(copy_numbers).alias("copy_no"))
+
+
+def task_count(spark: SparkSession, work: float, *, least_each: float, most_each: float) -> int:
+    """Into how many tasks to cut some work: one per core, but each within the given bounds."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, int(work / least_each))
+    return max(1, worthwhile, ceil(work / most_each))

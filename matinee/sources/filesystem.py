@@ -1,0 +1,56 @@
+"""Small file operations on whichever file system a path names: local, HDFS or an object store."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path, resolved with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def child_names(self) -> list[str]:
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create the file so that readers see all of it or none. Fails if it already exists."""
+        draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        draft.rename(self)
+
+    def rename(self, target: "SharedPath") -> None:
+        """Give the file a name that is not taken yet."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def make_temporary_child(self, prefix: str) -> str:
+        """Make a uniquely named folder in here. That new folder is removed when the application ends."""
+        child = SharedPath(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child._path)
+        self._files.deleteOnExit(child._path)
+        return str(child)

@@ -1,0 +1,60 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts the lineage, outlives lost executors and tells the planner its true size.
+"""
+
+import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from matinee.sources.filesystem import SharedPath
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_JOBS = 4
+
+T = TypeVar("T")
+R = TypeVar("R")
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that the session names. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="matinee-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty, shared folder that lasts as long as the application."""
+    return SharedPath(spark, checkpoint_folder(spark)).make_temporary_child("matinee")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and return them as a scan of a scratch table."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    return concurrently(frames[0].sparkSession, materialize, frames)
+
+
+def concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+    """Run independent Spark actions side by side, in the caller's job group. Results keep input order."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), value) for value in inputs]
+        try:
+            return [run.result() for run in runs]
+        finally:
+            pool.shutdown(cancel_futures=True)
