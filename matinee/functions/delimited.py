@@ -30,11 +30,6 @@ def raw_fields(line: Column, *, skip_spaces: bool = False) -> Column:
     )
 
 
-def computed_once(value: Column) -> Column:
-    """The value as a one-row generator, which keeps Spark from copying its expression into every later filter."""
-    return F.explode(F.array(value))
-
-
 def unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -79,22 +79,25 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
 def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     """The columns of each row's k highest scores, in column order. Ties go to the lower column.
 
-    They all lie within the k runs of adjacent columns that have the highest peaks, so one pass
-    over the matrix finds the peaks and only those runs are searched.
+    They all lie within the k runs of adjacent columns that have the highest peaks, or in the few
+    columns left over, so only those are searched. This is quickest on a column-major matrix.
     """
     n_rows, n_columns = scores.shape
     k = min(k, n_columns)
     run_length = isqrt(n_columns // k)
-    peaks = np.maximum.reduceat(scores, np.arange(0, n_columns, run_length), axis=1)
-    columns = (_first_best(peaks, k)[:, :, None] * run_length + np.arange(run_length)).reshape(n_rows, -1)
-    contenders = np.take_along_axis(scores, np.minimum(columns, n_columns - 1), axis=1)
-    contenders[columns >= n_columns] = -np.inf
-    return np.take_along_axis(columns, _first_best(contenders, k), axis=1)
+    in_runs = n_columns - n_columns % run_length
+    peaks = scores.T[:in_runs].reshape(-1, run_length, n_rows).max(axis=1).T
+    best_runs = _first_best(peaks, k)[:, :, None] * run_length + np.arange(run_length)
+    left_over = np.tile(np.arange(in_runs, n_columns), (n_rows, 1))
+    columns = np.hstack([best_runs.reshape(n_rows, -1), left_over])
+    return np.take_along_axis(columns, _first_best(np.take_along_axis(scores, columns, axis=1), k), axis=1)
 
 
 def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
-    scores = scores.round(SCORE_DECIMALS)
+    scores = np.ascontiguousarray(scores).round(SCORE_DECIMALS)
     last = np.partition(scores, -k, axis=1)[:, [-k]]
     above, tied = scores > last, scores == last
     room = k - above.sum(axis=1, keepdims=True)
-    return np.nonzero(above | (tied & (tied.cumsum(axis=1) <= room)))[1].reshape(-1, k)
+    if np.count_nonzero(tied) > room.sum():
+        tied &= tied.cumsum(axis=1) <= room
+    return np.flatnonzero(above | tied).reshape(-1, k) % scores.shape[1]

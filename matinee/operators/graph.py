@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from matinee.functions.matrices import sorted_codes
 from matinee.functions.numbers import bucket, rounded
 from matinee.operators import overlap
-from matinee.operators.catalog import ROLES, by_person
+from matinee.operators.catalog import ROLES, by_person, only_movies_in
 from matinee.operators.ratings import PAIR, fans, liked_ratings
 from matinee.operators.scaling import attach, task_count, top_per_group
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_all
 
 FEWEST_EDGES_PER_TASK = 20_000
 MOST_EDGES_PER_TASK = 4_000_000
 
 # Walkers travel in convoys, each walker in its own column, so one pass over the graph moves a whole convoy.
-CONVOY_SIZE = 48
+CONVOY_SIZE = 16
 WALKERS_PER_BUCKET = 100_000
 WALK_DECIMALS = 12
 
@@ -104,26 +104,27 @@ def recommend_random_walk(
     A step spreads each movie's mass evenly over its fans and each fan's over the movies they like.
     After every step the share ``restart`` of the mass goes back to the start.
     """
-    likes = materialize(fans(ratings))
-    n_fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
-    n_likes = likes.groupBy("user_id").agg(F.count("*").alias("n_likes"))
-    edges = materialize(attach(attach(likes, n_fans, "movie_id"), n_likes, "user_id"))
-    origins = materialize(attach(liked_ratings(new_ratings).select(PAIR), n_fans, "movie_id", "left_semi"))
-    walkers = materialize(_form_convoys(origins.groupBy("user_id").agg(F.count("*").alias("n_origins"))))
+    likes, walkers = materialize_all(fans(ratings), _form_convoys(new_ratings.select("user_id").distinct()))
     lanes = [f"lane_{lane}" for lane in range(CONVOY_SIZE)]
 
-    def gather(rows: DataFrame, key: str, share: str) -> DataFrame:
-        sums = [F.expr(f"sum({lane} * {share}) AS {lane}") for lane in lanes]
-        return rows.groupBy("convoy", key).agg(*sums)
+    def with_degree(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return attach(rows, rows.groupBy(key).agg(F.count("*").alias(name)), key)
 
-    own_lane = [f"if(lane = {lane}, 1 / n_origins, 0) AS {name}" for lane, name in enumerate(lanes)]
-    start = attach(origins, walkers, "user_id").selectExpr("convoy", "movie_id", *own_lane)
-    mass = start = materialize(gather(start, "movie_id", "1"))
+    def gather(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy("convoy", key).agg(*[F.expr(f"sum({lane} * share) AS {lane}") for lane in lanes])
+
+    origins = with_degree(only_movies_in(liked_ratings(new_ratings).select(PAIR), likes), "user_id", "n_origins")
+    own_lane = [f"if(lane = {lane}, 1, 0) AS {name}" for lane, name in enumerate(lanes)]
+    departures = attach(origins, walkers, "user_id").selectExpr("*", "1 / n_origins AS share", *own_lane)
+    edges, start = materialize_all(
+        with_degree(with_degree(likes, "movie_id", "n_fans"), "user_id", "n_likes"), gather(departures, "movie_id")
+    )
+    mass = start
     for _ in range(steps):
-        at_fans = gather(attach(edges, mass, "movie_id").withColumn("share", 1 / F.col("n_fans")), "user_id", "share")
+        at_fans = gather(attach(edges, mass, "movie_id").withColumn("share", 1 / F.col("n_fans")), "user_id")
         onward = attach(edges, at_fans, "user_id").withColumn("share", (1 - restart) / F.col("n_likes"))
         returning = start.withColumn("share", F.lit(restart))
-        mass = materialize(gather(onward.select(returning.columns).unionByName(returning), "movie_id", "share"))
+        mass = materialize(gather(onward.select(returning.columns).unionByName(returning), "movie_id"))
 
     scores = mass.select("convoy", "movie_id", F.posexplode(F.array(*lanes)).alias("lane", "score"))
     reached = attach(scores.where(F.col("score") > 0), walkers, ["convoy", "lane"])

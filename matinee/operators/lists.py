@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import is_finite
-from matinee.functions.text import parse_id, reduced_title
+from matinee.functions.text import computed_once, parse_id, reduced_title
 from matinee.operators.catalog import numbered_links
 from matinee.operators.ratings import PAIR
 from matinee.operators.scaling import attach
@@ -58,7 +58,7 @@ def suggest_title_matches(title_ratings: DataFrame, movies: DataFrame) -> DataFr
 
 
 def _reduce(titled: DataFrame) -> DataFrame:
-    return titled.withColumn("reduced", reduced_title(F.col("title")))
+    return titled.withColumn("reduced", computed_once(reduced_title(F.col("title"))))
 
 
 def _masks(titles: DataFrame, name: str, length_changes: list[int]) -> DataFrame:

@@ -4,7 +4,7 @@ Apart from ``usable`` and ``judge_ratings``, these functions expect usable ratin
 of one movie by one user all count unless a function says otherwise.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import DEFAULT_SEED, TOLERANCE, is_finite, snap_to_zero, uniform
@@ -99,7 +99,7 @@ def busiest_user(ratings: DataFrame) -> Column:
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per user and movie: the latest. A null time is oldest, and the higher rating wins a tie."""
-    return first_per_group(ratings, PAIR, [F.desc_nulls_last("rated_at"), F.desc("rating")])
+    return first_per_group(ratings, PAIR, _latest_first())
 
 
 def with_draw(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -132,6 +132,8 @@ def judge_ratings(raw_ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every raw row with the first of ``VERDICTS`` that applies.
 
     Among a user's otherwise sound ratings of one movie the latest is clean and the others are repeated.
+    The rows first compete in heats, one per input partition, and only the winners meet in the final.
+    So no task has to sort all the repeats of one pair.
     """
     known = movies.select("movie_id", F.lit(True).alias("known"))
     fault = (
@@ -140,16 +142,15 @@ def judge_ratings(raw_ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .when(~F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), "out_of_range")
         .when(F.isnull("known"), "unknown_movie")
     )
-    columns = [*RATING_COLUMNS, "rated_at"]
-    checked = attach(raw_ratings, known, "movie_id", "left").select(*columns, fault.alias("verdict"))
-    sound = checked.where(F.isnull("verdict")).drop("verdict")
-    version = F.struct("rated_at", "rating")
-    latest = latest_ratings(sound).select(*PAIR, version.alias("latest"))
-    is_clean = version.eqNullSafe(F.col("latest")) & (F.col("copy_no") == 1)
-    ranked = attach(number_copies(sound), latest, PAIR).select(
-        *columns, F.when(is_clean, "clean").otherwise("repeated").alias("verdict")
+    rivals = Window.partitionBy(*PAIR, "verdict", "heat").orderBy(*_latest_first())
+    after_contest = F.coalesce("verdict", F.when(F.row_number().over(rivals) > 1, "repeated"))
+    return (
+        attach(raw_ratings.withColumn("heat", F.spark_partition_id()), known, "movie_id", "left")
+        .select(*RATING_COLUMNS, "rated_at", "heat", fault.alias("verdict"))
+        .withColumn("verdict", after_contest)
+        .withColumn("heat", F.when(F.isnotnull("verdict"), F.col("heat")))
+        .select(*RATING_COLUMNS, "rated_at", F.coalesce(after_contest, F.lit("clean")).alias("verdict"))
     )
-    return checked.where(F.isnotnull("verdict")).unionByName(ranked)
 
 
 def count_verdicts(judged: DataFrame) -> DataFrame:
@@ -195,3 +196,7 @@ def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
         return rows.withColumnRenamed(f"{side}_id", "id").select(F.lit(side).alias("side"), "*")
 
     return keyed(users, "user").unionByName(keyed(movies, "movie"))
+
+
+def _latest_first() -> list[Column]:
+    return [F.desc_nulls_last("rated_at"), F.desc("rating")]

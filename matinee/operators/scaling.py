@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_RUN = 100_000
+TILES_PER_TASK = 16
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,3 +62,12 @@ def task_count(spark: SparkSession, work: float, *, least_each: float, most_each
     """Into how many tasks to cut some work: one per core, but each within the given bounds."""
     worthwhile = min(spark.sparkContext.defaultParallelism, int(work / least_each))
     return max(1, worthwhile, ceil(work / most_each))
+
+
+def by_tile(rows: DataFrame, n_tiles: int) -> GroupedData:
+    """Group by ``tile``, a number below ``n_tiles``, dealing the tiles evenly to tasks.
+
+    Tiles are small in bytes but heavy in work, so Spark's own sizing would pack them into too few tasks.
+    """
+    n_tasks = task_count(rows.sparkSession, n_tiles, least_each=1, most_each=TILES_PER_TASK)
+    return rows.repartitionById(n_tasks, "tile").groupBy("tile")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.matrices import Vectors, best_columns, expand_ranges, positions
 from matinee.functions.numbers import bucket, rounded
-from matinee.operators.scaling import task_count, top_per_group
+from matinee.operators.scaling import by_tile, task_count, top_per_group
 
 QUERIES_PER_TILE = 8_192
 ITEMS_PER_TILE = 32_768
@@ -117,15 +117,13 @@ def score_blocks(
         left = left.unionByName(bonuses.select(own_tile, "query_id", "item_id", "bonus"), allowMissingColumns=True)
     right = items.select(own_tile, "item_id", *[F.col(name).alias(name) for name in vectors])
 
-    def tiled(rows: DataFrame):
-        return rows.repartitionById(query_blocks * item_blocks, "tile").groupBy("tile")
-
     def score_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         return _score_tile(tile_queries, tile_items, terms, k)
 
     query_type = queries.schema["query_id"].dataType.simpleString()
     scores = ", ".join(f"{name} double" for name in ["score", *[term.output for term in terms]])
-    return tiled(left).cogroup(tiled(right)).applyInArrow(score_tile, f"query_id {query_type}, item_id bigint, {scores}")
+    tiles = by_tile(left, query_blocks * item_blocks).cogroup(by_tile(right, query_blocks * item_blocks))
+    return tiles.applyInArrow(score_tile, f"query_id {query_type}, item_id bigint, {scores}")
 
 
 def rank_matches(scored: DataFrame, k: int) -> DataFrame:
@@ -185,7 +183,7 @@ class _TermScorer:
         n_holders = np.bincount(item_keys, minlength=len(keys))
         is_common = n_holders >= DENSE_SHARE * len(self._items)
         common = keys.filter(pa.array(is_common))
-        self._dense_queries, self._dense_items = self._queries.dense(common), self._items.dense(common).T
+        self._dense_queries, self._dense_items = self._queries.dense(common), self._items.dense(common)
 
         rare = np.flatnonzero(~is_common[item_keys])
         self._postings = rare[np.argsort(item_keys[rare])]
@@ -194,8 +192,8 @@ class _TermScorer:
         self._lengths, self._starts = lengths[query_keys], (np.cumsum(lengths) - lengths)[query_keys]
 
     def scores(self, start: int, stop: int) -> np.ndarray:
-        """The values of queries ``start`` to ``stop`` against all items."""
-        products = self._dense_queries[start:stop] @ self._dense_items
+        """The values of queries ``start`` to ``stop`` against all items, laid out column by column."""
+        products = (self._dense_items @ self._dense_queries[start:stop].T).T
         entries = np.arange(*np.searchsorted(self._queries.rows, [start, stop]))
         held = self._postings[expand_ranges(self._starts[entries], self._lengths[entries])]
         asked = np.repeat(entries, self._lengths[entries])

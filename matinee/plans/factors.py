@@ -1,4 +1,7 @@
-"""Jobs that train the factor model and recommend from it."""
+"""Jobs that train the factor model and recommend from it.
+
+``train_als`` stores a model. Jobs that use the stored model first train one if their store has none.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +44,7 @@ def fold_in_new_users(
 ) -> DataFrame:
     """Add new users' vectors to the stored model without retraining, and show how they fit the answers.
 
-    A store without a model first gets one trained on the ratings alone. A known user's vector is replaced.
+    If the model already knows a user, their vector is replaced.
     """
     inputs, store = Inputs(spark, data_dir, answers=answers), Store(spark, store_dir)
     new_users = factors.fold_in(_stored_model(inputs, store, settings), inputs.new_ratings, settings.penalty)
@@ -60,10 +63,7 @@ def top_predictions(
     settings: AlsSettings = AlsSettings(),
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Score the whole catalogue for each new user with the stored model, without retraining, and keep the best.
-
-    A store without a model first gets one trained on the ratings alone.
-    """
+    """Score the whole catalogue for each new user with the stored model, without retraining, and keep the best."""
     inputs = Inputs(spark, data_dir, answers=answers)
     model = _stored_model(inputs, Store(spark, store_dir), settings)
     new_users = materialize(factors.fold_in(model, inputs.new_ratings, settings.penalty))
@@ -155,10 +155,9 @@ def recommend_hybrid(
     settings: AlsSettings = AlsSettings(),
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Give each new user one list that blends the factor model, their neighbours' likes and content similarity.
+    """Give each new user one list that blends the stored model, their neighbours' likes and content similarity.
 
-    Each row shows its three parts. The model is the stored one, or else one trained on the ratings alone.
-    A user without any usable answer gets the typical user's list.
+    Each row shows its three parts. A user without any usable answer gets the typical user's list.
     """
     inputs = Inputs(spark, data_dir, answers=answers)
     new_ratings, movies = materialize(inputs.new_ratings), inputs.movies
@@ -184,19 +183,27 @@ def movie_audiences(
     n_movies: int = POOL_SIZE,
     n_users: int = LIST_LENGTH,
     settings: AlsSettings = AlsSettings(),
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """For each of the most rated movies, find the users most likely to enjoy it who have not rated it."""
-    ratings = Inputs(spark, data_dir).ratings
-    model = factors.train(ratings, settings)
-    audiences = model.predict(recommend.movie_audiences(model, ratings, n_movies, n_users))
+    """For each of the most rated movies, find by the stored model its likeliest fans who have not rated it."""
+    inputs = Inputs(spark, data_dir)
+    model = _stored_model(inputs, Store(spark, store_dir), settings)
+    audiences = model.predict(recommend.movie_audiences(model, inputs.ratings, n_movies, n_users))
     return audiences.select("movie_id", "rank", "user_id", "score", *VECTORS)
 
 
 def similar_movies_by_factors(
-    spark: SparkSession, data_dir: str, *, n: int = 10, settings: AlsSettings = AlsSettings(), effort: Effort = Effort()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = 10,
+    settings: AlsSettings = AlsSettings(),
+    effort: Effort = Effort(),
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """For every rated movie, find the closest in the factor model, which needs neither crew nor tags."""
-    return recommend.similar_movies_by_factors(factors.train(Inputs(spark, data_dir).ratings, settings), n, effort)
+    """For every rated movie, find the closest in the stored model, which needs neither crew nor tags."""
+    model = _stored_model(Inputs(spark, data_dir), Store(spark, store_dir), settings)
+    return recommend.similar_movies_by_factors(model, n, effort)
 
 
 def _stored_model(inputs: Inputs, store: Store, settings: AlsSettings) -> FactorModel:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import approximate, evaluation, graph, tastes
+from matinee.operators.approximate import Effort
 from matinee.operators.ratings import RATING_COLUMNS
 from matinee.operators.tastes import NEIGHBORS
 from matinee.plans.inputs import Given, Inputs
@@ -93,11 +94,14 @@ def evaluate_neighbors(
     return evaluation.evaluate_neighbors(inputs.ratings, inputs.new_ratings, inputs.movies, held_out=held_out, k=k)
 
 
-def approx_nearest_users(spark: SparkSession, data_dir: str, *, k: int = NEIGHBORS) -> DataFrame:
+def approx_nearest_users(
+    spark: SparkSession, data_dir: str, *, k: int = NEIGHBORS, effort: Effort = Effort()
+) -> DataFrame:
     """Find near neighbours in genre taste for every user, without comparing all pairs of a large population."""
     inputs = Inputs(spark, data_dir)
     shapes = tastes.taste_shapes(tastes.user_tastes(inputs.ratings, inputs.movies))
-    return approximate.neighbor_rows(approximate.close_neighbors(shapes, "user_id", "taste", k), "user_id", "neighbor_id")
+    neighbors = approximate.close_neighbors(shapes, "user_id", "taste", k, effort)
+    return approximate.neighbor_rows(neighbors, "user_id", "neighbor_id")
 
 
 def taste_clusters(

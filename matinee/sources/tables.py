@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.functions import text
 from matinee.operators.scaling import first_per_group
@@ -73,6 +74,24 @@ def read_title_list(spark: SparkSession, path: str, user_id: int = GUEST_USER_ID
     )
 
 
+def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A hand-written CSV file, headed by the table's column names in any order, as the named table.
+
+    A sheet may leave out the row id (rows are then numbered in order), the user and the time.
+    """
+    sheet = spark.read.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=True)
+    schema = StructType.fromDDL(SCHEMAS[name])
+    stand_ins = {
+        **dict.fromkeys(["answer_id", "pair_id", "setting_id"], F.monotonically_increasing_id() + 1),
+        "user_id": F.lit(GUEST_USER_ID),
+        "answered_at": F.lit(None),
+    }
+    columns = stand_ins | {column: F.col(column) for column in schema.names if column in sheet.columns}
+    if missing := [column for column in schema.names if column not in columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return sheet.select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in schema])
+
+
 # Per table, the usual names of its text file and the reader for them.
 TEXT_FILES = {
     "ratings": (["ratings.csv"], read_ratings),
@@ -95,17 +114,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_file(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A Parquet or text file as the named table.
-
-    The large text files are parsed once into a scratch table, since jobs scan them several times.
-    Tables without a file format of their own are CSV files headed by the names in ``SCHEMAS``.
-    """
-    reader = spark.read.schema(SCHEMAS[name])
+    """A Parquet or text file as the named table. Text is parsed once, since jobs scan a table several times."""
     if path.rstrip("/").endswith(".parquet"):
-        return reader.parquet(path)
-    if name in TEXT_FILES:
-        return materialize(TEXT_FILES[name][1](spark, path))
-    return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return materialize(TEXT_FILES[name][1](spark, path) if name in TEXT_FILES else read_sheet(spark, path, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, *, files_per_batch: int) -> DataFrame:

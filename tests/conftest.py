@@ -6,7 +6,7 @@ import pytest
 
 from matinee.session import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import write_tables, write_text
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +31,15 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.TABLES)
 
 
+@pytest.fixture(scope="session")
+def odd_inbox(tmp_path_factory):
+    """The odd tables' ``file_lines`` as real files."""
+    inbox = tmp_path_factory.mktemp("inbox")
+    for (delivery_id, file_name), lines in odd_tables.FILES.items():
+        write_text(inbox / f"delivery-{delivery_id}" / file_name, *[line or "" for line in lines])
+    return str(inbox)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in odd_tables.TABLES})
