@@ -76,8 +76,8 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    """The columns of each row's k highest scores, in column order. Ties go to the lower column.
+def best_columns(scores: np.ndarray, k: int, decimals: int = SCORE_DECIMALS) -> np.ndarray:
+    """The columns of each row's k highest rounded scores, in column order. Ties go to the lower column.
 
     They all lie within the k runs of adjacent columns that have the highest peaks, or in the few
     columns left over, so only those are searched. This is quickest on a column-major matrix.
@@ -87,14 +87,15 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     run_length = isqrt(n_columns // k)
     in_runs = n_columns - n_columns % run_length
     peaks = scores.T[:in_runs].reshape(-1, run_length, n_rows).max(axis=1).T
-    best_runs = _first_best(peaks, k)[:, :, None] * run_length + np.arange(run_length)
+    best_runs = _first_best(peaks.round(decimals), k)[:, :, None] * run_length + np.arange(run_length)
     left_over = np.tile(np.arange(in_runs, n_columns), (n_rows, 1))
     columns = np.hstack([best_runs.reshape(n_rows, -1), left_over])
-    return np.take_along_axis(columns, _first_best(np.take_along_axis(scores, columns, axis=1), k), axis=1)
+    contenders = np.take_along_axis(scores, columns, axis=1).round(decimals)
+    return np.take_along_axis(columns, _first_best(contenders, k), axis=1)
 
 
 def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
-    scores = np.ascontiguousarray(scores).round(SCORE_DECIMALS)
+    scores = np.ascontiguousarray(scores)
     last = np.partition(scores, -k, axis=1)[:, [-k]]
     above, tied = scores > last, scores == last
     room = k - above.sum(axis=1, keepdims=True)

@@ -20,11 +20,6 @@ DECIMAL = INTEGER + r"(?:\.[0-9]++)?"
 SCIENTIFIC = DECIMAL + r"(?:[eE][+-]?[0-9]++)?"
 
 
-def computed_once(value: Column) -> Column:
-    """The value as a one-row generator, which keeps Spark from copying a costly expression into later filters."""
-    return F.explode_outer(F.array(value))
-
-
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches the pattern."""
     return text.rlike(rf"\A(?:{pattern})\z")

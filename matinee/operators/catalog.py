@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.functions import text
 from matinee.functions.numbers import finite_or_zero
 from matinee.operators.ratings import fans, mark_liked, rating_counts
-from matinee.operators.scaling import attach, top_per_group
+from matinee.runtime.scaling import attach, top_per_group
 
 # Each crew role and the column that lists its people.
 ROLES = {"director": "directors", "writer": "writers"}

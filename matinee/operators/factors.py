@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from matinee.functions import vectors
 from matinee.functions.matrices import list_column
 from matinee.functions.numbers import DEFAULT_SEED, bucket
+from matinee.functions.once import computed_once
 from matinee.operators.ratings import centered_rating, rating_counts, stack_sides, user_means
-from matinee.operators.scaling import attach, task_count
-from matinee.sources.scratch import materialize, materialize_all
+from matinee.runtime.scaling import attach, task_count
+from matinee.runtime.scratch import materialize, materialize_all
 from matinee.sources.store import Store
 
 RANK = 12
@@ -209,7 +210,7 @@ def best_vectors(rows: DataFrame, key: str, known: str, penalty: float) -> DataF
         return list_column(solutions[:, :, 0].astype(np.float32))
 
     return (
-        rows.withColumn("wide", wide)
+        rows.withColumn("wide", computed_once(wide))
         .withColumn("products", products)
         .groupBy(key)
         .agg(vectors.sum_arrays("products").alias("equations"), F.count("*").alias("n"))

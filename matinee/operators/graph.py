@@ -1,28 +1,22 @@
-"""Walks and components in the graphs that link movies through their fans and their crews."""
+"""Relatives and families in the graphs that link movies through their fans and their crews."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.matrices import sorted_codes
-from matinee.functions.numbers import bucket, rounded
 from matinee.operators import overlap
-from matinee.operators.catalog import ROLES, by_person, only_movies_in
-from matinee.operators.ratings import PAIR, fans, liked_ratings
-from matinee.operators.scaling import attach, task_count, top_per_group
-from matinee.sources.scratch import materialize, materialize_all
+from matinee.operators.catalog import ROLES, by_person
+from matinee.operators.ratings import fans
+from matinee.runtime.scaling import attach, task_count
+from matinee.runtime.scratch import materialize
 
 FEWEST_EDGES_PER_TASK = 20_000
 MOST_EDGES_PER_TASK = 4_000_000
 
-# Walkers travel in convoys, each walker in its own column, so one pass over the graph moves a whole convoy.
-CONVOY_SIZE = 16
-WALKERS_PER_BUCKET = 100_000
-WALK_DECIMALS = 12
-
 
 def co_liked_movies(ratings: DataFrame, n: int) -> DataFrame:
     """``movie_id, rank, related_id, n_shared, score``: the n movies with the highest cosine of fan sets."""
@@ -96,56 +90,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return materialize(labelled)
 
 
-def recommend_random_walk(
-    ratings: DataFrame, new_ratings: DataFrame, n: int, *, steps: int, restart: float
-) -> DataFrame:
-    """``user_id, rank, movie_id, score``: the n unanswered movies where a walk from each new user's likes ends up.
-
-    A step spreads each movie's mass evenly over its fans and each fan's over the movies they like.
-    After every step the share ``restart`` of the mass goes back to the start.
-    """
-    likes, walkers = materialize_all(fans(ratings), _form_convoys(new_ratings.select("user_id").distinct()))
-    lanes = [f"lane_{lane}" for lane in range(CONVOY_SIZE)]
-
-    def with_degree(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return attach(rows, rows.groupBy(key).agg(F.count("*").alias(name)), key)
-
-    def gather(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy("convoy", key).agg(*[F.expr(f"sum({lane} * share) AS {lane}") for lane in lanes])
-
-    origins = with_degree(only_movies_in(liked_ratings(new_ratings).select(PAIR), likes), "user_id", "n_origins")
-    own_lane = [f"if(lane = {lane}, 1, 0) AS {name}" for lane, name in enumerate(lanes)]
-    departures = attach(origins, walkers, "user_id").selectExpr("*", "1 / n_origins AS share", *own_lane)
-    edges, start = materialize_all(
-        with_degree(with_degree(likes, "movie_id", "n_fans"), "user_id", "n_likes"), gather(departures, "movie_id")
-    )
-    mass = start
-    for _ in range(steps):
-        at_fans = gather(attach(edges, mass, "movie_id").withColumn("share", 1 / F.col("n_fans")), "user_id")
-        onward = attach(edges, at_fans, "user_id").withColumn("share", (1 - restart) / F.col("n_likes"))
-        returning = start.withColumn("share", F.lit(restart))
-        mass = materialize(gather(onward.select(returning.columns).unionByName(returning), "movie_id"))
-
-    scores = mass.select("convoy", "movie_id", F.posexplode(F.array(*lanes)).alias("lane", "score"))
-    reached = attach(scores.where(F.col("score") > 0), walkers, ["convoy", "lane"])
-    unseen = attach(reached, new_ratings.select(PAIR), PAIR, "left_anti")
-    best = top_per_group(unseen, "user_id", [rounded("score", WALK_DECIMALS).desc(), "movie_id"], n)
-    return best.select("user_id", "rank", "movie_id", "score")
-
-
-def _form_convoys(walkers: DataFrame) -> DataFrame:
-    """Give each ``user_id`` its own ``convoy, lane``. They are numbered within hash buckets of bounded size."""
-    n_buckets = 1 + walkers.count() // WALKERS_PER_BUCKET
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("user_id")) - 1
-    return (
-        walkers.withColumn("bucket", bucket(n_buckets, "user_id"))
-        .withColumn("place", place)
-        .withColumn("convoy", F.floor(F.col("place") / CONVOY_SIZE) * n_buckets + F.col("bucket"))
-        .withColumn("lane", F.col("place") % CONVOY_SIZE)
-        .drop("bucket", "place")
-    )
-
-
 def _as_related_movies(overlaps: DataFrame) -> DataFrame:
     return overlaps.withColumnsRenamed({"item_id": "movie_id", "other_id": "related_id"})
 

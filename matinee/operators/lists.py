@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import is_finite
-from matinee.functions.text import computed_once, parse_id, reduced_title
+from matinee.functions.once import computed_once
+from matinee.functions.text import parse_id, reduced_title
 from matinee.operators.catalog import numbered_links
 from matinee.operators.ratings import PAIR
-from matinee.operators.scaling import attach
+from matinee.runtime.scaling import attach
 
 # Titles up to this length are masked one character at a time, longer ones in this many segments.
 MAX_SEGMENTS = 64

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import DEFAULT_SEED, uniform
 from matinee.operators.ratings import PAIR, POOL_SIZE, RATING_COLUMNS, most_rated, usable
-from matinee.operators.scaling import attach, first_per_group, top_per_group
+from matinee.runtime.scaling import attach, first_per_group, top_per_group
 
 QUESTIONS = 40
 

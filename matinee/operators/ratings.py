@@ -8,17 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import DEFAULT_SEED, TOLERANCE, is_finite, snap_to_zero, uniform
-from matinee.operators.scaling import attach, first_per_group, number_copies, top_overall
-from matinee.sources.scratch import materialize
+from matinee.runtime.scaling import attach, first_per_group, number_copies, top_overall
+from matinee.runtime.scratch import materialize
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating")
 PAIR = ["user_id", "movie_id"]
 
+# Of a user's ratings of one movie, the current one is the highest in these columns. A null time is oldest.
+RECENCY = ("rated_at", "rating")
+
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 TRAIN_SHARE = 0.9
 POOL_SIZE = 200
 
+# Within one plan Spark shuffles a table once for all passes that join it. Longer plans get slow to optimise.
+PASSES_PER_PLAN = 5
+
 VERDICTS = ("missing_id", "no_rating", "out_of_range", "unknown_movie", "repeated", "clean")
 
 
@@ -98,7 +104,7 @@ def busiest_user(ratings: DataFrame) -> Column:
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per user and movie: the latest. A null time is oldest, and the higher rating wins a tie."""
+    """One row per user and movie: the current one by ``RECENCY``."""
     return first_per_group(ratings, PAIR, _latest_first())
 
 
@@ -167,7 +173,8 @@ def rating_biases(ratings: DataFrame, passes: int) -> DataFrame:
     """
     if passes < 1:
         raise ValueError(f"passes must be at least 1, not {passes}")
-    pairs = materialize(ratings.groupBy(PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+    sums = ratings.groupBy(PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    pairs = materialize(in_user_order(sums))
 
     def refit(key: str, other_key: str, others: DataFrame | None) -> DataFrame:
         if others is None:
@@ -179,9 +186,11 @@ def rating_biases(ratings: DataFrame, passes: int) -> DataFrame:
 
     # A movie's offset carries the overall mean along until the end.
     users = None
-    for _ in range(passes):
+    for done in range(1, passes + 1):
         movies = refit("movie_id", "user_id", users)
-        users = materialize(refit("user_id", "movie_id", movies))
+        if done % PASSES_PER_PLAN == 0 or done == passes:
+            movies = materialize(movies)
+        users = refit("user_id", "movie_id", movies)
     overall_mean = pairs.select(F.sum("total") / F.sum("n")).scalar()
     return stack_sides(
         users.select("user_id", "n_ratings", snap_to_zero(F.col("offset")).alias("bias")),
@@ -189,6 +198,11 @@ def rating_biases(ratings: DataFrame, passes: int) -> DataFrame:
     )
 
 
+def in_user_order(pairs: DataFrame) -> DataFrame:
+    """Distinct user and movie pairs in even ranges, so that later sums per user shrink before their shuffle."""
+    return pairs.repartitionByRange(*PAIR).sortWithinPartitions(PAIR)
+
+
 def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows keyed by ``user_id`` and rows keyed by ``movie_id`` as one table keyed by ``side, id``."""
 
@@ -199,4 +213,4 @@ def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _latest_first() -> list[Column]:
-    return [F.desc_nulls_last("rated_at"), F.desc("rating")]
+    return [F.desc_nulls_last(name) for name in RECENCY]

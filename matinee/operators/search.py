@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.matrices import Vectors, best_columns, expand_ranges, positions
 from matinee.functions.numbers import bucket, rounded
-from matinee.operators.scaling import by_tile, task_count, top_per_group
+from matinee.runtime.scaling import by_tile, task_count, top_per_group
 
 QUERIES_PER_TILE = 8_192
 ITEMS_PER_TILE = 32_768

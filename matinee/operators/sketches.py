@@ -18,13 +18,21 @@ QUANTILE_ACCURACY = 10_000
 # counters per possible answer keep that below a tenth of the share that is asked for.
 COUNTERS_PER_ANSWER = 40
 
+# The tasks' summaries are merged in this many groups first, so that no task has to merge them all.
+SUMMARY_GROUPS = 512
+
 
 def heavy_movies(ratings: DataFrame, share: float) -> DataFrame:
     """``movie_id, estimate, n_total``: every movie with at least ``share`` of all ratings, none under 0.8 of that."""
     n_answers = ceil(1 / (0.8 * share))
     counters = ceil(COUNTERS_PER_ANSWER / share)
-    summary = ratings.select(
-        F.expr(f"approx_top_k(movie_id, {n_answers}, {counters})").alias("top"), F.count("*").alias("n_total")
+    partial_summaries = (
+        ratings.withColumn("group", F.spark_partition_id() % SUMMARY_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(movie_id, {counters})").alias("summary"), F.count("*").alias("n"))
+    )
+    summary = partial_summaries.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {n_answers}) AS top", "sum(n) AS n_total"
     )
     estimates = summary.select(F.inline("top").alias("movie_id", "estimate"), "n_total")
     return estimates.where(F.col("estimate") >= 0.9 * share * F.col("n_total"))

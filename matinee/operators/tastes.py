@@ -1,21 +1,18 @@
 """Users' genre tastes, and recommendations from the users whose taste is closest."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import vectors
-from matinee.functions.numbers import DEFAULT_SEED, rounded
+from matinee.functions.numbers import rounded
+from matinee.functions.once import computed_once
 from matinee.operators import search
 from matinee.operators.catalog import by_genre, with_titles
 from matinee.operators.ratings import PAIR, fans, liked_ratings, mark_liked
-from matinee.operators.regression import frequent_keys
-from matinee.operators.scaling import attach, top_per_group
-from matinee.sources.scratch import materialize
+from matinee.runtime.scaling import attach, top_per_group
+from matinee.runtime.scratch import materialize
 
 NEIGHBORS = 4
-MAX_CLUSTER_GENRES = 256
 
 
 def liked_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -54,8 +51,8 @@ def signed_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def taste_shapes(tastes: DataFrame) -> DataFrame:
     """Tastes relative to their largest count, which makes proportional tastes equal to the last bit."""
-    shape = F.transform_values("taste", lambda _, count: count / F.array_max(F.map_values("taste")))
-    return tastes.withColumn("taste", shape)
+    with_largest = tastes.withColumn("largest", computed_once(F.array_max(F.map_values("taste"))))
+    return with_largest.select("user_id", F.transform_values("taste", lambda _, n: n / F.col("largest")).alias("taste"))
 
 
 def user_similarity(new_tastes: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -102,39 +99,6 @@ def best_unseen_votes(votes: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     return top_per_group(unseen, "user_id", [rounded("score").desc(), "movie_id"], n)
 
 
-def cluster_tastes(tastes: DataFrame, n_clusters: int, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Segment users by k-means on their tastes scaled to length 1.
-
-    Returns ``user_id, cluster, distance`` and ``cluster, n_users, center``. A centre maps each genre to
-    the mean of its users' scaled tastes, and a distance is measured to that mean over all genres.
-    """
-    unit = F.transform_values("taste", lambda _, share: share / F.col("length"))
-    shapes = taste_shapes(tastes).withColumn("length", vectors.length(F.map_values("taste")))
-    scaled = materialize(shapes.select("user_id", "length", unit.alias("taste")))
-    genres = frequent_keys(scaled, "taste", MAX_CLUSTER_GENRES)
-    if genres:
-        point = F.transform(F.lit(genres), lambda genre: F.coalesce(F.try_element_at("taste", genre), F.lit(0.0)))
-        points = scaled.withColumn("features", array_to_vector(point))
-        members = KMeans(k=n_clusters, seed=seed, predictionCol="cluster").fit(points).transform(points)
-    else:
-        members = scaled.withColumn("cluster", F.lit(0))
-    members = materialize(members.select("user_id", "cluster", "taste"))
-
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
-    centers = materialize(
-        members.select("cluster", F.explode("taste").alias("genre", "share"))
-        .groupBy("cluster", "genre")
-        .agg(F.sum("share").alias("total"))
-        .join(sizes, "cluster")
-        .withColumn("mean", F.col("total") / F.col("n_users"))
-        .groupBy("cluster", "n_users")
-        .agg(vectors.gather_map("genre", "mean").alias("center"))
-    )
-    gaps = F.map_zip_with("taste", "center", lambda _, own, mean: F.coalesce(own, F.lit(0.0)) - mean)
-    distance = vectors.length(F.map_values(gaps))
-    return attach(members, centers, "cluster").select("user_id", "cluster", distance.alias("distance")), centers
-
-
 def _as_search_sides(new_tastes: DataFrame, tastes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return new_tastes.withColumnRenamed("user_id", "query_id"), tastes.withColumnRenamed("user_id", "item_id")
 

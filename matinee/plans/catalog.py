@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from matinee.operators import catalog, graph
 from matinee.operators.ratings import RATING_COLUMNS
-from matinee.operators.scaling import attach
 from matinee.plans.inputs import Given, Inputs
+from matinee.runtime.scaling import attach
 from matinee.sources.store import Store
 
 

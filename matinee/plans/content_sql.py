@@ -60,7 +60,8 @@ FROM compared QUALIFY rank <= 10"""
 
 CONTENT_RECOMMENDATIONS = f"""WITH {ANSWERED}, {TAGS},
 profiles AS (
-    SELECT user_id, tag_id, sum(relevance) AS weight FROM answered JOIN tag_rows USING (movie_id) WHERE liked GROUP BY ALL
+    SELECT user_id, tag_id, sum(relevance) AS weight
+    FROM answered JOIN tag_rows USING (movie_id) WHERE liked GROUP BY ALL
 ),
 lengths AS (SELECT user_id, sqrt(sum(weight * weight)) AS length FROM profiles GROUP BY user_id),
 products AS (
@@ -69,7 +70,8 @@ products AS (
 scores AS (
     SELECT user_id, movie_id, title, coalesce(product, 0) / (length * tag_length) AS score
     FROM (FROM lengths, tagged WHERE length > 0 AND tag_length > 0)
-    JOIN movies USING (movie_id) LEFT JOIN products USING (user_id, movie_id) ANTI JOIN counted USING (user_id, movie_id)
+    JOIN movies USING (movie_id) LEFT JOIN products USING (user_id, movie_id)
+    ANTI JOIN counted USING (user_id, movie_id)
 )
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)::INT AS rank,
        movie_id, title, score

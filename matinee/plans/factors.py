@@ -11,9 +11,9 @@ from matinee.operators.approximate import Effort
 from matinee.operators.factors import AlsSettings, FactorModel
 from matinee.operators.ratings import POOL_SIZE, RATING_COLUMNS
 from matinee.operators.recommend import Blend
-from matinee.operators.scaling import attach
 from matinee.plans.inputs import Given, Inputs
-from matinee.sources.scratch import materialize, materialize_all
+from matinee.runtime.scaling import attach
+from matinee.runtime.scratch import materialize, materialize_all
 from matinee.sources.store import Store
 
 LIST_LENGTH = 20
@@ -170,7 +170,8 @@ def recommend_hybrid(
     model = stored.with_users(new_users).damped(DOUBT).covering(inputs["answers"].select("user_id").distinct())
     votes = tastes.neighbor_votes(tastes.nearest_users(new_tastes, known_tastes, k), inputs.ratings, movies)
     content = recommend.content_vectors(movies, inputs.crews, inputs.tag_maps)
-    best = recommend.recommend_hybrid(model, votes.withColumn("share", F.col("score") / k), content, new_ratings, n, blend)
+    shares = votes.withColumn("share", F.col("score") / k)
+    best = recommend.recommend_hybrid(model, shares, content, new_ratings, n, blend)
     return catalog.with_titles(best, movies).select(
         "user_id", "rank", "movie_id", "title", "score", "model_score", "neighbor_score", "content_score"
     )

@@ -8,12 +8,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators import approximate, evaluation, graph, tastes
+from matinee.operators import approximate, clusters, evaluation, graph, tastes, walk
 from matinee.operators.approximate import Effort
 from matinee.operators.ratings import RATING_COLUMNS
 from matinee.operators.tastes import NEIGHBORS
 from matinee.plans.inputs import Given, Inputs
-from matinee.sources.scratch import materialize_all
+from matinee.runtime.scratch import materialize_all
 from matinee.sources.store import Store
 
 
@@ -109,7 +109,7 @@ def taste_clusters(
 ) -> DataFrame:
     """Group users into segments of similar genre taste, and store centres and sizes as ``taste_clusters``."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    members, centers = tastes.cluster_tastes(tastes.user_tastes(inputs.ratings, inputs.movies), n_clusters)
+    members, centers = clusters.cluster_tastes(tastes.user_tastes(inputs.ratings, inputs.movies), n_clusters)
     store.replace("taste_clusters", centers)
     store.commit()
     return members
@@ -125,7 +125,7 @@ def recommend_random_walk(
 ) -> DataFrame:
     """Recommend to each new user by spreading their likes through the users who liked the same movies."""
     inputs = Inputs(spark, data_dir, answers=answers)
-    return graph.recommend_random_walk(inputs.ratings, inputs.new_ratings, n, steps=steps, restart=restart)
+    return walk.recommend_random_walk(inputs.ratings, inputs.new_ratings, n, steps=steps, restart=restart)
 
 
 def _new_and_known_tastes(

@@ -12,7 +12,8 @@ USER_MEANS = f"""WITH {USABLE}
 SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM usable GROUP BY user_id"""
 
 CENTERED_RATINGS = f"""WITH {RATED}
-SELECT user_id, movie_id, rating, CASE WHEN abs(rating - user_mean) < 1e-9 THEN 0 ELSE rating - user_mean END AS centered
+SELECT user_id, movie_id, rating,
+       CASE WHEN abs(rating - user_mean) < 1e-9 THEN 0 ELSE rating - user_mean END AS centered
 FROM rated"""
 
 LIKED_RATINGS = f"WITH {RATED} SELECT user_id, movie_id, rating FROM rated WHERE liked"

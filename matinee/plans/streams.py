@@ -12,7 +12,7 @@ from matinee.operators import tastes
 from matinee.operators.factors import AlsSettings, FactorModel
 from matinee.operators.ratings import POOL_SIZE
 from matinee.plans.inputs import Inputs
-from matinee.sources.scratch import scratch_folder
+from matinee.runtime.scratch import scratch_folder
 from matinee.sources.store import Store
 from matinee.sources.tables import stream_table
 from matinee.streaming import deliveries, ratings, requests

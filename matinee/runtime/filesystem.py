@@ -19,9 +19,11 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
-        if not self.exists():
-            return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
     def read_text(self) -> str:
@@ -48,9 +50,15 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Make a uniquely named folder in here. That new folder is removed when the application ends."""
-        child = SharedPath(self._spark, f"{self}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child._path)
-        self._files.deleteOnExit(child._path)
-        return str(child)
+
+class TemporaryFolder(SharedPath):
+    """A newly made, uniquely named folder that goes when the application ends. No other path is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/matinee-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -4,20 +4,20 @@ A written table cuts the lineage, outlives lost executors and tells the planner
 """
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.filesystem import SharedPath
+from matinee.runtime.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 4
 
-T = TypeVar("T")
-R = TypeVar("R")
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -34,8 +34,26 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty, shared folder that lasts as long as the application."""
-    return SharedPath(spark, checkpoint_folder(spark)).make_temporary_child("matinee")
+    """A new, empty, shared folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    folder = TemporaryFolder(spark, checkpoint_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders made in it. Long-running applications need this.
+
+    DataFrames that were built in the block may depend on these folders, so write them out first.
+    """
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,10 +68,10 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, materialize, frames)
 
 
-def concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, in the caller's job group. Results keep input order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), value) for value in inputs]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), value) for value in inputs]
         try:
             return [run.result() for run in runs]
         finally:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions import text
 from matinee.functions.delimited import field_at, raw_fields, unquote
+from matinee.functions.once import computed_once
 from matinee.sources.lines import read_lines
 
 # From narrowest to widest. A column gets the narrowest type that holds all of its values.
@@ -48,7 +49,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    fields = text.computed_once(raw_fields(F.col("line"), skip_spaces=True))
+    fields = computed_once(raw_fields(F.col("line"), skip_spaces=True))
     return lines.where(F.col("line") != "").withColumn("fields", fields)
 
 

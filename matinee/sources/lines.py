@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.scaling import attach
-from matinee.sources.scratch import materialize
+from matinee.runtime.scaling import attach
+from matinee.runtime.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +24,8 @@ def delivery_glob(inbox: str, file_name: str) -> str:
 
 def delivery_id() -> Column:
     """The id of the delivery that a ``file_path`` belongs to."""
-    return F.regexp_extract(F.substring_index("file_path", "/", -2), "([0-9]++)/", 1).cast("bigint").alias("delivery_id")
+    folder_and_name = F.substring_index("file_path", "/", -2)
+    return F.regexp_extract(folder_and_name, "([0-9]++)/", 1).cast("bigint").alias("delivery_id")
 
 
 def as_deliveries(lines: DataFrame) -> DataFrame:

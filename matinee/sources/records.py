@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from matinee.functions import text
 from matinee.functions.delimited import field_at, raw_fields, unquote
 from matinee.functions.numbers import is_finite
-from matinee.operators.scaling import attach
-from matinee.sources.scratch import materialize
+from matinee.functions.once import computed_once
+from matinee.runtime.scaling import attach
+from matinee.runtime.scratch import materialize
 
 # Header names of a ratings file. All other files are read by position.
 RATING_HEADERS = {"user_id": "userId", "movie_id": "movieId", "rating": "rating"}
@@ -36,7 +37,7 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
         .select(*file_key, F.when(F.array_min("places") > 0, F.col("places")).alias("places"))
     )
     rows = _pick(
-        attach(_body(lines), headers, file_key, "left").withColumn("fields", text.computed_once(fields)),
+        attach(_body(lines), headers, file_key, "left").withColumn("fields", computed_once(fields)),
         **{name: F.col("places")[index] for index, name in enumerate(RATING_HEADERS)},
     )
     values = {
@@ -134,11 +135,11 @@ def _body(lines: DataFrame) -> DataFrame:
 
 
 def _comma_separated(lines: DataFrame) -> DataFrame:
-    return _body(lines).withColumn("fields", text.computed_once(raw_fields(F.col("line"))))
+    return _body(lines).withColumn("fields", computed_once(raw_fields(F.col("line"))))
 
 
 def _tab_separated(lines: DataFrame) -> DataFrame:
-    return _body(lines).withColumn("fields", text.computed_once(F.split("line", "\t")))
+    return _body(lines).withColumn("fields", computed_once(F.split("line", "\t")))
 
 
 def _pick(rows: DataFrame, **places: int | Column) -> DataFrame:
@@ -152,6 +153,6 @@ def _shape_faults(n_fields: int | Column) -> dict[str, Column]:
 def _judge(rows: DataFrame, kept: list[str], values: dict[str, Column], faults: dict[str, Column]) -> DataFrame:
     """Compute the values, name the first fault that applies to them and blank those of faulty lines."""
     for name, value in values.items():
-        rows = rows.withColumn(name, text.computed_once(value))
+        rows = rows.withColumn(name, computed_once(value))
     judged = rows.withColumn("fault", F.coalesce(*[F.when(applies, name) for name, applies in faults.items()]))
     return judged.select(*kept, "fault", *[F.when(F.isnull("fault"), F.col(name)).alias(name) for name in values])

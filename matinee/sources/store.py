@@ -1,27 +1,38 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new subfolder. ``commit`` then publishes a small numbered manifest that lists
-the subfolders of each table. A job that stops half way leaves the previous manifest in force, and
+Every write goes to a new subfolder, a piece. ``commit`` then publishes a small numbered manifest that
+lists each table's pieces. A job that stops half way leaves the previous manifest in force, and
 nothing is ever overwritten or deleted. A store has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.operators.scaling import attach
-from matinee.sources.filesystem import SharedPath
-from matinee.sources.scratch import scratch_folder
+from matinee.runtime.filesystem import SharedPath
+from matinee.runtime.scaling import attach, first_per_group
+from matinee.runtime.scratch import scratch_folder
 
-# A table that is merged when read is rewritten in one piece once it has more pieces than this.
+# A table whose pieces must be merged on reading is compacted once it has more than this many.
 MAX_PIECES = 16
 
 
+@dataclass
+class _Table:
+    """A table's entry in the manifest. ``key`` and ``precedence`` are those of its upserts, if it has any."""
+
+    schema: dict
+    pieces: list[str]
+    key: Sequence[str] = ()
+    precedence: Sequence[str] = ()
+
+
 class Store:
     """The tables of one committed version (the newest by default), plus this object's own writes."""
 
@@ -30,8 +41,9 @@ class Store:
         self.folder = str(folder or scratch_folder(spark))
         self.version = self._newest_version() if version is None else version
         manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
-        self.last_batch: int = manifest.get("last_batch", -1)
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        # Per stream that writes here, the last batch that this version includes.
+        self.last_batches: dict[str, int] = manifest.get("last_batches", {})
+        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -39,26 +51,26 @@ class Store:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.folder} holds no table {name!r}")
-        pieces, key = self._pieces(name), self._tables[name]["key"]
-        if not key or len(pieces) == 1:
-            return self._scan(name, pieces)
-        changed = self._newest_changes(name, pieces[1:])
-        untouched = attach(self._scan(name, pieces[:1]), self._scan(name, pieces[1:]).select(key), key, "left_anti")
-        return untouched.unionByName(changed)
-
-    def create(self, name: str, schema: StructType | str) -> None:
+        table = self._tables[name]
+        if not table.key or len(table.pieces) == 1:
+            return self._scan(table, table.pieces)
+        # The first piece is by far the largest, and only its changed keys take part in the merge.
+        first = self._scan(table, table.pieces[:1])
+        changed_keys = self._scan(table, table.pieces[1:]).select(*table.key)
+        changed = self._winners(table, table.pieces[1:], rivals=attach(first, changed_keys, table.key, "left_semi"))
+        return attach(first, changed_keys, table.key, "left_anti").unionByName(changed)
+
+    def create(self, name: str, schema: StructType) -> None:
         """Start the table afresh, without rows."""
-        self._record(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [])
+        self._tables[name] = _Table(schema.jsonValue(), [])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._record(name, rows.schema, [self._write(name, rows)])
+        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the rows to the table, and return them as they were written."""
-        piece = self._write(name, rows)
-        self._record(name, rows.schema, [*self._pieces(name), piece])
-        return self._scan(name, [piece])
+        return self._add(name, rows.schema, [self._write(name, rows)])
 
     def append_routed(
         self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]
@@ -67,41 +79,49 @@ class Store:
 
         Returns each table's new rows.
         """
-        folder = self._new_piece(next(iter(columns)))
-        kept = {
+        own_values = {
             column: F.when(F.col("table").isin([name for name in columns if column in columns[name]]), F.col(column))
-            for own_columns in columns.values()
-            for column in own_columns
+            for column in sorted(set().union(*columns.values()))
         }
-        routed = rows.withColumn("table", table_name).withColumns(kept).select("table", *kept)
+        folder = self._new_piece(next(iter(columns)))
+        routed = rows.withColumn("table", table_name).withColumns(own_values).select("table", *own_values)
         routed.write.partitionBy("table").parquet(f"{self.folder}/{folder}")
-        filled = SharedPath(self.spark, f"{self.folder}/{folder}").child_names()
         written = {}
         for name, own_columns in columns.items():
-            pieces = [f"{folder}/table={name}"] if f"table={name}" in filled else []
-            self._record(name, rows.select(*own_columns).schema, [*self._pieces(name), *pieces])
-            written[name] = self._scan(name, pieces)
+            piece = f"{folder}/table={name}"
+            pieces = [piece] if self._path(piece).exists() else []
+            written[name] = self._add(name, rows.select(*own_columns).schema, pieces)
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let the rows take the place of all stored rows with the same key. Only these rows are written."""
-        self._record(name, rows.schema, [*self._pieces(name), self._write(name, rows)], key)
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], *, precedence: Sequence[str] = ()) -> None:
+        """Let the rows take the place of all stored rows with the same non-null key. Only these rows are written.
+
+        With ``precedence``, a key has one row: the highest in those columns, whenever it was upserted.
+        """
+        self.append(name, rows)
+        table = self._tables[name]
+        table.key, table.precedence = key, precedence
         if self.is_fragmented(name):
-            self.replace(name, self.read(name))
+            first, *changes = table.pieces
+            if sum(self._path(piece).size() for piece in changes) < self._path(first).size() / 4:
+                table.pieces = [first, self._write(name, self._winners(table, changes))]
+            else:
+                self.replace(name, self.read(name))
 
     def is_fragmented(self, name: str) -> bool:
-        return len(self._pieces(name)) > MAX_PIECES
-
-    def commit(self, batch_id: int | None = None) -> None:
-        """Show all writes so far to readers at once, noting the stream batch that caused them, if any."""
-        if batch_id is not None:
-            self.last_batch = batch_id
-        manifest = {"last_batch": self.last_batch, "tables": self._tables}
-        self._manifest(self.version + 1).publish_text(json.dumps(manifest, indent=1))
+        return len(self._tables[name].pieces) > MAX_PIECES
+
+    def commit(self) -> None:
+        """Show all writes so far, and ``last_batches``, to readers at once."""
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        self._manifest(self.version + 1).publish_text(json.dumps({"last_batches": self.last_batches, "tables": tables}))
         self.version += 1
 
+    def _path(self, relative: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{relative}")
+
     def _manifest(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/_versions/{version}.json")
+        return self._path(f"_versions/{version}.json")
 
     def _newest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last of any number of them."""
@@ -113,9 +133,6 @@ class Store:
                 step //= 2
         return version
 
-    def _pieces(self, name: str) -> list[str]:
-        return self._tables[name]["pieces"] if name in self else []
-
     def _new_piece(self, name: str) -> str:
         return f"{name}/v{self.version + 1}-{uuid.uuid4().hex}"
 
@@ -124,19 +141,28 @@ class Store:
         rows.write.parquet(f"{self.folder}/{piece}")
         return piece
 
-    def _record(self, name: str, schema: StructType, pieces: list[str], key: Sequence[str] = ()) -> None:
-        self._tables[name] = {"schema": schema.jsonValue(), "pieces": pieces, "key": list(key)}
-
-    def _scan(self, name: str, pieces: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{piece}" for piece in pieces])
-
-    def _newest_changes(self, name: str, pieces: Sequence[str]) -> DataFrame:
-        """For each key, its rows in the last piece that has any."""
+    def _add(self, name: str, schema: StructType, pieces: list[str]) -> DataFrame:
+        if name not in self:
+            self.create(name, schema)
+        table = self._tables[name]
+        stored = StructType.fromJson(table.schema)
+        if {field.simpleString() for field in schema} != {field.simpleString() for field in stored}:
+            raise ValueError(f"table {name!r} holds {stored.simpleString()}, not {schema.simpleString()}")
+        table.pieces = [*table.pieces, *pieces]
+        return self._scan(table, pieces)
+
+    def _scan(self, table: _Table, pieces: Sequence[str]) -> DataFrame:
+        paths = [f"{self.folder}/{piece}" for piece in pieces]
+        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
+
+    def _winners(self, table: _Table, pieces: Sequence[str], rivals: DataFrame | None = None) -> DataFrame:
+        """Each key's rows that count among upserted pieces. Older ``rivals`` can only win by precedence."""
+        if table.precedence:
+            rows = self._scan(table, pieces) if rivals is None else self._scan(table, pieces).unionByName(rivals)
+            return first_per_group(rows, table.key, [F.desc_nulls_last(column) for column in table.precedence])
         if len(pieces) == 1:
-            return self._scan(name, pieces)
-        key = self._tables[name]["key"]
-        numbered = [self._scan(name, [piece]).withColumn("piece_no", F.lit(no)) for no, piece in enumerate(pieces)]
+            return self._scan(table, pieces)
+        numbered = [self._scan(table, [piece]).withColumn("piece_no", F.lit(no)) for no, piece in enumerate(pieces)]
         changes = reduce(lambda left, right: left.unionByName(right), numbered)
-        newest = changes.groupBy(key).agg(F.max("piece_no").alias("piece_no"))
-        return attach(changes, newest, [*key, "piece_no"], "left_semi").drop("piece_no")
+        newest = changes.groupBy(*table.key).agg(F.max("piece_no").alias("piece_no"))
+        return attach(changes, newest, [*table.key, "piece_no"], "left_semi").drop("piece_no")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.functions import text
-from matinee.operators.scaling import first_per_group
+from matinee.runtime.filesystem import SharedPath
+from matinee.runtime.scaling import first_per_group
+from matinee.runtime.scratch import materialize
 from matinee.sources import records
-from matinee.sources.filesystem import SharedPath
 from matinee.sources.lines import read_lines
-from matinee.sources.scratch import materialize
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz",

@@ -16,13 +16,16 @@ def load_rating_files(spark: SparkSession, inbox: str, folder: str, *, files_per
     Good lines go to ``ratings`` and bad ones to ``ratings_quarantine``, by the same rules as the batch
     loader. A file must appear in the inbox complete, for instance by being moved there.
     """
+    # Spark would otherwise pass over files that were last modified a week before the newest one.
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
     files = text.text(lines.delivery_glob(inbox, records.RATINGS.file_name))
 
     def apply(store: Store, batch: DataFrame) -> None:
         delivered = lines.as_deliveries(lines.number_lines(batch))
         accepted, rejected = load_lines(store, records.RATINGS, delivered)
-        good = accepted.groupBy("delivery_id").agg(F.count("*").alias("n_accepted"), F.avg("rating").alias("mean_rating"))
+        good = accepted.groupBy("delivery_id").agg(
+            F.count("*").alias("n_accepted"), F.avg("rating").alias("mean_rating")
+        )
         bad = rejected.groupBy("delivery_id").agg(F.count("*").alias("n_rejected"))
         log = (
             batch.select("file_path")
@@ -34,4 +37,4 @@ def load_rating_files(spark: SparkSession, inbox: str, folder: str, *, files_per
         )
         store.append("delivery_log", log.select("delivery_id", "n_accepted", "n_rejected", "mean_rating"))
 
-    return into_store(lines.with_origin(files), folder, apply)
+    return into_store(lines.with_origin(files), folder, "delivery_log", apply)

@@ -8,38 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matinee.functions.vectors import gather_map
 from matinee.operators import factors, ratings
 from matinee.operators.catalog import by_genre, movie_genres
 from matinee.operators.factors import AlsSettings
 from matinee.operators.ratings import PAIR, POOL_SIZE, RATING_COLUMNS, usable
-from matinee.operators.scaling import attach
+from matinee.operators.tastes import as_tastes
+from matinee.runtime.scaling import attach
 from matinee.sources.store import Store
-from matinee.streaming.sink import into_store
+from matinee.streaming.sink import into_store, upsert_changes
 
 
 def keep_latest_ratings(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``latest_ratings``: each user's current rating per movie.
 
-    The stored table is the only state. A batch is compared with it, and just the rows that are newer are written.
+    The table itself lets the latest row win, so the stream needs no second copy of it as state.
     """
-    version = F.struct("rated_at", "rating")
 
     def apply(store: Store, batch: DataFrame) -> None:
-        arrived = ratings.latest_ratings(batch)
-        if "latest_ratings" in store:
-            stored = store.read("latest_ratings").select(*PAIR, version.alias("stored"))
-            newer = F.isnull("stored") | (version > F.col("stored"))
-            arrived = arrived.join(stored, PAIR, "left").where(newer).drop("stored")
-        store.upsert("latest_ratings", arrived, PAIR)
+        store.upsert("latest_ratings", ratings.latest_ratings(batch), PAIR, precedence=ratings.RECENCY)
 
-    return into_store(usable(stream), folder, apply)
+    return into_store(usable(stream), folder, "latest_ratings", apply)
 
 
 def keep_user_means(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``user_means``: each user's count and mean over the whole stream."""
-    means = ratings.user_means(usable(stream))
-    return into_store(means, folder, lambda store, changed: store.upsert("user_means", changed, ["user_id"]), "update")
+    return upsert_changes(ratings.user_means(usable(stream)), folder, "user_means", ["user_id"])
 
 
 def keep_most_rated(stream: DataFrame, folder: str, n: int = POOL_SIZE) -> DataStreamWriter:
@@ -54,7 +47,7 @@ def keep_most_rated(stream: DataFrame, folder: str, n: int = POOL_SIZE) -> DataS
             changed = both.groupBy("movie_id").agg(F.max("n_ratings").alias("n_ratings"))
         store.replace("most_rated", ratings.top_by_count(changed, n))
 
-    return into_store(ratings.rating_counts(usable(stream)), folder, apply, "update")
+    return into_store(ratings.rating_counts(usable(stream)), folder, "most_rated", apply, "update")
 
 
 def keep_genre_activity(stream: DataFrame, movies: DataFrame, folder: str) -> DataStreamWriter:
@@ -66,7 +59,7 @@ def keep_genre_activity(stream: DataFrame, movies: DataFrame, folder: str) -> Da
         .groupBy(key)
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     )
-    return into_store(activity, folder, lambda store, changed: store.upsert("genre_activity", changed, key), "update")
+    return upsert_changes(activity, folder, "genre_activity", key)
 
 
 def keep_user_tastes(stream: DataFrame, movies: DataFrame, folder: str) -> DataStreamWriter:
@@ -90,30 +83,28 @@ def keep_user_tastes(stream: DataFrame, movies: DataFrame, folder: str) -> DataS
         if store.is_fragmented("rating_tallies"):
             store.replace("rating_tallies", tally(store.read("rating_tallies")))
 
-    return into_store(usable(stream).select(*RATING_COLUMNS), folder, apply)
+    return into_store(usable(stream).select(*RATING_COLUMNS), folder, "user_tastes", apply)
 
 
 def keep_model_fresh(stream: DataFrame, folder: str, settings: AlsSettings = AlsSettings()) -> DataStreamWriter:
-    """Add each batch to ``ratings`` and refit the factor model to all of them.
+    """Add each batch to ``model_ratings`` and refit the factor model to all of them.
 
     Every batch publishes a new version of the store, and the earlier models stay readable.
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        store.append("ratings", batch)
-        factors.train(store.read("ratings"), settings).save(store)
+        store.append("model_ratings", batch)
+        factors.train(store.read("model_ratings"), settings).save(store)
 
-    return into_store(usable(stream), folder, apply)
+    return into_store(usable(stream), folder, "model", apply)
 
 
 def _tastes_from(tallies: DataFrame) -> DataFrame:
     mean = F.sum(F.col("rating") * F.col("n")) / F.sum("n")
     means = tallies.where(F.isnull("genre")).groupBy("user_id").agg(mean.alias("user_mean"))
-    return (
+    return as_tastes(
         attach(tallies.where(F.isnotnull("genre")), means, "user_id")
         .where(ratings.is_liked())
         .groupBy("user_id", "genre")
         .agg(F.sum("n").alias("n_liked"))
-        .groupBy("user_id")
-        .agg(gather_map("genre", "n_liked").alias("taste"))
     )

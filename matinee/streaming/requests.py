@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from matinee.operators import content, tastes
 from matinee.operators.onboarding import counted_answers
 from matinee.operators.ratings import usable
-from matinee.operators.scaling import attach
-from matinee.sources.scratch import materialize
+from matinee.runtime.scaling import attach
+from matinee.runtime.scratch import materialize
 from matinee.sources.store import Store
 from matinee.streaming.sink import into_store
 
@@ -20,7 +20,7 @@ def answer_comparisons(requests: DataFrame, features: DataFrame, folder: str) ->
         scored = content.movie_similarity(batch, features, how="left")
         store.append("comparisons", scored.select(*batch.columns, "score"))
 
-    return into_store(requests, folder, apply)
+    return into_store(requests, folder, "comparisons", apply)
 
 
 def keep_neighbor_lists(
@@ -41,7 +41,7 @@ def keep_neighbor_lists(
         # A row without a movie makes sure that the old list is replaced even if the new one is empty.
         store.upsert("neighbor_lists", lists.unionByName(changed, allowMissingColumns=True), ["user_id"])
 
-    return into_store(usable(answers), folder, apply)
+    return into_store(usable(answers), folder, "neighbor_lists", apply)
 
 
 def neighbor_lists(store: Store) -> DataFrame:

@@ -5,28 +5,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from matinee.runtime.scratch import scratch_scope
 from matinee.sources.store import Store
 
 
 def into_store(
-    stream: DataFrame, folder: str, apply: Callable[[Store, DataFrame], object], output_mode: str = "append"
+    stream: DataFrame, folder: str, name: str, apply: Callable[[Store, DataFrame], None], output_mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that lets ``apply`` change the store with each batch. The caller sets a trigger and starts it.
 
-    A batch's writes are committed together with its number. After a stop Spark may hand over the
-    last batch again: either it was committed and is skipped, or none of it is visible yet. The
-    stream's checkpoint lives in the same folder, so the two cannot drift apart.
+    A batch's writes are committed together with its number, under the stream's ``name``. After a stop
+    Spark may hand over the last batch again: either it was committed and is skipped, or none of it is
+    visible yet. The stream's checkpoint lives in the store's folder, so the two cannot drift apart.
     """
     spark = stream.sparkSession
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, folder)
-        if batch_id <= store.last_batch:
+        if batch_id <= store.last_batches.get(name, -1):
             # Spark saves the stream's state only for batches that are read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        apply(store, batch)
-        store.commit(batch_id)
+        with scratch_scope():
+            apply(store, batch)
+        store.last_batches[name] = batch_id
+        store.commit()
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoints/{name}")
     return writer.foreachBatch(commit_batch)
+
+
+def upsert_changes(aggregate: DataFrame, folder: str, table: str, key: list[str]) -> DataStreamWriter:
+    """A writer that upserts the groups of a streaming aggregate that each batch has changed."""
+    return into_store(aggregate, folder, table, lambda store, changed: store.upsert(table, changed, key), "update")

@@ -87,14 +87,16 @@ FILES = {
     (5, "ratings.csv"): ["userId,movieId,rating"],
     (1, "movies.csv"): [
         "id,name,kinds",
-        *['3,"Say ""Hi"", Gamma (2003)",Drama|Romance|Drama', "1,Older,A", "20, Néw ,|A||A|b,extra", "21,,", '22,"",""'],
+        *['3,"Say ""Hi"", Gamma (2003)",Drama|Romance|Drama', "1,Older,A", "20, Néw ,|A||A|b,extra"],
+        *["21,,", '22,"",""'],
         *["23,Short", " 24,Spaced,A", '25,"Open,A', "8,(1999),", '26,"""",\\N', "x,Bad,A", ""],
     ],
     (2, "movies.csv"): ["id,name,kinds", "01,Newer,B", "1,Newest,C", "9,X,"],
     (1, "links.csv"): ["movieId,imdbId", "1,0000101,5", '"2","102"', "3,", "4", "5, 105", "6,tt1", '7,107,"', "-8,1"],
     (1, "genome-scores.csv"): [
         "movieId,tagId,relevance",
-        *["1,1,1", "1,2,-0.01", "1,3,2.5E-4", "1,4,7.5e+04,x", "1,5,1e999", "1,6,NaN", "1,7, 1", "1,8,1.", "1,9", "1,9,1d"],
+        *["1,1,1", "1,2,-0.01", "1,3,2.5E-4", "1,4,7.5e+04,x", "1,5,1e999"],
+        *["1,6,NaN", "1,7, 1", "1,8,1.", "1,9", "1,9,1d"],
     ],
     (1, "crew.tsv"): [
         "title\tdirectors\twriters",

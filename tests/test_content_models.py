@@ -73,7 +73,8 @@ def test_users_lie_closest_to_their_own_clusters_mean(spark, request, tmp_path,
     counts = run_sql(USER_GENRE_COUNTS, folder).to_pandas()
     tastes = counts.pivot(index="user_id", columns="genre", values="n_liked").fillna(0)
     tastes /= np.linalg.norm(tastes, axis=1, keepdims=True)
-    members = neighbors.taste_clusters(spark, folder, store_dir=str(tmp_path)).toPandas().set_index("user_id").sort_index()
+    result = neighbors.taste_clusters(spark, folder, store_dir=str(tmp_path))
+    members = result.toPandas().set_index("user_id").sort_index()
     assert members.index.equals(tastes.index)
 
     centers = tastes.groupby(members.cluster).mean()

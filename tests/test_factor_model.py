@@ -194,7 +194,8 @@ def test_every_list_owner_gets_new_movies(spark, medium_dir, rated):
     owners = run_sql("SELECT user_id FROM external_ratings UNION SELECT user_id FROM title_ratings", medium_dir)
     assert_lists(lists, "user_id", owners["user_id"].to_pylist())
     both = f"({onboarding_sql.RATINGS_BY_IMDB_ID}) UNION ALL BY NAME ({onboarding_sql.RATINGS_BY_TITLE})"
-    imported = run_sql(f"SELECT DISTINCT user_id, movie_id FROM ({both}) WHERE movie_id NOTNULL", medium_dir).to_pandas()
+    matched = f"SELECT DISTINCT user_id, movie_id FROM ({both}) WHERE movie_id IS NOT NULL"
+    imported = run_sql(matched, medium_dir).to_pandas()
     assert not pairs_of(lists) & (pairs_of(rated) | pairs_of(imported))
     assert (lists.n_imported == lists.user_id.map(imported.user_id.value_counts()).fillna(0)).all()
     assert lists.personalized.mean() > 0.8

@@ -119,7 +119,8 @@ def test_answers_are_appended_once(spark, odd_dir, store_dir):
     ingest.append_ratings(spark, odd_dir, store_dir=store_dir)
     again = ingest.append_ratings(spark, odd_dir, store_dir=store_dir)
     assert_matches_sql(again, ingest_sql.APPENDED_RATINGS, odd_dir)
-    later = ingest.append_ratings(spark, odd_dir, answers=frame(spark, "answers", [(1, 500, 1, 2.0)]), store_dir=store_dir)
+    next_batch = frame(spark, "answers", [(1, 500, 1, 2.0)])
+    later = ingest.append_ratings(spark, odd_dir, answers=next_batch, store_dir=store_dir)
     assert_rows(later.exceptAll(again), [(500, 1, 2.0, True)])
 
 

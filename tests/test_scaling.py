@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators import ratings
-from matinee.operators.scaling import number_copies, task_count, top_per_group
 from matinee.plans import catalog, content, evaluation, neighbors, onboarding
 from matinee.plans import ratings as rating_jobs
+from matinee.runtime.scaling import number_copies, task_count, top_per_group
 from tests.support import assert_rows, plan_of, settings
 
 # Thresholds scaled down so far that a few hundred thousand rows behave like a large table.

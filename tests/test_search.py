@@ -16,6 +16,7 @@ from matinee.plans.neighbors_sql import USER_GENRE_COUNTS
 from tests.support import assert_rows, rows_of, run_sql
 
 SHORTLISTS = Effort(exact_up_to=0, queries_per_cell=40)
+TIED_SCORES = st.sampled_from([-np.inf, -1, 0, 1e-12, 2])
 
 
 def vector_frame(spark, key, matrix):
@@ -49,10 +50,7 @@ def assert_near_neighbors(found, vectors, k):
     assert (similarities >= np.sort(cosines)[:, [-k]] - 0.01).mean() >= 0.95
 
 
-@given(
-    arrays(float, st.tuples(st.integers(1, 4), st.integers(1, 90)), elements=st.sampled_from([-np.inf, -1, 0, 1e-12, 2])),
-    st.integers(1, 12),
-)
+@given(arrays(float, st.tuples(st.integers(1, 4), st.integers(1, 90)), elements=TIED_SCORES), st.integers(1, 12))
 def test_best_columns_equals_a_stable_sort(scores, k):
     expected = np.sort(np.argsort(-scores.round(9), kind="stable")[:, :k])
     assert best_columns(scores, k).tolist() == expected.tolist()
@@ -67,13 +65,14 @@ def test_search_over_many_tiles_keeps_ties_bonuses_and_exclusions(spark, monkeyp
     bonuses = random.choice([0.0, 0.0, 0.0, 1.5, -np.inf], (30, 200))
     bonuses[0, 2:] = -np.inf
     listed = [(int(query), int(item), float(bonuses[query, item])) for query, item in zip(*np.nonzero(bonuses))]
+    listed += [(1, 999, 9.0), (999, 1, 9.0)]
 
     found = search.best_matches(
         vector_frame(spark, "query_id", queries),
         vector_frame(spark, "item_id", items),
         [Term("v", "dot", weight=2.0)],
         5,
-        bonuses=spark.createDataFrame([*listed, (1, 999, 9.0), (999, 1, 9.0)], "query_id long, item_id long, bonus double"),
+        bonuses=spark.createDataFrame(listed, "query_id long, item_id long, bonus double"),
     )
     assert_rows(found.select("query_id", "rank", "item_id", "score"), ranked(2 * queries @ items.T + bonuses, 5))
 

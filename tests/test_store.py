@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from matinee.sources import scratch
+from matinee.runtime import scratch
 from matinee.sources import store as store_module
 from matinee.sources.store import Store
 from tests.support import assert_rows
@@ -42,12 +42,28 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_compaction(spark, tmp_pat
         assert not store.is_fragmented("t")
 
 
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 3)
+    store = Store(spark, tmp_path)
+    large = store.append("t", spark.range(100_000).selectExpr("int(id) AS key", "'m' AS value"))
+    for change in [(1, "z"), (1, "p"), (2, "a"), (3, None), (-1, "a")]:
+        store.upsert("t", entries(spark, change), ["key"], precedence=["value"])
+    assert_rows(store.read("t").where("key < 4"), [(-1, "a"), (0, "m"), (1, "z"), (2, "m"), (3, "m")])
+    assert set(large.inputFiles()) <= set(store.read("t").inputFiles())
+
+
+def test_rows_of_another_shape_are_refused(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.append("t", entries(spark, (1, "a")))
+    with pytest.raises(ValueError, match="table 't' holds"):
+        store.append("t", spark.range(1))
+
+
 def test_the_newest_version_is_found_among_many(spark, tmp_path):
     store = Store(spark, tmp_path)
     for version in range(1, 20):
-        store.commit(batch_id=version * 10)
-        reopened = Store(spark, tmp_path)
-        assert (reopened.version, reopened.last_batch) == (version, version * 10)
+        store.commit()
+        assert Store(spark, tmp_path).version == version
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
@@ -68,6 +84,18 @@ def test_materialized_rows_live_in_the_checkpoint_folder(spark):
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(folder) for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        inside = scratch.materialize_all(spark.range(1), spark.range(2))
+        assert all(map(exists, inside))
+    assert not any(map(exists, inside))
+    assert exists(outside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"

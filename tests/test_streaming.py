@@ -31,7 +31,8 @@ class Feed:
 
     def __init__(self, spark, root, table):
         self.spark, self.table, self.store_dir = spark, table, str(root / "store")
-        self.folder = write_tables(root / "in", **{name: rows for name, rows in odd_tables.TABLES.items() if name != table})
+        static = {name: rows for name, rows in odd_tables.TABLES.items() if name != table}
+        self.folder = write_tables(root / "in", **static)
         self.arrivals = Path(self.folder) / f"{table}.parquet"
         self.arrivals.mkdir()
 
@@ -46,9 +47,9 @@ def crash(run, *, after_commit):
     """Call ``run`` and let its first batch fail just before or just after the store's commit."""
     commit = Store.commit
 
-    def failing_commit(store, batch_id=None):
+    def failing_commit(store):
         if after_commit:
-            commit(store, batch_id)
+            commit(store)
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -71,6 +72,13 @@ def test_crashes_neither_lose_nor_repeat_rows(spark, tmp_path, job):
     assert_matches_sql(feed.run(job), statement, feed.folder)
 
 
+def test_streams_can_take_turns_in_one_store(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "ratings")
+    feed.deliver([(1, 2, 3.0)])
+    assert_rows(feed.run(streams.stream_user_means), [(1, 1, 3.0)])
+    assert_rows(feed.run(streams.stream_most_rated), [(1, 2, 1)])
+
+
 def test_a_later_rating_can_unmake_every_like(spark, tmp_path):
     feed = Feed(spark, tmp_path, "ratings")
     feed.deliver([(1, 2, 3.0), (2, 2, 3.0)])
@@ -120,7 +128,7 @@ def test_each_refresh_publishes_a_model_and_a_stopped_one_leaves_the_last(spark,
     assert_matches_sql(counts, ratings_sql.RATING_COUNTS, small_dir)
     store = Store(spark, feed.store_dir)
     assert store.version == 2
-    errors = evaluation.prediction_errors(FactorModel.load(store), store.read("ratings"))
+    errors = evaluation.prediction_errors(FactorModel.load(store), store.read("model_ratings"))
     summary = errors.select(*evaluation.error_summary()).first()
     assert summary.n_scored == summary.n_test
     assert summary.mse < 0.25 * summary.zero_mse
