@@ -3,13 +3,15 @@
 import argparse
 import dataclasses
 import inspect
+import random
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans import catalog, content, evaluation, factors, ingest, neighbors, onboarding, ratings, streams
 from matinee.session import build_session
+from matinee.sources.tables import GUEST_USER_ID, SCHEMAS, check_columns
 
 Job = Callable[..., DataFrame]
 
@@ -41,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_option(command, field.name, field.type, field.default)
             else:
                 _add_option(command, option, kind, default)
+            if option == "answers":
+                command.add_argument("--ask", action="store_true", help="answer a questionnaire at the prompt instead")
     return parser
 
 
@@ -53,13 +57,36 @@ def main(argv: Sequence[str] | None = None) -> None:
         else given[option]
         for option, kind, _ in _options(job)
     }
-    result = job(build_session(given["local_cores"]), given["data_dir"], **options)
+    spark = build_session(given["local_cores"])
+    check_columns(spark, given["data_dir"])
+    if given.get("ask"):
+        options["answers"] = ask(spark, given["data_dir"])
+    result = job(spark, given["data_dir"], **options)
     if given["output"]:
         result.write.parquet(given["output"])
     else:
         result.show(given["show"], truncate=60)
 
 
+def ask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put one freshly drawn questionnaire to the person at the prompt, and return their answers as the guest's."""
+    questions = onboarding.questionnaire(spark, data_dir, user_id=GUEST_USER_ID, seed=random.getrandbits(31))
+    answers = [
+        (question.question_no, question.user_id, question.movie_id, _read_rating(question.title), None)
+        for question in questions.where("title IS NOT NULL").orderBy("question_no").collect()
+    ]
+    return spark.createDataFrame(answers, SCHEMAS["answers"])
+
+
+def _read_rating(title: str) -> float | None:
+    while reply := input(f"{title}: how many stars (Enter to skip)? ").strip():
+        try:
+            return float(reply)
+        except ValueError:
+            print(f"{reply!r} is not a number.")
+    return None
+
+
 def _options(job: Job) -> list[tuple[str, type, object]]:
     parameters = inspect.signature(job).parameters.values()
     return [(each.name, each.annotation, each.default) for each in parameters if each.kind is each.KEYWORD_ONLY]

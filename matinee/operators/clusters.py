@@ -35,7 +35,8 @@ def cluster_tastes(tastes: DataFrame, n_clusters: int, seed: int = DEFAULT_SEED)
         .withColumn("unit", F.transform_values(F.map_from_entries("shape"), lambda _, value: value / F.col("length")))
         .withColumn("features", array_to_vector(coordinates))
     )
-    k_means = KMeans(k=n_clusters, seed=seed, weightCol="weight", predictionCol="cluster")
+    # Unlike the block solver, the row solver copes with fewer points than clusters.
+    k_means = KMeans(k=n_clusters, seed=seed, solver="row", weightCol="weight", predictionCol="cluster")
     points = k_means.fit(points).transform(points) if genres else points.withColumn("cluster", F.lit(0))
     centers = materialize(_centers(points))
 

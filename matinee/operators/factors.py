@@ -28,8 +28,11 @@ ZERO_LENGTH = 1e-6
 # Ids are numbered within this many hash buckets. A prime spreads each bucket over all of ALS's blocks.
 INDEX_BUCKETS = 4_099
 FEWEST_RATINGS_PER_BLOCK = 25_000
-MOST_RATINGS_PER_BLOCK = 20_000_000
-MOST_RATINGS_PER_ID = 5_000_000
+MOST_RATINGS_PER_BLOCK = 8_000_000
+MOST_RATINGS_PER_ID = 1_000_000
+
+# ALS keeps a buffer for every pair of blocks in each task.
+MAX_BLOCKS = 1_024
 
 
 @dataclass(frozen=True)
@@ -162,8 +165,8 @@ class TrainingSet:
             regParam=settings.penalty,
             maxIter=settings.iterations,
             seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=min(n_blocks, MAX_BLOCKS),
+            numItemBlocks=min(n_blocks, MAX_BLOCKS),
         )
         fitted = als.fit(encoded.toDF("user", "item", "rating"))
         return fitted.userFactors, fitted.itemFactors

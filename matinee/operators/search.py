@@ -1,11 +1,12 @@
 """Exact search for the items that best match each query.
 
-Queries and items are cut into blocks of bounded size. Spark brings each query block together with
-each item block in a tile, a task scores its tile with matrix products, and only the tile's best k
-per query leave it. No table of all pairs is built and nothing is broadcast, so both sides may grow.
+A task scores a tile, some queries against some items, with matrix products, and only the tile's best
+k per query leave it; no table of all pairs is built. Queries that prove to be few are broadcast to
+the items where they lie. Otherwise both sides are cut into blocks of bounded size, and a shuffle
+brings each query block together with each item block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import Literal
@@ -20,6 +21,11 @@ from matinee.functions.matrices import Vectors, best_columns, expand_ranges, pos
 from matinee.functions.numbers import bucket, rounded
 from matinee.runtime.scaling import by_tile, task_count, top_per_group
 
+# The query side is broadcast only within all three bounds. Its rows are the queries and their bonuses.
+MAX_BROADCAST_QUERIES = 1_200
+MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 16 << 20
+
 QUERIES_PER_TILE = 8_192
 ITEMS_PER_TILE = 32_768
 FEWEST_ROWS_PER_TILE = 500
@@ -58,7 +64,7 @@ def best_matches(
     """Each ``query_id``'s k best ``item_id`` with their ``rank``, ``score`` and each term's unweighted value.
 
     The score is the weighted sum of the terms, plus the ``bonus`` of any pair listed in ``bonuses``.
-    Scores equal to 9 decimals are ties, won by the lower item id. Queries and items are counted
+    Scores equal to 9 decimals are ties, won by the lower item id. The inputs may be measured
     before they are searched, so materialize them if they are costly to compute.
     """
     return rank_matches(score_matches(queries, items, terms, k, bonuses=bonuses), k)
@@ -73,8 +79,15 @@ def score_matches(
     bonuses: DataFrame | None = None,
 ) -> DataFrame:
     """The unranked scores of each tile's k best items per query, or of all its items if k is None."""
-    spark = queries.sparkSession
-    n_queries, n_items = queries.count(), items.count()
+    if k is not None and k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    spark, n_queries = queries.sparkSession, queries.count()
+    if n_queries <= MAX_BROADCAST_QUERIES:
+        left = _query_side(queries, bonuses, terms).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if left.num_rows <= MAX_BROADCAST_ROWS and left.nbytes <= MAX_BROADCAST_BYTES:
+            return _score_in_place(left, items, terms, k, _scores_schema(queries, terms))
+
+    n_items = items.count()
     query_blocks = max(1, ceil(n_queries / QUERIES_PER_TILE))
     item_blocks = max(1, ceil(n_items / ITEMS_PER_TILE))
     # To occupy idle cores, cut the larger side finer: that only copies the smaller one more often.
@@ -106,24 +119,22 @@ def score_blocks(
     item_blocks: int,
 ) -> DataFrame:
     """Score the queries of each ``block`` against the items sent to it, in ``item_blocks`` tiles per block."""
-    if k is not None and k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    vectors = [term.column for term in terms]
     first_tile = F.col("block") * item_blocks
-    own_tile = (first_tile + bucket(item_blocks, "item_id")).alias("tile")
-    every_tile = F.explode(F.sequence(first_tile, first_tile + (item_blocks - 1))).alias("tile")
-    left = queries.select(every_tile, "query_id", *vectors)
-    if bonuses is not None:
-        left = left.unionByName(bonuses.select(own_tile, "query_id", "item_id", "bonus"), allowMissingColumns=True)
-    right = items.select(own_tile, "item_id", *[F.col(name).alias(name) for name in vectors])
+    own_tile = first_tile + bucket(item_blocks, "item_id")
+    left = _query_side(
+        queries.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + (item_blocks - 1)))),
+        None if bonuses is None else bonuses.withColumn("tile", own_tile),
+        terms,
+        "tile",
+    )
+    # Fresh aliases let Spark tell the two sides apart when they come from the same table.
+    right = items.select(own_tile.alias("tile"), "item_id", *[F.col(term.column).alias(term.column) for term in terms])
 
     def score_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         return _score_tile(tile_queries, tile_items, terms, k)
 
-    query_type = queries.schema["query_id"].dataType.simpleString()
-    scores = ", ".join(f"{name} double" for name in ["score", *[term.output for term in terms]])
     tiles = by_tile(left, query_blocks * item_blocks).cogroup(by_tile(right, query_blocks * item_blocks))
-    return tiles.applyInArrow(score_tile, f"query_id {query_type}, item_id bigint, {scores}")
+    return tiles.applyInArrow(score_tile, _scores_schema(queries, terms))
 
 
 def rank_matches(scored: DataFrame, k: int) -> DataFrame:
@@ -141,8 +152,31 @@ def not_itself(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", F.col("query_id").alias("item_id"), F.lit(-np.inf).alias("bonus"))
 
 
+def _query_side(queries: DataFrame, bonuses: DataFrame | None, terms: Sequence[Term], *kept: str) -> DataFrame:
+    """Queries and bonuses in one table. The bonuses are the rows with a ``bonus``."""
+    left = queries.select(*kept, "query_id", *[term.column for term in terms])
+    if bonuses is None:
+        return left
+    return left.unionByName(bonuses.select(*kept, "query_id", "item_id", "bonus"), allowMissingColumns=True)
+
+
+def _scores_schema(queries: DataFrame, terms: Sequence[Term]) -> str:
+    values = ", ".join(f"{term.output} double" for term in terms)
+    return f"query_id {queries.schema['query_id'].dataType.simpleString()}, item_id bigint, score double, {values}"
+
+
+def _score_in_place(left: pa.Table, items: DataFrame, terms: Sequence[Term], k: int | None, schema: str) -> DataFrame:
+    """Score a small query side, which travels with the function, against each batch of the unshuffled items."""
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _score_tile(left, pa.table(batch), terms, k).to_batches()
+
+    return items.select("item_id", *[term.column for term in terms]).mapInArrow(score_batches, schema)
+
+
 def _score_tile(left: pa.Table, items: pa.Table, terms: Sequence[Term], k: int | None) -> pa.Table:
-    """Score one tile. ``left`` holds its queries and, in rows with a ``bonus``, its bonuses."""
+    """Score one tile, given its part of the query side and of the items."""
     queries = left.filter(pc.field("bonus").is_null()) if "bonus" in left.column_names else left
     items = items.sort_by("item_id")
     names = ["query_id", "item_id", "score", *[term.output for term in terms]]

@@ -26,11 +26,10 @@ def heavy_movies(ratings: DataFrame, share: float) -> DataFrame:
     """``movie_id, estimate, n_total``: every movie with at least ``share`` of all ratings, none under 0.8 of that."""
     n_answers = ceil(1 / (0.8 * share))
     counters = ceil(COUNTERS_PER_ANSWER / share)
-    partial_summaries = (
-        ratings.withColumn("group", F.spark_partition_id() % SUMMARY_GROUPS)
-        .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(movie_id, {counters})").alias("summary"), F.count("*").alias("n"))
-    )
+    summarize = [F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS summary"), F.count("*").alias("n")]
+    per_group = ratings.withColumn("group", F.spark_partition_id() % SUMMARY_GROUPS).groupBy("group").agg(*summarize)
+    # The summary of no rows gives the merge something to start from when there are no groups.
+    partial_summaries = per_group.drop("group").union(ratings.limit(0).agg(*summarize))
     summary = partial_summaries.selectExpr(
         f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {n_answers}) AS top", "sum(n) AS n_total"
     )

@@ -27,11 +27,16 @@ VECTORS = ("user_factors", "movie_factors")
 def train_als(
     spark: SparkSession, data_dir: str, *, settings: AlsSettings = AlsSettings(), store_dir: str | None = None
 ) -> DataFrame:
-    """Train the factor model on all centred ratings, store it with the user means, and list its vectors."""
-    store = Store(spark, store_dir)
-    factors.train(Inputs(spark, data_dir).ratings, settings).save(store)
+    """Train the factor model on all centred ratings, store it with the user means, and list its vectors.
+
+    Before it is published, the stored model is loaded and scores the ratings; ``training_fit`` keeps its error.
+    """
+    ratings, store = Inputs(spark, data_dir).ratings, Store(spark, store_dir)
+    factors.train(ratings, settings).save(store)
+    model = FactorModel.load(store)
+    store.replace("training_fit", evaluation.prediction_errors(model, ratings).select(*evaluation.error_summary()))
     store.commit()
-    return FactorModel.load(store).all_vectors()
+    return model.all_vectors()
 
 
 def fold_in_new_users(

@@ -68,7 +68,7 @@ def stream_genre_activity(
     folder = store_dir or scratch_folder(spark)
     stream = stream_table(spark, data_dir, "ratings", files_per_batch=files_per_batch)
     writer = ratings.keep_genre_activity(stream, Inputs(spark, data_dir).movies, folder)
-    return _drain(spark, writer, folder).read("genre_activity")
+    return _drain(spark, writer, folder).read("genre_activity").drop("total")
 
 
 def stream_user_tastes(

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-COPIES_PER_RUN = 100_000
+COPIES_PER_RUN = 250_000
 TILES_PER_TASK = 16
 
 

@@ -27,6 +27,8 @@ SCHEMAS = {
     "file_lines": "delivery_id bigint, file_name string, line_no bigint, line string",
 }
 
+OPTIONAL_COLUMNS = ("rated_at", "answered_at")
+
 # The id given to someone whose answers or list name no user: the largest 32-bit integer.
 GUEST_USER_ID = 2147483647
 
@@ -84,11 +86,10 @@ def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
     stand_ins = {
         **dict.fromkeys(["answer_id", "pair_id", "setting_id"], F.monotonically_increasing_id() + 1),
         "user_id": F.lit(GUEST_USER_ID),
-        "answered_at": F.lit(None),
+        **dict.fromkeys(OPTIONAL_COLUMNS, F.lit(None)),
     }
     columns = stand_ins | {column: F.col(column) for column in schema.names if column in sheet.columns}
-    if missing := [column for column in schema.names if column not in columns]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    _require(path, schema.names, list(columns))
     return sheet.select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in schema])
 
 
@@ -113,6 +114,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{folder} holds none of {', '.join(file_names)}")
 
 
+def check_columns(spark: SparkSession, folder: str) -> None:
+    """Fail if one of the folder's Parquet tables lacks a column, which ``read_table`` would fill with nulls."""
+    for name, schema in SCHEMAS.items():
+        path = f"{folder}/{name}.parquet"
+        if SharedPath(spark, path).exists():
+            _require(path, StructType.fromDDL(schema).names, [*spark.read.parquet(path).columns, *OPTIONAL_COLUMNS])
+
+
 def read_file(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet or text file as the named table. Text is parsed once, since jobs scan a table several times."""
     if path.rstrip("/").endswith(".parquet"):
@@ -127,6 +136,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, *, files_per_batch
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _require(path: str, needed: list[str], found: list[str]) -> None:
+    if missing := [column for column in needed if column not in found]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 def _good_records(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return parse(read_lines(spark, path)).where(F.isnull("fault"))
 

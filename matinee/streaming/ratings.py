@@ -15,7 +15,7 @@ from matinee.operators.ratings import PAIR, POOL_SIZE, RATING_COLUMNS, usable
 from matinee.operators.tastes import as_tastes
 from matinee.runtime.scaling import attach
 from matinee.sources.store import Store
-from matinee.streaming.sink import into_store, upsert_changes
+from matinee.streaming.sink import into_store
 
 
 def keep_latest_ratings(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -32,7 +32,11 @@ def keep_latest_ratings(stream: DataFrame, folder: str) -> DataStreamWriter:
 
 def keep_user_means(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Keep ``user_means``: each user's count and mean over the whole stream."""
-    return upsert_changes(ratings.user_means(usable(stream)), folder, "user_means", ["user_id"])
+
+    def apply(store: Store, changed: DataFrame) -> None:
+        store.upsert("user_means", changed, ["user_id"])
+
+    return into_store(ratings.user_means(usable(stream)), folder, "user_means", apply, "update")
 
 
 def keep_most_rated(stream: DataFrame, folder: str, n: int = POOL_SIZE) -> DataStreamWriter:
@@ -51,15 +55,28 @@ def keep_most_rated(stream: DataFrame, folder: str, n: int = POOL_SIZE) -> DataS
 
 
 def keep_genre_activity(stream: DataFrame, movies: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep ``genre_activity``: the count and mean per month and genre. Late rows correct their own month."""
+    """Keep ``genre_activity``: the count, total and mean per month and genre. Late rows correct their own month.
+
+    A batch is summed per movie and month before it meets the catalogue, so a hot movie is only a few rows.
+    """
     key = ["month_start", "genre"]
-    dated = usable(stream).where(F.isnotnull("rated_at"))
-    activity = (
-        by_genre(dated.withColumn("month_start", F.trunc(F.to_date("rated_at"), "month")), movies, repeats=False)
-        .groupBy(key)
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
-    )
-    return upsert_changes(activity, folder, "genre_activity", key)
+
+    def apply(store: Store, batch: DataFrame) -> None:
+        per_movie = batch.groupBy("movie_id", F.trunc(F.to_date("rated_at"), "month").alias("month_start")).agg(
+            F.count("*").alias("n_ratings"), F.sum("rating").alias("total")
+        )
+        parts = by_genre(per_movie, movies, repeats=False).withColumn("changed", F.lit(True))
+        if "genre_activity" in store:
+            parts = parts.unionByName(store.read("genre_activity"), allowMissingColumns=True)
+        months = parts.groupBy(key).agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum("total").alias("total"),
+            (F.sum("total") / F.sum("n_ratings")).alias("mean_rating"),
+            F.bool_or("changed").alias("changed"),
+        )
+        store.upsert("genre_activity", months.where("changed").drop("changed"), key)
+
+    return into_store(usable(stream).where(F.isnotnull("rated_at")), folder, "genre_activity", apply)
 
 
 def keep_user_tastes(stream: DataFrame, movies: DataFrame, folder: str) -> DataStreamWriter:

@@ -33,8 +33,3 @@ def into_store(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoints/{name}")
     return writer.foreachBatch(commit_batch)
-
-
-def upsert_changes(aggregate: DataFrame, folder: str, table: str, key: list[str]) -> DataStreamWriter:
-    """A writer that upserts the groups of a streaming aggregate that each batch has changed."""
-    return into_store(aggregate, folder, table, lambda store, changed: store.upsert(table, changed, key), "update")

@@ -8,10 +8,18 @@ from matinee.session import build_session
 from tests import odd_tables
 from tests.support import write_tables, write_text
 
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    # These let thousands of tiny queries, in several sessions, share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(os.cpu_count(), {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8"})
+    session = build_session(os.cpu_count(), SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

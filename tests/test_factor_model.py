@@ -11,6 +11,7 @@ from matinee.operators.factors import AlsSettings, FactorModel, TrainingSet
 from matinee.operators.recommend import Blend
 from matinee.plans import factors, neighbors_sql, onboarding_sql
 from matinee.plans.inputs_sql import RATED
+from matinee.runtime.scratch import concurrently
 from matinee.sources.store import Store
 from tests.support import frame, rows_of, run_sql
 
@@ -101,7 +102,7 @@ def test_unusable_settings_are_refused(values):
         AlsSettings(**values)
 
 
-def test_stored_model_covers_everyone_and_fits(spark, medium_dir, model_dir, rated):
+def test_stored_model_covers_everyone_and_fits(spark, model_dir, rated):
     model = FactorModel.load(Store(spark, model_dir))
     counts = [(side, *count) for side in ("movie", "user") for count in rated[f"{side}_id"].value_counts().items()]
     assert set(rows_of(model.all_vectors(), "side", "id", "n_ratings")) == set(counts)
@@ -109,8 +110,7 @@ def test_stored_model_covers_everyone_and_fits(spark, medium_dir, model_dir, rat
     scores = all_scores(spark, model_dir)
     mse = ((scores.to_numpy()[cells(scores, rated)] - rated.centered) ** 2).mean()
     assert mse < 0.15 * (rated.centered**2).mean()
-    errors = evaluation.prediction_errors(model, ratings.usable(spark.read.parquet(f"{medium_dir}/ratings.parquet")))
-    assert errors.select(F.avg("squared_error")).first()[0] == pytest.approx(mse)
+    assert Store(spark, model_dir).read("training_fit").first().mse == pytest.approx(mse)
 
 
 def test_new_users_lists_after_retraining(spark, medium_dir, rated, answered, titles):
@@ -234,5 +234,5 @@ def test_hybrid_of_neighbors_alone_is_their_ranking(spark, medium_dir, model_dir
     ],
 )
 def test_odd_and_empty_tables(spark, odd_dir, empty_dir, job, n_rows):
-    assert len(job(spark, odd_dir, settings=QUICK).collect()) == n_rows
-    assert job(spark, empty_dir, settings=QUICK).collect() == []
+    results = concurrently(spark, lambda folder: job(spark, folder, settings=QUICK).collect(), [odd_dir, empty_dir])
+    assert [len(rows) for rows in results] == [n_rows, 0]

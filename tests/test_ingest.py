@@ -64,6 +64,9 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
         tables.read_table(spark, str(tmp_path), "crew")
     with pytest.raises(ValueError, match="movie_b"):
         tables.read_file(spark, write_text(tmp_path / "pairs.csv", "movie_a,other", "1,2"), "movie_pairs")
+    spark.createDataFrame([(1, 2, 3.0)], ["userId", "movie_id", "rating"]).write.parquet(f"{tmp_path}/ratings.parquet")
+    with pytest.raises(ValueError, match="lacks the columns user_id$"):
+        tables.check_columns(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("job", LOADERS)

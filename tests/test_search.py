@@ -13,7 +13,7 @@ from matinee.operators.search import Term
 from matinee.plans import content, neighbors
 from matinee.plans.inputs_sql import TAGS
 from matinee.plans.neighbors_sql import USER_GENRE_COUNTS
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, plan_of, rows_of, run_sql
 
 SHORTLISTS = Effort(exact_up_to=0, queries_per_cell=40)
 TIED_SCORES = st.sampled_from([-np.inf, -1, 0, 1e-12, 2])
@@ -56,7 +56,10 @@ def test_best_columns_equals_a_stable_sort(scores, k):
     assert best_columns(scores, k).tolist() == expected.tolist()
 
 
-def test_search_over_many_tiles_keeps_ties_bonuses_and_exclusions(spark, monkeypatch):
+@pytest.mark.parametrize("exceeded", [None, "MAX_BROADCAST_QUERIES", "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
+def test_broadcast_and_shuffled_tiles_keep_ties_bonuses_and_exclusions(spark, monkeypatch, exceeded):
+    if exceeded:
+        monkeypatch.setattr(search, exceeded, 20)
     monkeypatch.setattr(search, "QUERIES_PER_TILE", 9)
     monkeypatch.setattr(search, "ITEMS_PER_TILE", 50)
     monkeypatch.setattr(search, "SCORES_PER_SLAB", 120)
@@ -75,6 +78,7 @@ def test_search_over_many_tiles_keeps_ties_bonuses_and_exclusions(spark, monkeyp
         bonuses=spark.createDataFrame(listed, "query_id long, item_id long, bonus double"),
     )
     assert_rows(found.select("query_id", "rank", "item_id", "score"), ranked(2 * queries @ items.T + bonuses, 5))
+    assert ("FlatMapCoGroupsInArrow" in plan_of(found)) == bool(exceeded)
 
 
 def test_sets_and_maps_with_common_and_rare_keys(spark):
@@ -127,6 +131,13 @@ def test_equal_vectors_are_each_others_neighbors(spark):
     assert (by_id[0], by_id[1], by_id[499], by_id[500], by_id[501]) == ([1, 2], [0, 2], [0, 1], [0, 1], [500, 0])
 
 
+def test_equal_vectors_find_each_other_even_far_from_every_cells_center(spark):
+    crowd = np.random.default_rng(9).normal(size=(600, 3)) + [9, 0, 0]
+    vectors = vector_frame(spark, "id", np.vstack([crowd, [[-1.0, 0.0, 0.0]] * 300]))
+    found = approximate.close_neighbors(vectors, "id", "v", 3, SHORTLISTS).where("id >= 600")
+    assert_rows(found.select("neighbors.similarity"), [([1.0] * 3,)] * 300)
+
+
 @pytest.mark.parametrize("effort", [Effort(), SHORTLISTS], ids=["default", "shortlists"])
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 class TestNearNeighborJobs:

@@ -12,6 +12,8 @@ from matinee.operators import evaluation
 from matinee.operators.factors import AlsSettings, FactorModel
 from matinee.plans import ingest_sql, neighbors_sql, ratings_sql, streams, streams_sql
 from matinee.sources.store import Store
+from matinee.sources.tables import stream_table
+from matinee.streaming.sink import into_store
 from tests import odd_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, write_tables, write_text
 
@@ -72,6 +74,17 @@ def test_crashes_neither_lose_nor_repeat_rows(spark, tmp_path, job):
     assert_matches_sql(feed.run(job), statement, feed.folder)
 
 
+def test_batches_of_a_stateless_stream_can_split_hot_keys(spark, odd_dir, tmp_path):
+    adaptive = []
+
+    def apply(_, batch):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    writer = into_store(stream_table(spark, odd_dir, "ratings", files_per_batch=1), str(tmp_path), "probe", apply)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert adaptive == ["true"]
+
+
 def test_streams_can_take_turns_in_one_store(spark, tmp_path):
     feed = Feed(spark, tmp_path, "ratings")
     feed.deliver([(1, 2, 3.0)])

@@ -119,6 +119,15 @@ def test_command_line_from_questionnaire_to_recommendations(spark, folder, tmp_p
     assert_rows(spark.read.parquet(output), [(GUEST_USER_ID, 5, "Epsilon (2005)")])
 
 
+def test_command_line_asks_the_questionnaire_itself(spark, folder, monkeypatch, capsys):
+    replies = iter(["great", "4"])
+    monkeypatch.setattr("builtins.input", lambda prompt: next(replies) if prompt.startswith("Epsilon") else "")
+    cli.main(["recommend_neighbors", folder, "--ask", "--k", "1"])
+    printed = capsys.readouterr().out
+    assert "'great' is not a number" in printed
+    assert "Epsilon (2005)" in printed
+
+
 def test_command_line_passes_model_settings(spark, folder, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["evaluate_als", folder, "--rank", "3", "--penalty", "0.5", "--iterations", "2", "--output", output])
