@@ -37,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
         command.add_argument("--show", type=int, default=40, help="how many rows to show (default: 40)")
         command.add_argument("--local-cores", type=int, help="run on this many cores of this machine")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for option, kind, default in _options(job):
             if dataclasses.is_dataclass(kind):
                 for field in dataclasses.fields(kind):
@@ -57,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         else given[option]
         for option, kind, _ in _options(job)
     }
-    spark = build_session(given["local_cores"])
+    spark = build_session(given["local_cores"], dict(setting.split("=", 1) for setting in given["conf"]))
     check_columns(spark, given["data_dir"])
     if given.get("ask"):
         options["answers"] = ask(spark, given["data_dir"])

@@ -70,6 +70,11 @@ def expand_ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as a matrix of doubles."""
+    return np.asarray(pc.list_flatten(column), dtype=np.float64).reshape(len(column), -1)
+
+
 def list_column(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one array per row."""
     n_rows, width = matrix.shape

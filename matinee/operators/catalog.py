@@ -17,11 +17,6 @@ def with_titles(rows: DataFrame, movies: DataFrame, how: str = "inner") -> DataF
     return attach(rows, movies.select("movie_id", "title"), "movie_id", how)
 
 
-def only_movies_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose ``movie_id`` occurs in ``others``."""
-    return attach(rows, others.select("movie_id").distinct(), "movie_id", "left_semi")
-
-
 def movie_genres(movies: DataFrame) -> DataFrame:
     """``movie_id`` and its ``genres`` as an array: verbatim, in order and with repeats."""
     return movies.select("movie_id", text.genre_list(F.col("genres")).alias("genres"))

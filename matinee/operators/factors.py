@@ -1,6 +1,7 @@
 """The factor model: a vector per user and per movie whose dot product predicts the centred rating."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions import vectors
-from matinee.functions.matrices import list_column
+from matinee.functions.matrices import as_matrix, list_column
 from matinee.functions.numbers import DEFAULT_SEED, bucket
-from matinee.functions.once import computed_once
 from matinee.operators.ratings import centered_rating, rating_counts, stack_sides, user_means
 from matinee.runtime.scaling import attach, task_count
 from matinee.runtime.scratch import materialize, materialize_all
 from matinee.sources.store import Store
 
+# The standard model: vector length, penalty and number of iterations.
 RANK = 12
 PENALTY = 0.01
 ITERATIONS = 20
@@ -25,6 +26,10 @@ ITERATIONS = 20
 # A vector shorter than this has no direction worth speaking of.
 ZERO_LENGTH = 1e-6
 
+# A rating further than this from its user's mean, say a timestamp in the wrong column, is fitted as if
+# it were this far. Otherwise a single such row could overflow the solver and stop the whole job.
+LARGEST_LEAD = 10_000.0
+
 # Ids are numbered within this many hash buckets. A prime spreads each bucket over all of ALS's blocks.
 INDEX_BUCKETS = 4_099
 FEWEST_RATINGS_PER_BLOCK = 25_000
@@ -119,7 +124,8 @@ class TrainingSet:
         self._users, self._movies = materialize_all(
             _renumber(users, "user", most_per_id), _renumber(rating_counts(ratings), "movie", most_per_id)
         )
-        with_users = attach(ratings, self._users.drop("n_ratings"), "user_id").withColumn("centered", centered_rating())
+        centered = F.greatest(F.least(centered_rating(), F.lit(LARGEST_LEAD)), F.lit(-LARGEST_LEAD))
+        with_users = attach(ratings, self._users.drop("n_ratings"), "user_id").withColumn("centered", centered)
         self._rows = attach(with_users, self._movies.drop("n_ratings"), "movie_id")
 
         def extent(ids: DataFrame, side: str) -> DataFrame:
@@ -201,22 +207,29 @@ def best_vectors(rows: DataFrame, key: str, known: str, penalty: float) -> DataF
     The loss is the one that ALS minimises. The normal equations are summed before the shuffle, so a
     key may have any number of rows.
     """
-    wide = F.array_append(F.col(known).cast("array<double>"), F.col("centered"))
-    products = F.flatten(F.transform(known, lambda left: F.transform("wide", lambda right: left * right)))
+
+    def sum_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by(key)
+            keys, starts, counts = np.unique(batch[key], return_index=True, return_counts=True)
+            inputs = as_matrix(batch[known])
+            both_sides = np.column_stack([inputs, batch["centered"]])
+            equations = np.hstack([np.add.reduceat(both_sides * column[:, None], starts) for column in inputs.T])
+            yield pa.record_batch([keys, counts, list_column(equations)], [key, "n", "equations"])
 
     @F.arrow_udf("array<float>")
     def solve(equations: pa.Array, counts: pa.Array) -> pa.Array:
         rank = math.isqrt(len(equations[0]))
-        systems = equations.flatten().to_numpy().reshape(-1, rank, rank + 1)
+        systems = as_matrix(equations).reshape(-1, rank, rank + 1)
         ridge = penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
         solutions = np.linalg.solve(systems[:, :, :rank] + ridge, systems[:, :, rank:])
         return list_column(solutions[:, :, 0].astype(np.float32))
 
     return (
-        rows.withColumn("wide", computed_once(wide))
-        .withColumn("products", products)
+        rows.select(key, known, "centered")
+        .mapInArrow(sum_per_batch, f"{key} bigint, n bigint, equations array<double>")
         .groupBy(key)
-        .agg(vectors.sum_arrays("products").alias("equations"), F.count("*").alias("n"))
+        .agg(vectors.sum_arrays("equations").alias("equations"), F.sum("n").alias("n"))
         .select(key, solve("equations", "n").alias("factors"))
     )
 

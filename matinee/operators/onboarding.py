@@ -7,6 +7,7 @@ from matinee.functions.numbers import DEFAULT_SEED, uniform
 from matinee.operators.ratings import PAIR, POOL_SIZE, RATING_COLUMNS, most_rated, usable
 from matinee.runtime.scaling import attach, first_per_group, top_per_group
 
+# How many movies a new user is asked about.
 QUESTIONS = 40
 
 

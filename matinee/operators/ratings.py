@@ -1,15 +1,14 @@
-"""Cleaning, centring, counting and splitting ratings.
+"""Cleaning, centring and counting ratings.
 
-Apart from ``usable`` and ``judge_ratings``, these functions expect usable ratings. Repeated ratings
-of one movie by one user all count unless a function says otherwise.
+Operators expect ``usable`` ratings unless they ask for raw ones. Repeated ratings of one movie by one
+user all count unless a function says otherwise.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import DEFAULT_SEED, TOLERANCE, is_finite, snap_to_zero, uniform
-from matinee.runtime.scaling import attach, first_per_group, number_copies, top_overall
-from matinee.runtime.scratch import materialize
+from matinee.functions.numbers import TOLERANCE, is_finite, snap_to_zero
+from matinee.runtime.scaling import attach, first_per_group, top_overall
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating")
 PAIR = ["user_id", "movie_id"]
@@ -17,15 +16,12 @@ PAIR = ["user_id", "movie_id"]
 # Of a user's ratings of one movie, the current one is the highest in these columns. A null time is oldest.
 RECENCY = ("rated_at", "rating")
 
+# The scale of stars.
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
-TRAIN_SHARE = 0.9
-POOL_SIZE = 200
-
-# Within one plan Spark shuffles a table once for all passes that join it. Longer plans get slow to optimise.
-PASSES_PER_PLAN = 5
 
-VERDICTS = ("missing_id", "no_rating", "out_of_range", "unknown_movie", "repeated", "clean")
+# How many of the most rated movies questionnaires are drawn from.
+POOL_SIZE = 200
 
 
 def usable(ratings: DataFrame) -> DataFrame:
@@ -105,102 +101,7 @@ def busiest_user(ratings: DataFrame) -> Column:
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per user and movie: the current one by ``RECENCY``."""
-    return first_per_group(ratings, PAIR, _latest_first())
-
-
-def with_draw(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``user_id, movie_id, rating`` and a uniform ``draw`` from [0, 1) that no row order or retry changes.
-
-    Exact copies draw independently, so even a huge group of them cannot tilt a split.
-    """
-    numbered = number_copies(ratings.select(*RATING_COLUMNS))
-    return numbered.select(*RATING_COLUMNS, uniform(seed, *RATING_COLUMNS, "copy_no").alias("draw"))
-
-
-def train_test_split(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``user_id, movie_id, rating`` and ``is_train``, which is true with chance ``train_share``."""
-    if not 0 <= train_share <= 1:
-        raise ValueError(f"train_share must lie from 0 to 1, not {train_share}")
-    return with_draw(ratings, seed).select(*RATING_COLUMNS, (F.col("draw") < train_share).alias("is_train"))
-
-
-def split_by_time(ratings: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows. Test rows are less than ``test_days`` older than the newest rating.
-
-    The cut-off is looked up first, so that both sides can skip files by their time ranges.
-    """
-    (cutoff,) = ratings.select((F.max("rated_at") - F.make_dt_interval(F.lit(test_days))).cast("string")).first()
-    is_recent = F.col("rated_at") > F.lit(cutoff).cast("timestamp_ntz")
-    return ratings.where(~is_recent | F.isnull("rated_at")), ratings.where(is_recent)
-
-
-def judge_ratings(raw_ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every raw row with the first of ``VERDICTS`` that applies.
-
-    Among a user's otherwise sound ratings of one movie the latest is clean and the others are repeated.
-    The rows first compete in heats, one per input partition, and only the winners meet in the final.
-    So no task has to sort all the repeats of one pair.
-    """
-    known = movies.select("movie_id", F.lit(True).alias("known"))
-    fault = (
-        F.when(F.isnull("user_id") | F.isnull("movie_id"), "missing_id")
-        .when(F.isnull("rating") | ~is_finite("rating"), "no_rating")
-        .when(~F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), "out_of_range")
-        .when(F.isnull("known"), "unknown_movie")
-    )
-    rivals = Window.partitionBy(*PAIR, "verdict", "heat").orderBy(*_latest_first())
-    after_contest = F.coalesce("verdict", F.when(F.row_number().over(rivals) > 1, "repeated"))
-    return (
-        attach(raw_ratings.withColumn("heat", F.spark_partition_id()), known, "movie_id", "left")
-        .select(*RATING_COLUMNS, "rated_at", "heat", fault.alias("verdict"))
-        .withColumn("verdict", after_contest)
-        .withColumn("heat", F.when(F.isnotnull("verdict"), F.col("heat")))
-        .select(*RATING_COLUMNS, "rated_at", F.coalesce(after_contest, F.lit("clean")).alias("verdict"))
-    )
-
-
-def count_verdicts(judged: DataFrame) -> DataFrame:
-    """``verdict, n_rows, n_users`` for all verdicts, including those that no row got."""
-    counts = judged.groupBy("verdict").agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
-    verdicts = judged.sparkSession.tvf.explode(F.lit(list(VERDICTS))).toDF("verdict")
-    return verdicts.join(counts, "verdict", "left").fillna(0)
-
-
-def rating_biases(ratings: DataFrame, passes: int) -> DataFrame:
-    """``side, id, n_ratings, bias``: each user's generosity and each movie's quality, relative to the overall mean.
-
-    Each pass refits the movies' offsets to what the users' offsets leave unexplained, and then the reverse.
-    """
-    if passes < 1:
-        raise ValueError(f"passes must be at least 1, not {passes}")
-    sums = ratings.groupBy(PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    pairs = materialize(in_user_order(sums))
-
-    def refit(key: str, other_key: str, others: DataFrame | None) -> DataFrame:
-        if others is None:
-            rows = pairs.withColumn("offset", F.lit(0.0))
-        else:
-            rows = attach(pairs, others.select(other_key, "offset"), other_key)
-        offset = F.sum(F.col("total") - F.col("n") * F.col("offset")) / F.sum("n")
-        return rows.groupBy(key).agg(F.sum("n").alias("n_ratings"), offset.alias("offset"))
-
-    # A movie's offset carries the overall mean along until the end.
-    users = None
-    for done in range(1, passes + 1):
-        movies = refit("movie_id", "user_id", users)
-        if done % PASSES_PER_PLAN == 0 or done == passes:
-            movies = materialize(movies)
-        users = refit("user_id", "movie_id", movies)
-    overall_mean = pairs.select(F.sum("total") / F.sum("n")).scalar()
-    return stack_sides(
-        users.select("user_id", "n_ratings", snap_to_zero(F.col("offset")).alias("bias")),
-        movies.select("movie_id", "n_ratings", snap_to_zero(F.col("offset") - overall_mean).alias("bias")),
-    )
-
-
-def in_user_order(pairs: DataFrame) -> DataFrame:
-    """Distinct user and movie pairs in even ranges, so that later sums per user shrink before their shuffle."""
-    return pairs.repartitionByRange(*PAIR).sortWithinPartitions(PAIR)
+    return first_per_group(ratings, PAIR, latest_first())
 
 
 def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -212,5 +113,5 @@ def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     return keyed(users, "user").unionByName(keyed(movies, "movie"))
 
 
-def _latest_first() -> list[Column]:
+def latest_first() -> list[Column]:
     return [F.desc_nulls_last(name) for name in RECENCY]

@@ -28,8 +28,8 @@ def heavy_movies(ratings: DataFrame, share: float) -> DataFrame:
     counters = ceil(COUNTERS_PER_ANSWER / share)
     summarize = [F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS summary"), F.count("*").alias("n")]
     per_group = ratings.withColumn("group", F.spark_partition_id() % SUMMARY_GROUPS).groupBy("group").agg(*summarize)
-    # The summary of no rows gives the merge something to start from when there are no groups.
-    partial_summaries = per_group.drop("group").union(ratings.limit(0).agg(*summarize))
+    # Spark's merge fails in a task without any summary, so the few there are, plus an empty one, share a task.
+    partial_summaries = per_group.drop("group").union(ratings.limit(0).agg(*summarize)).repartition(1)
     summary = partial_summaries.selectExpr(
         f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {n_answers}) AS top", "sum(n) AS n_total"
     )

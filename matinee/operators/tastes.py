@@ -9,9 +9,10 @@ from matinee.functions.once import computed_once
 from matinee.operators import search
 from matinee.operators.catalog import by_genre, with_titles
 from matinee.operators.ratings import PAIR, fans, liked_ratings, mark_liked
-from matinee.runtime.scaling import attach, top_per_group
+from matinee.runtime.scaling import attach, semi_join, top_per_group
 from matinee.runtime.scratch import materialize
 
+# How many neighbours a new user gets.
 NEIGHBORS = 4
 
 
@@ -76,8 +77,7 @@ def nearest_users(new_tastes: DataFrame, tastes: DataFrame, k: int = NEIGHBORS,
 def neighbor_likes(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each row of ``nearest_users`` once per ``movie_id`` that the neighbour liked."""
     neighbors = materialize(neighbors)
-    their_ratings = attach(ratings, neighbors.select("user_id").distinct(), "user_id", "left_semi")
-    return attach(neighbors, fans(their_ratings), "user_id")
+    return attach(neighbors, fans(semi_join(ratings, neighbors, "user_id")), "user_id")
 
 
 def neighbor_votes(neighbors: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:

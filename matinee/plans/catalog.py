@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.operators import catalog, graph
 from matinee.operators.ratings import RATING_COLUMNS
 from matinee.plans.inputs import Given, Inputs
-from matinee.runtime.scaling import attach
+from matinee.runtime.scaling import attach, semi_join
 from matinee.sources.store import Store
 
 
@@ -18,7 +18,7 @@ def movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_titles(spark: SparkSession, data_dir: str, *, answers: Given = None) -> DataFrame:
     """List, once each, the titles of the movies that new users were asked about."""
     inputs = Inputs(spark, data_dir, answers=answers)
-    return catalog.only_movies_in(inputs.movies, inputs["answers"]).select("movie_id", "title")
+    return semi_join(inputs.movies, inputs["answers"], "movie_id").select("movie_id", "title")
 
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:

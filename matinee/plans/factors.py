@@ -12,10 +12,11 @@ from matinee.operators.factors import AlsSettings, FactorModel
 from matinee.operators.ratings import POOL_SIZE, RATING_COLUMNS
 from matinee.operators.recommend import Blend
 from matinee.plans.inputs import Given, Inputs
-from matinee.runtime.scaling import attach
+from matinee.runtime.scaling import attach, semi_join
 from matinee.runtime.scratch import materialize, materialize_all
 from matinee.sources.store import Store
 
+# How many entries a list of recommendations has.
 LIST_LENGTH = 20
 
 # A movie with this many ratings is trusted with half of what the model says about it.
@@ -86,13 +87,14 @@ def recommend_als(
 ) -> DataFrame:
     """Add new users' answers to all ratings, retrain, and list each new user's best movies.
 
-    The answers are those to the ``questionnaire`` job. ``score`` plus ``user_mean`` is the predicted rating.
+    The answers are those to the ``questionnaire`` job, which the command line's ``--ask`` puts at the prompt.
+    ``score`` plus ``user_mean`` is the predicted rating.
     """
     inputs = Inputs(spark, data_dir, answers=answers)
     pool = onboarding.append_ratings(inputs.ratings, inputs.new_ratings)
     trained = factors.train(pool, settings)
-    model = FactorModel(materialize(recommend.only_users_in(trained.users, inputs.new_ratings)), trained.movies)
-    seen = recommend.only_users_in(pool, model.users) if exclude_rated else None
+    model = FactorModel(materialize(semi_join(trained.users, inputs.new_ratings, "user_id")), trained.movies)
+    seen = semi_join(pool, model.users, "user_id") if exclude_rated else None
     best = model.predict(recommend.top_predictions(model, inputs.movies, n, seen=seen))
     titled = catalog.with_titles(best, inputs.movies)
     return titled.select("user_id", "rank", "movie_id", "title", "score", "user_mean", *VECTORS)
@@ -143,7 +145,7 @@ def recommend_from_lists(
 
     pool = onboarding.append_ratings(inputs.ratings, imported)
     model = factors.train(pool, settings).damped(DOUBT).covering(owners.join(sizes, "user_id", "left").fillna(0))
-    seen = recommend.only_users_in(pool, model.users)
+    seen = semi_join(pool, model.users, "user_id")
     best = recommend.top_predictions(model, inputs.movies, n, seen=seen, effort=effort)
     described = catalog.with_titles(attach(best, model.users, "user_id"), inputs.movies)
     return described.select("user_id", "rank", "movie_id", "title", "score", "user_mean", "n_imported", "personalized")

@@ -69,7 +69,8 @@ def neighbor_likes(spark: SparkSession, data_dir: str, *, answers: Given = None,
 def recommend_neighbors(spark: SparkSession, data_dir: str, *, answers: Given = None, k: int = NEIGHBORS) -> DataFrame:
     """Recommend to each new user every movie liked by the users closest in genre taste.
 
-    The answers are those to the ``questionnaire`` job. The list is unranked and includes answered movies.
+    The answers are those to the ``questionnaire`` job, which the command line's ``--ask`` puts at the prompt.
+    The list is unranked and includes answered movies.
     """
     inputs = Inputs(spark, data_dir, answers=answers)
     votes = tastes.neighbor_votes(_neighbors(inputs, k), inputs.ratings, inputs.movies)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import DEFAULT_SEED
-from matinee.operators import catalog, ratings, sketches
-from matinee.operators.ratings import POOL_SIZE, RATING_COLUMNS, TRAIN_SHARE
+from matinee.operators import biases, catalog, ratings, sketches, splits
+from matinee.operators.ratings import POOL_SIZE, RATING_COLUMNS
 from matinee.plans.inputs import Inputs
 from matinee.sources.store import Store
 
@@ -50,10 +50,10 @@ def liked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(
-    spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, train_share: float = splits.TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Mark each rating at random as training or test, repeatably for a seed."""
-    return ratings.train_test_split(Inputs(spark, data_dir).ratings, train_share, seed)
+    return splits.train_test_split(Inputs(spark, data_dir).ratings, train_share, seed)
 
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def genre_top_movies(spark: SparkSession, data_dir: str, *, n: int = 20) -> Data
 
 def rating_biases(spark: SparkSession, data_dir: str, *, passes: int = 10) -> DataFrame:
     """Separate users' generosity from movies' quality by refining the two offsets in turn."""
-    return ratings.rating_biases(Inputs(spark, data_dir).ratings, passes)
+    return biases.rating_biases(Inputs(spark, data_dir).ratings, passes)
 
 
 def approx_most_rated(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:

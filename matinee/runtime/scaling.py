@@ -24,6 +24,11 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``others``, which is reduced to its distinct keys first."""
+    return attach(rows, others.select(key).distinct(), key, "left_semi")
+
+
 def top_per_group(rows: DataFrame, group: str | Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
     """Each group's first k rows, with their ``rank`` from 1.
 

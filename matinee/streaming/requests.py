@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matinee.operators import content, tastes
 from matinee.operators.onboarding import counted_answers
-from matinee.operators.ratings import usable
+from matinee.operators.ratings import RATING_COLUMNS, usable
 from matinee.runtime.scaling import attach
 from matinee.runtime.scratch import materialize
 from matinee.sources.store import Store
@@ -40,8 +40,10 @@ def keep_neighbor_lists(
         lists = tastes.neighbor_votes(neighbors, ratings, movies).select("user_id", "movie_id", "title")
         # A row without a movie makes sure that the old list is replaced even if the new one is empty.
         store.upsert("neighbor_lists", lists.unionByName(changed, allowMissingColumns=True), ["user_id"])
+        if store.is_fragmented("answers"):
+            store.replace("answers", counted_answers(store.read("answers")))
 
-    return into_store(usable(answers), folder, "neighbor_lists", apply)
+    return into_store(usable(answers).select("answer_id", *RATING_COLUMNS), folder, "neighbor_lists", apply)
 
 
 def neighbor_lists(store: Store) -> DataFrame:

@@ -1,11 +1,13 @@
 """Training, storing and recommending from the factor model. Lists are checked against scoring every pair."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import evaluation, ratings
+from matinee.operators import evaluation, splits
 from matinee.operators.approximate import Effort
 from matinee.operators.factors import AlsSettings, FactorModel, TrainingSet
 from matinee.operators.recommend import Blend
@@ -86,7 +88,7 @@ def test_planted_vectors_are_recovered(spark, most_per_id):
     observed[0], observed[:, 0] = True, True
     cells_seen = [*zip(*np.nonzero(observed)), *[(0, 0)] * 300]
     rows = frame(spark, "ratings", [(user << 33, -movie, truth[user, movie]) for user, movie in cells_seen])
-    split = ratings.train_test_split(rows)
+    split = splits.train_test_split(rows)
 
     model = TrainingSet(split.where("is_train"), center=False, most_per_id=most_per_id).fit(AlsSettings(rank=3))
     errors = evaluation.prediction_errors(model, split.where("NOT is_train"))
@@ -96,6 +98,14 @@ def test_planted_vectors_are_recovered(spark, most_per_id):
     assert (model.users.count(), model.movies.count()) == (400, 300)
 
 
+def test_absurd_ratings_do_not_stop_training(spark):
+    values = [1.7e9, 3.0, 1e308, 1e308, -1e40, 4.0]
+    rows = [(user, movie, values[user * movie % 6]) for user in range(6) for movie in range(4)]
+    vectors = TrainingSet(frame(spark, "ratings", rows)).fit().all_vectors().toPandas()
+    assert len(vectors) == 10
+    assert np.isfinite(matrix(vectors.factors)).all()
+
+
 @pytest.mark.parametrize("values", [{"rank": 0}, {"iterations": 0}, {"penalty": 0.0}, {"penalty": float("nan")}])
 def test_unusable_settings_are_refused(values):
     with pytest.raises(ValueError, match="at least 1"):
@@ -206,7 +216,7 @@ def test_hybrid_blends_all_three_parts(spark, medium_dir, model_dir, rated, answ
     lists = factors.recommend_hybrid(spark, medium_dir, store_dir=model_dir).toPandas()
     assert_lists(lists, "user_id", run_sql("SELECT user_id FROM answers", medium_dir)["user_id"].to_pylist())
     parts = lists[["model_score", "neighbor_score", "content_score"]]
-    np.testing.assert_allclose(lists.score, parts @ [Blend.model, Blend.neighbors, Blend.content], atol=1e-8)
+    np.testing.assert_allclose(lists.score, parts @ astuple(Blend()), atol=1e-8)
     assert ((parts > 0).mean() > 0.2).all()
     assert not pairs_of(lists) & pairs_of(answered)
     assert mean_reception(lists, rated) > 0.15

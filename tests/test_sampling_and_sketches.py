@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import onboarding, ratings
+from matinee.operators import onboarding, sketches, splits
 from matinee.plans import ratings as rating_jobs
 from matinee.plans import ratings_sql
 from matinee.plans.inputs import Inputs
 from matinee.plans.inputs_sql import GENRES, USABLE
 from matinee.plans.onboarding import questionnaire
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import assert_rows, frame, rows_of, run_sql, settings
 
 
 def test_split_is_complete_and_near_nine_tenths(spark, medium_dir):
@@ -24,13 +24,13 @@ def test_split_is_complete_and_near_nine_tenths(spark, medium_dir):
 
 def test_split_depends_on_the_seed_and_not_on_row_order(spark, small_dir):
     rows = Inputs(spark, small_dir).ratings
-    split = rows_of(ratings.train_test_split(rows))
-    assert split == rows_of(ratings.train_test_split(rows.orderBy(F.rand(1)).repartition(5)))
-    assert split != rows_of(ratings.train_test_split(rows, seed=7))
+    split = rows_of(splits.train_test_split(rows))
+    assert split == rows_of(splits.train_test_split(rows.orderBy(F.rand(1)).repartition(5)))
+    assert split != rows_of(splits.train_test_split(rows, seed=7))
 
 
 def test_exact_copies_fall_on_both_sides(spark):
-    split = ratings.train_test_split(frame(spark, "ratings", [(1, 1, 4.0)] * 10_000))
+    split = splits.train_test_split(frame(spark, "ratings", [(1, 1, 4.0)] * 10_000))
     assert split.where("is_train").count() == pytest.approx(9_000, abs=100)
 
 
@@ -53,6 +53,14 @@ def test_a_small_pool_is_asked_in_full_and_in_a_repeatable_order(spark, odd_dir)
     assert asked == rows_of(onboarding.questionnaire(inputs["answers"].repartition(3), inputs.ratings.repartition(4)))
 
 
+def test_heavy_movies_among_more_than_a_summary_can_hold(spark):
+    movie = F.when(F.col("id") % 8 == 0, -1).when(F.col("id") % 16 == 1, -2).otherwise(F.col("id"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (found,) = sketches.heavy_movies(spark.range(0, 80_000, 1, 3).select(movie.alias("movie_id")), 0.1).collect()
+    assert (found.movie_id, found.n_total) == (-1, 80_000)
+    assert found.estimate == pytest.approx(10_000, abs=800)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 class TestSketches:
     @pytest.mark.parametrize("share", [0.001, 0.05])

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import ratings
+from matinee.operators import ratings, validation
 from matinee.plans import catalog, content, evaluation, neighbors, onboarding
 from matinee.plans import ratings as rating_jobs
 from matinee.runtime.scaling import number_copies, task_count, top_per_group
@@ -51,7 +51,7 @@ def test_a_hot_join_is_split_even_before_a_grouping_on_its_key(lopsided):
 
 
 def test_a_hot_pair_is_judged_by_many_tasks(spark, lopsided):
-    judged = ratings.judge_ratings(lopsided, spark.range(701).toDF("movie_id"))
+    judged = validation.judge_ratings(lopsided, spark.range(701).toDF("movie_id"))
     assert largest_task_share(judged) < 0.15
     assert judged.where("verdict = 'clean'").count() == lopsided.select(ratings.PAIR).distinct().count()
 

@@ -60,7 +60,8 @@ def crash(run, *, after_commit):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_crashes_neither_lose_nor_repeat_rows(spark, tmp_path, job):
+def test_crashes_and_compaction_neither_lose_nor_repeat_rows(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("matinee.sources.store.MAX_PIECES", 1)
     table, statement = STREAMS[job]
     rows = random.Random(8).sample(odd_tables.TABLES[table], len(odd_tables.TABLES[table]))
     feed = Feed(spark, tmp_path, table)
