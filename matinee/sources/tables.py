@@ -1,4 +1,7 @@
-"""The input tables, read from a folder that holds each one as Parquet or as a text file."""
+"""The input tables, read from a folder that holds each one as Parquet or as a text file.
+
+The text readers skip faulty lines. To see which they are, use the load jobs, which quarantine them.
+"""
 
 from collections.abc import Callable
 
@@ -142,7 +145,10 @@ def _require(path: str, needed: list[str], found: list[str]) -> None:
 
 
 def _good_records(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return parse(read_lines(spark, path)).where(F.isnull("fault"))
+    """The records without a fault. A bad header is an error, since it would silently drop a whole file."""
+    complaint = F.raise_error(F.format_string("the header of %s lacks a needed column", "file_path"))
+    is_good = F.when(F.col("fault") == "bad_header", complaint).otherwise(F.isnull("fault"))
+    return parse(read_lines(spark, path)).where(is_good)
 
 
 def _last_line_per(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from matinee.plans import catalog, ingest, ingest_sql
 from matinee.sources import tables
@@ -36,10 +37,14 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
 
 
 def test_each_ratings_file_is_bound_by_its_own_header(spark, tmp_path):
-    write_text(tmp_path / "a.csv", "﻿userId,movieId,rating\r", "1,2,3\r")
+    write_text(tmp_path / "a.csv", "\ufeffuserId,movieId,rating\r", "1,2,3\r")
     write_text(tmp_path / "b.csv", "rating,note,movieId,userId", '4.5,"x, y",9000000001,5', "bad,line")
     assert_rows(tables.read_ratings(spark, str(tmp_path)), [(1, 2, 3.0, None), (5, 9000000001, 4.5, None)])
 
+    write_text(tmp_path / "c.csv", "userId,movieId,score", "1,2,3")
+    with pytest.raises(SparkRuntimeException, match="c.csv lacks a needed column"):
+        tables.read_ratings(spark, str(tmp_path)).collect()
+
 
 def test_the_last_line_of_a_repeated_record_counts(spark, tmp_path):
     movies = write_text(tmp_path / "m.csv", "id,title,genres", "1,Old,A", "1,New,")
