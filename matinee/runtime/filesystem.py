@@ -16,6 +16,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, for libraries that do not know Hadoop's default file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
