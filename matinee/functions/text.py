@@ -35,6 +35,12 @@ def parse_double(text: Column, pattern: str) -> Column:
     return F.when(matches(text, pattern), text.try_cast("double"))
 
 
+def parse_epoch_seconds(text: Column) -> Column:
+    """The UTC time, without a zone, of a whole number of seconds since 1970; null for any other text."""
+    seconds = F.when(matches(text, "-?[0-9]{1,10}"), text.try_cast("bigint"))
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def title_key_number(title_key: Column) -> Column:
     """The external number in a crew key such as ``tt0000101``; null for a malformed key."""
     return parse_id(F.substr(title_key, F.lit(TITLE_KEY_PREFIX_LENGTH + 1)))

@@ -6,7 +6,7 @@ from matinee.operators import catalog
 from matinee.operators.onboarding import counted_answers
 from matinee.operators.ratings import usable
 from matinee.sources.store import Store
-from matinee.sources.tables import read_file, read_table
+from matinee.sources.tables import find_table, read_file, read_table
 
 # A table given to a job in place of the folder's own: its rows, or the path of a Parquet or text file.
 Given = DataFrame | str | None
@@ -28,6 +28,9 @@ class Inputs:
             self._tables[name] = read_file(self._spark, self._tables[name], name)
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables or find_table(self._spark, self._data_dir, name) is not None
+
     @property
     def ratings(self) -> DataFrame:
         """The ratings that have both ids and a finite value."""

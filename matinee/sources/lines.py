@@ -45,10 +45,11 @@ def with_origin(text: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number the unshuffled output of ``with_origin`` per file, while large files stay split over tasks.
 
-    A task sees a split's lines in order, so only the splits' line counts need a running total. These
-    are materialized, so that Spark knows how few they are and leaves the lines unshuffled.
+    A task sees a split's lines in order, so only the splits' line counts need a running total. The
+    files are scanned once and the lines stored, because a second scan might split them elsewhere. The
+    totals are stored too, so that Spark knows how few they are and leaves the lines unshuffled.
     """
-    scanned = lines.withColumn("scan_id", F.monotonically_increasing_id())
+    scanned = materialize(lines.withColumn("scan_id", F.monotonically_increasing_id()))
     splits = scanned.groupBy("file_path", "split_start").agg(F.count("*").alias("n"), F.max("scan_id").alias("last_id"))
     last_line_no = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start"))
     offsets = splits.select("file_path", "split_start", (last_line_no - F.col("last_id")).alias("offset"))

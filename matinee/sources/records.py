@@ -20,6 +20,7 @@ from matinee.runtime.scratch import materialize
 
 # Header names of a ratings file. All other files are read by position.
 RATING_HEADERS = {"user_id": "userId", "movie_id": "movieId", "rating": "rating"}
+TIME_HEADER = "timestamp"
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
@@ -27,14 +28,20 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 
     A header that is missing, broken or short of a name rejects every line of its file.
     """
+    return parse_timed_ratings(lines).drop("rated_at")
+
+
+def parse_timed_ratings(lines: DataFrame) -> DataFrame:
+    """Like ``parse_ratings``, with ``rated_at`` from an optional field of seconds since 1970, or else null."""
     file_key = [name for name in lines.columns if name not in ("line_no", "line")]
     fields = raw_fields(F.col("line"), skip_spaces=True)
     places = F.array(*[F.array_position("names", name).cast("int") for name in RATING_HEADERS.values()])
+    time_place = F.nullif(F.array_position("names", TIME_HEADER).cast("int"), F.lit(0))
     headers = materialize(
         lines.where(F.col("line_no") == 1)
         .select(*file_key, F.transform(fields, unquote).alias("names"))
-        .select(*file_key, places.alias("places"))
-        .select(*file_key, F.when(F.array_min("places") > 0, F.col("places")).alias("places"))
+        .select(*file_key, places.alias("places"), time_place.alias("time_place"))
+        .withColumn("places", F.when(F.array_min("places") > 0, F.col("places")))
     )
     rows = _pick(
         attach(_body(lines), headers, file_key, "left").withColumn("fields", computed_once(fields)),
@@ -51,7 +58,9 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
         "bad_id": F.isnull("user_id") | F.isnull("movie_id"),
         "bad_number": F.isnull("rating"),
     }
-    return _judge(rows, lines.columns, values, faults)
+    judged = _judge(rows, [*lines.columns, "fields", "time_place"], values, faults)
+    rated_at = text.parse_epoch_seconds(field_at(F.col("fields"), F.col("time_place")))
+    return judged.withColumn("rated_at", F.when(F.isnull("fault"), rated_at)).drop("fields", "time_place")
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:

@@ -37,9 +37,8 @@ GUEST_USER_ID = 2147483647
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings from CSV files, bound by each file's header. Other fields are ignored, so ``rated_at`` is null."""
-    rows = _good_records(spark, path, records.parse_ratings)
-    return rows.select("user_id", "movie_id", "rating", F.lit(None).cast("timestamp_ntz").alias("rated_at"))
+    """Ratings from CSV files, bound by each file's header. ``rated_at`` is null without a usable ``timestamp``."""
+    return _good_records(spark, path, records.parse_timed_ratings).select("user_id", "movie_id", "rating", "rated_at")
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +81,8 @@ def read_title_list(spark: SparkSession, path: str, user_id: int = GUEST_USER_ID
 def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A hand-written CSV file, headed by the table's column names in any order, as the named table.
 
-    A sheet may leave out the row id (rows are then numbered in order), the user and the time.
+    A sheet may leave out the row id (rows are then numbered in order), the user and the time. A value
+    that does not fit its column is null, so a rating of ``n/a`` is a skipped question.
     """
     sheet = spark.read.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=True)
     schema = StructType.fromDDL(SCHEMAS[name])
@@ -93,7 +93,7 @@ def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
     }
     columns = stand_ins | {column: F.col(column) for column in schema.names if column in sheet.columns}
     _require(path, schema.names, list(columns))
-    return sheet.select(*[columns[field.name].cast(field.dataType).alias(field.name) for field in schema])
+    return sheet.select(*[columns[field.name].try_cast(field.dataType).alias(field.name) for field in schema])
 
 
 # Per table, the usual names of its text file and the reader for them.
@@ -107,14 +107,16 @@ TEXT_FILES = {
 }
 
 
+def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of ``<name>.parquet`` if the folder has it, else that of the table's text file, if any."""
+    paths = (f"{folder}/{file_name}" for file_name in _file_names(name))
+    return next((path for path in paths if SharedPath(spark, path).exists()), None)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named table: ``<name>.parquet`` if the folder has it, else the table's text file."""
-    text_names = TEXT_FILES[name][0] if name in TEXT_FILES else [f"{name}.csv"]
-    file_names = [f"{name}.parquet", *text_names]
-    for file_name in file_names:
-        if SharedPath(spark, f"{folder}/{file_name}").exists():
-            return read_file(spark, f"{folder}/{file_name}", name)
-    raise FileNotFoundError(f"{folder} holds none of {', '.join(file_names)}")
+    if path := find_table(spark, folder, name):
+        return read_file(spark, path, name)
+    raise FileNotFoundError(f"{folder} holds none of {', '.join(_file_names(name))}")
 
 
 def check_columns(spark: SparkSession, folder: str) -> None:
@@ -139,6 +141,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, *, files_per_batch
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _file_names(name: str) -> list[str]:
+    return [f"{name}.parquet", *(TEXT_FILES[name][0] if name in TEXT_FILES else [f"{name}.csv"])]
+
+
 def _require(path: str, needed: list[str], found: list[str]) -> None:
     if missing := [column for column in needed if column not in found]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

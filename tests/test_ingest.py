@@ -1,17 +1,18 @@
 """Reading real files, and repeating or interrupting loads and merges. Damaged lines are made up for the tests."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from matinee.plans import catalog, ingest, ingest_sql
+from matinee.plans import catalog, evaluation, ingest, ingest_sql
 from matinee.sources import tables
 from matinee.sources.inference import read_csv
-from matinee.sources.lines import read_lines
+from matinee.sources.lines import read_deliveries, read_lines
 from matinee.sources.store import Store
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, settings, write_tables, write_text
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, settings, write_tables, write_text
 
 LOADERS = {
     ingest.load_ratings: ingest_sql.LOADED_RATINGS,
@@ -36,6 +37,43 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     assert Counter(lines) == {(no, str(no)): 2 for no in range(1, 3_001)}
 
 
+NUMBERS = range(1, 1_501)
+READERS = {
+    read_csv: ("n", "{0}", lambda n: (n,)),
+    tables.read_ratings: ("userId,movieId,rating", "{0},1,2", lambda n: (n, 1, 2.0, None)),
+    tables.read_movies: ("id,title,genres", "{0},T,G", lambda n: (n, "T", "G")),
+    tables.read_links: ("id,number", "{0},7", lambda n: (n, "7")),
+    tables.read_genome_scores: ("movie,tag,relevance", "{0},1,0.5", lambda n: (n, 1, 0.5)),
+    tables.read_crew: ("key\tdirectors\twriters", "tt{0}\ta\tb", lambda n: (f"tt{n}", "a", "b")),
+    read_deliveries: ("0", "{0}", lambda n: (7, "file.csv", n + 1, str(n))),
+}
+
+
+@pytest.mark.parametrize("reader", READERS)
+def test_no_line_is_lost_when_files_split_differently_later(spark, tmp_path, reader):
+    header, line, row = READERS[reader]
+    path = write_text(tmp_path / "7" / "file.csv", header, *map(line.format, NUMBERS))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = reader(spark, str(tmp_path)).where("line_no > 1") if reader is read_deliveries else reader(spark, path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3100"}):
+        assert_rows(rows, map(row, NUMBERS))
+
+
+def test_times_from_csv_split_like_those_from_parquet(spark, small_dir, tmp_path):
+    rated = "SELECT user_id, movie_id, rating, floor(epoch(rated_at))::BIGINT FROM ratings WHERE isfinite(rating)"
+    lines = [",".join(map(str, row)) for row in rows_of(run_sql(rated, small_dir))]
+    write_text(tmp_path / "ratings.csv", "userId,movieId,rating,timestamp", *lines)
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_rows(evaluation.baseline_errors(spark, str(tmp_path)), rows_of(evaluation.baseline_errors(spark, small_dir)))
+        path = write_text(tmp_path / "one.csv", "timestamp,userId,movieId,rating", "4000000000,1,2,3", "soon,1,2,4")
+        assert_rows(tables.read_ratings(spark, path), [(1, 2, 3.0, datetime(2096, 10, 2, 7, 6, 40)), (1, 2, 4.0, None)])
+
+
+def test_an_unreadable_answer_is_a_skipped_question(spark, tmp_path):
+    sheet = write_text(tmp_path / "answers.csv", "movie_id,rating", "1,n/a", "2,4")
+    assert rows_of(tables.read_file(spark, sheet, "answers"), "movie_id", "rating") == [(1, None), (2, 4.0)]
+
+
 def test_each_ratings_file_is_bound_by_its_own_header(spark, tmp_path):
     write_text(tmp_path / "a.csv", "\ufeffuserId,movieId,rating\r", "1,2,3\r")
     write_text(tmp_path / "b.csv", "rating,note,movieId,userId", '4.5,"x, y",9000000001,5', "bad,line")
@@ -132,6 +170,13 @@ def test_answers_are_appended_once(spark, odd_dir, store_dir):
     assert_rows(later.exceptAll(again), [(500, 1, 2.0, True)])
 
 
+def test_a_correction_replaces_the_stored_answer_and_an_older_one_does_not(spark, odd_dir, store_dir):
+    first, second = (1, 500, 1, 1.0), (2, 500, 1, 5.0)
+    for batch, rating in [([first], 1.0), ([first, second], 5.0), ([first], 5.0)]:
+        stored = ingest.append_ratings(spark, odd_dir, answers=frame(spark, "answers", batch), store_dir=store_dir)
+        assert_rows(stored.where("is_new"), [(500, 1, rating, True)])
+
+
 def test_imports_revise_imports_but_never_own_ratings(spark, odd_dir, store_dir):
     ingest.merge_external_ratings(spark, odd_dir, store_dir=store_dir)
     again = ingest.merge_external_ratings(spark, odd_dir, store_dir=store_dir)
