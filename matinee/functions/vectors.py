@@ -1,9 +1,9 @@
 """Column expressions over arrays and maps that stand for vectors and sets."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def total(values: Column) -> Column:
@@ -15,6 +15,17 @@ def dot(left: Column, right: Column) -> Column:
     return total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
+def fixed_dot(left: str, right: str, length: int) -> Column:
+    """``dot`` of two array columns of a known length, spelled out so that Spark can compile it."""
+
+    def terms(first: int, end: int) -> str:
+        if end - first == 1:
+            return f"double({left}[{first}]) * {right}[{first}]"
+        return f"({terms(first, (first + end) // 2)} + {terms((first + end) // 2, end)})"
+
+    return F.expr(terms(0, length))
+
+
 def sparse_dot(left: Column, right: Column) -> Column:
     """Dot product of two maps; a key that either one lacks adds nothing."""
     products = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
@@ -42,6 +53,7 @@ def gather_map(key: str, value: str) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
 
 
-def sum_arrays(name: str) -> Column:
-    """Aggregate arrays of equal length into their element-wise sum, combining before the shuffle."""
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(name))))
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector for Spark ML from ascending indices. Reading JSON is the only built-in way to make one."""
+    parts = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -1,21 +1,16 @@
 """Segments of users with a similar genre taste."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions import vectors
 from matinee.functions.numbers import DEFAULT_SEED
 from matinee.functions.once import computed_once
-from matinee.operators.regression import frequent_keys
 from matinee.operators.tastes import taste_shapes
 from matinee.runtime.scaling import attach
 from matinee.runtime.scratch import materialize
 
-# Users are assigned by this many of the most frequent genres. Centres and distances cover all genres.
-MAX_GENRES = 256
-
 
 def cluster_tastes(tastes: DataFrame, n_clusters: int, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """Segment users by k-means on their tastes scaled to length 1.
@@ -24,20 +19,13 @@ def cluster_tastes(tastes: DataFrame, n_clusters: int, seed: int = DEFAULT_SEED)
     to the mean of its users' scaled tastes. Proportional tastes are clustered as one weighted point.
     """
     users = materialize(taste_shapes(tastes).select("user_id", F.map_entries("taste").alias("shape")))
-    genres = frequent_keys(users.select(F.map_from_entries("shape").alias("taste")), "taste", MAX_GENRES)
-    coordinates = F.transform(
-        F.lit(genres).cast("array<string>"), lambda genre: F.coalesce(F.col("unit")[genre], F.lit(0.0))
-    )
-    points = materialize(
-        users.groupBy("shape")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("length", computed_once(vectors.length(F.col("shape.value"))))
-        .withColumn("unit", F.transform_values(F.map_from_entries("shape"), lambda _, value: value / F.col("length")))
-        .withColumn("features", array_to_vector(coordinates))
-    )
+    genres = users.select(F.explode("shape.key").alias("genre")).distinct()
+    genres = materialize(genres.withColumn("index", F.row_number().over(Window.orderBy("genre")) - 1))
+    n_genres = genres.count()
+    points = materialize(_points(users, genres, n_genres))
     # Unlike the block solver, the row solver copes with fewer points than clusters.
     k_means = KMeans(k=n_clusters, seed=seed, solver="row", weightCol="weight", predictionCol="cluster")
-    points = k_means.fit(points).transform(points) if genres else points.withColumn("cluster", F.lit(0))
+    points = k_means.fit(points).transform(points) if n_genres else points.withColumn("cluster", F.lit(0))
     centers = materialize(_centers(points))
 
     overlap = vectors.total(F.map_values(F.transform_values("unit", lambda genre, own: own * F.col("center")[genre])))
@@ -47,6 +35,24 @@ def cluster_tastes(tastes: DataFrame, n_clusters: int, seed: int = DEFAULT_SEED)
     return members.drop("shape"), centers
 
 
+def _points(users: DataFrame, genres: DataFrame, n_genres: int) -> DataFrame:
+    """Each distinct ``shape`` with its ``weight``, scaled to length 1 as the map ``unit`` and as ``features``."""
+    entries = (
+        users.groupBy("shape")
+        .agg(F.count("*").alias("weight"), F.min("user_id").alias("point"))
+        .withColumn("length", computed_once(vectors.length(F.col("shape.value"))))
+        .select("point", "weight", "length", F.inline("shape").alias("genre", "value"))
+    )
+    entry = F.struct("index", "genre", "value", (F.col("value") / F.col("length")).alias("share"))
+    gathered = attach(entries, genres, "genre").groupBy("point", "weight")
+    return gathered.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(
+        F.map_entries(F.map_from_arrays("entries.genre", "entries.value")).alias("shape"),
+        "weight",
+        F.map_from_arrays("entries.genre", "entries.share").alias("unit"),
+        vectors.sparse_vector(n_genres, F.col("entries.index"), F.col("entries.share")).alias("features"),
+    )
+
+
 def _centers(points: DataFrame) -> DataFrame:
     return (
         points.select("cluster", "weight", F.explode("unit").alias("genre", "share"))

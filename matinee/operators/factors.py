@@ -2,20 +2,22 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions import vectors
 from matinee.functions.matrices import as_matrix, list_column
-from matinee.functions.numbers import DEFAULT_SEED, bucket
-from matinee.operators.ratings import centered_rating, rating_counts, stack_sides, user_means
-from matinee.runtime.scaling import attach, task_count
-from matinee.runtime.scratch import materialize, materialize_all
+from matinee.functions.numbers import DEFAULT_SEED, bucket, uniform
+from matinee.operators.ratings import centered_rating, stack_sides, user_means
+from matinee.runtime.scaling import attach, number_copies, task_count
+from matinee.runtime.scratch import materialize
 from matinee.sources.store import Store
 
 # The standard model: vector length, penalty and number of iterations.
@@ -26,9 +28,9 @@ ITERATIONS = 20
 # A vector shorter than this has no direction worth speaking of.
 ZERO_LENGTH = 1e-6
 
-# A rating further than this from its user's mean, say a timestamp in the wrong column, is fitted as if
-# it were this far. Otherwise a single such row could overflow the solver and stop the whole job.
-LARGEST_LEAD = 10_000.0
+SIDES = ("user", "movie")
+
+TOO_LARGE = "a rating lies too far from its user's mean for the solver; validate_ratings sorts such rows out"
 
 # Ids are numbered within this many hash buckets. A prime spreads each bucket over all of ALS's blocks.
 INDEX_BUCKETS = 4_099
@@ -36,8 +38,11 @@ FEWEST_RATINGS_PER_BLOCK = 25_000
 MOST_RATINGS_PER_BLOCK = 8_000_000
 MOST_RATINGS_PER_ID = 1_000_000
 
-# ALS keeps a buffer for every pair of blocks in each task.
-MAX_BLOCKS = 1_024
+# ALS keeps a buffer for every pair of blocks in each task, so it cannot work with more.
+MOST_BLOCKS = 2_048
+
+# How many entries of normal equations a task builds at a time.
+ENTRIES_PER_SLAB = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -60,15 +65,22 @@ class FactorModel:
 
     users: DataFrame
     movies: DataFrame
+    settings: AlsSettings
 
     @classmethod
-    def load(cls, store: Store) -> "FactorModel":
-        return cls(store.read("user_vectors"), store.read("movie_vectors"))
+    def load(cls, store: Store, expected: AlsSettings | None = None) -> "FactorModel":
+        """The stored model, which must have been trained with the ``expected`` settings if these are given."""
+        settings = AlsSettings(**store.read("model_settings").first().asDict())
+        if expected not in (None, settings):
+            raise ValueError(f"the model in {store.folder} was trained with {settings}, not with {expected}")
+        return cls(store.read("user_vectors"), store.read("movie_vectors"), settings)
 
     def save(self, store: Store) -> None:
         """Write the model into the store. It replaces the previous one when the store is committed."""
         store.replace("user_vectors", self.users)
         store.replace("movie_vectors", self.movies)
+        values = [F.lit(value).alias(name) for name, value in asdict(self.settings).items()]
+        store.replace("model_settings", store.spark.range(1, numPartitions=1).select(*values))
 
     def predict(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_mean``, both vectors and their dot product, the ``prediction``.
@@ -77,7 +89,7 @@ class FactorModel:
         """
         with_users = attach(pairs, self.users.drop("n_ratings"), "user_id", how)
         with_both = attach(with_users, self.movies.drop("n_ratings"), "movie_id", how)
-        return with_both.withColumn("prediction", vectors.dot(F.col("user_factors"), F.col("movie_factors")))
+        return with_both.withColumn("prediction", vectors.fixed_dot("user_factors", "movie_factors", self.settings.rank))
 
     def all_vectors(self) -> DataFrame:
         """``side, id, n_ratings, factors`` for users and movies together."""
@@ -88,164 +100,207 @@ class FactorModel:
 
     def with_users(self, users: DataFrame) -> "FactorModel":
         """The model with these rows added to its users, in place of any with the same id."""
-        return FactorModel(self.users.join(users, "user_id", "left_anti").unionByName(users), self.movies)
+        return replace(self, users=self.users.join(users, "user_id", "left_anti").unionByName(users))
 
     def damped(self, doubt: float) -> "FactorModel":
         """The model with rarely rated movies pulled toward the average: ``doubt`` ratings earn half the vector."""
         trust = F.col("n_ratings") / (F.col("n_ratings") + doubt)
         factors = F.transform("movie_factors", lambda value: (value * trust).cast("float"))
-        return FactorModel(self.users, self.movies.withColumn("movie_factors", factors))
+        return replace(self, movies=self.movies.withColumn("movie_factors", factors))
 
     def covering(self, users: DataFrame) -> "FactorModel":
         """The model for exactly the given users. Those it has learnt nothing about get the typical vector.
 
         The new flag ``personalized`` tells the two kinds apart.
         """
-        weighted = self.users.withColumn("pull", F.transform("user_factors", lambda value: value * F.col("n_ratings")))
-        totals = weighted.select(vectors.sum_arrays("pull").alias("pull"), F.sum("n_ratings").alias("n"))
-        typical = totals.select(F.transform("pull", lambda value: (value / F.col("n")).cast("float"))).scalar()
+        means = [f"float(sum(user_factors[{place}] * n_ratings) / sum(n_ratings))" for place in range(self.settings.rank)]
+        typical = self.users.select(F.array(*map(F.expr, means))).scalar()
         personalized = F.coalesce(has_direction("user_factors"), F.lit(False))
         covered = users.join(self.users, "user_id", "left").withColumn("personalized", personalized)
         factors = F.when(F.col("personalized"), F.col("user_factors")).otherwise(typical)
-        return FactorModel(materialize(covered.withColumn("user_factors", factors)), self.movies)
+        return replace(self, users=materialize(covered.withColumn("user_factors", factors)))
 
 
 class TrainingSet:
-    """Ratings made ready for Spark's ALS, to be fitted with one setting or many.
+    """Ratings made ready for alternating least squares, to be fitted with one setting or many.
 
-    ALS wants 32-bit ids, so users and movies are renumbered. It also keeps all ratings of an id in
-    one task. An id with more than ``most_per_id`` ratings therefore takes part as several stand-ins
-    with a share each, and its vector is afterwards solved from all its ratings together.
-    """
+    Spark's ALS wants 32-bit ids, so users and movies are renumbered. It also keeps all ratings of an id
+    in one task, so an id takes part as one stand-in per ``most_per_id`` ratings. The last iteration is
+    always solved here, for every id from all its ratings together.
 
-    def __init__(self, ratings: DataFrame, *, center: bool = True, most_per_id: int = MOST_RATINGS_PER_ID):
-        offset = F.col("mean_rating") if center else F.lit(0.0)
-        users = user_means(ratings).select("user_id", "n_ratings", offset.alias("user_mean"))
-        self._users, self._movies = materialize_all(
-            _renumber(users, "user", most_per_id), _renumber(rating_counts(ratings), "movie", most_per_id)
-        )
-        centered = F.greatest(F.least(centered_rating(), F.lit(LARGEST_LEAD)), F.lit(-LARGEST_LEAD))
-        with_users = attach(ratings, self._users.drop("n_ratings"), "user_id").withColumn("centered", centered)
-        self._rows = attach(with_users, self._movies.drop("n_ratings"), "movie_id")
-
-        def extent(ids: DataFrame, side: str) -> DataFrame:
-            last_slot = F.col(f"{side}_slot") + F.col(f"{side}_parts")
-            return ids.select("n_ratings", F.col(f"{side}_parts").alias("parts"), last_slot.alias("slots"))
+    Only the rows for which ``training`` holds are fitted, but all count in their user's mean.
+    """
 
-        both = extent(self._users, "user").unionByName(extent(self._movies, "movie"))
-        totals = both.select(F.sum("n_ratings") / 2, F.max("parts"), F.max("slots")).fillna(0)
-        self._n_ratings, self._most_parts, n_slots = totals.first()
-        if n_slots * INDEX_BUCKETS >= 2**31:
-            raise ValueError("Spark's ALS takes at most about two billion users and as many movies")
+    def __init__(
+        self,
+        ratings: DataFrame,
+        *,
+        center: bool = True,
+        training: Column | None = None,
+        most_per_id: int = MOST_RATINGS_PER_ID,
+    ):
+        training = F.lit(True) if training is None else training
+        ids = materialize(_renumbered(ratings, training, most_per_id))
+        self._n_ratings, most_parts, last_index = ids.selectExpr(
+            "sum(n_ratings) DIV 2", "max(parts)", f"max(index + parts * {INDEX_BUCKETS})"
+        ).fillna(0).first()
+        if last_index >= 2**31 or self._n_ratings > MOST_BLOCKS * MOST_RATINGS_PER_BLOCK:
+            raise ValueError("Spark's ALS takes about two billion users, as many movies and sixteen billion ratings")
+
+        def side_of(side: str, *more: str | Column) -> DataFrame:
+            named = [F.col(name).alias(f"{side}_{name}") for name in ("id", "index", "parts")]
+            return ids.where(F.col("side") == side).select(*named, *more)
+
+        self._users = side_of("user", (F.col("mean") if center else F.lit(0.0)).alias("user_mean"))
+        joined = attach(attach(ratings.where(training), self._users, "user_id"), side_of("movie"), "movie_id")
+        columns = [f"{side}_{name}" for side in SIDES for name in ("id", "index", "parts")]
+        self._rows = _with_stand_ins(materialize(joined.select(*columns, centered_rating().alias("centered"))), most_parts)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        users = self._users.select("user_id", "n_ratings", "user_mean", _index("user", F.lit(0)).alias("id"))
-        movies = self._movies.select("movie_id", "n_ratings", _index("movie", F.lit(0)).alias("id"))
-        user_factors, movie_factors = self._factorize(settings)
-        users, movies = materialize_all(
-            users.join(user_factors.toDF("id", "user_factors"), "id").drop("id"),
-            movies.join(movie_factors.toDF("id", "movie_factors"), "id").drop("id"),
-        )
-        if self._most_parts > 1:
-            movies = self._reunite(movies, "movie", users, "user", settings)
-            users = self._reunite(users, "user", movies, "movie", settings)
-        return FactorModel(users, movies)
-
-    def _factorize(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+        return self._iterate(attach(self._rows, self._factorize(settings), "user"), settings)
+
+    def refit(self, previous: FactorModel) -> FactorModel:
+        """Go on from an earlier model's vectors, for fewer iterations the fewer of the ratings are new to it."""
+        settings, model = previous.settings, previous
+        n_known = previous.movies.agg(F.sum("n_ratings")).first()[0] or 0
+        n_iterations = math.ceil(settings.iterations * (1 - n_known / max(1, self._n_ratings)) ** 2)
+        draws = [(uniform(settings.seed, "user_id", F.lit(place)) - 0.5).cast("float") for place in range(settings.rank)]
+        start = F.when(has_direction("user_factors"), F.col("user_factors")).otherwise(F.array(*draws))
+        users = self._users.join(previous.users, "user_id", "left").withColumn("user_factors", start)
+        for _ in range(max(1, n_iterations)):
+            model = self._iterate(attach(self._rows, users.select("user_id", "user_factors"), "user_id"), settings)
+            users = model.users
+        return model
+
+    def _factorize(self, settings: AlsSettings) -> DataFrame:
+        """The stand-ins' ``user, user_factors`` before the last iteration."""
         spark = self._rows.sparkSession
         if not self._n_ratings:
-            nothing = spark.createDataFrame([], "id int, features array<float>")
-            return nothing, nothing
-
-        def stand_in(side: str, other: str) -> Column:
-            # Repeats of one pair stay with one stand-in, unless the pair itself could be huge.
-            spread = F.when(F.col(f"{other}_parts") > 1, F.spark_partition_id()) if self._most_parts > 1 else F.lit(0)
-            return _index(side, bucket(F.col(f"{side}_parts"), f"{other}_id", spread))
-
-        encoded = self._rows.select(stand_in("user", "movie"), stand_in("movie", "user"), "centered")
+            return spark.createDataFrame([], "user int, user_factors array<float>")
         n_blocks = task_count(
             spark, self._n_ratings, least_each=FEWEST_RATINGS_PER_BLOCK, most_each=MOST_RATINGS_PER_BLOCK
         )
         als = ALS(
             rank=settings.rank,
             regParam=settings.penalty,
-            maxIter=settings.iterations,
+            maxIter=settings.iterations - 1,
             seed=settings.seed,
-            numUserBlocks=min(n_blocks, MAX_BLOCKS),
-            numItemBlocks=min(n_blocks, MAX_BLOCKS),
+            numUserBlocks=n_blocks,
+            numItemBlocks=n_blocks,
         )
-        fitted = als.fit(encoded.toDF("user", "item", "rating"))
-        return fitted.userFactors, fitted.itemFactors
-
-    def _reunite(self, own: DataFrame, side: str, others: DataFrame, other: str, settings: AlsSettings) -> DataFrame:
-        """Replace the vectors of one side's split ids by the best fit to all of their ratings."""
-        key, factors = f"{side}_id", f"{side}_factors"
-        split = self._rows.where(F.col(f"{side}_parts") > 1)
-        rows = attach(split, others.select(f"{other}_id", f"{other}_factors"), f"{other}_id")
-        solved = best_vectors(rows, key, f"{other}_factors", settings.penalty)
-        merged = own.join(solved, key, "left").withColumn(factors, F.coalesce("factors", factors))
-        return materialize(merged.drop("factors"))
-
-
-def train(ratings: DataFrame, settings: AlsSettings = AlsSettings(), *, center: bool = True) -> FactorModel:
-    """Fit the model to the ratings less their users' means, or to the values as given if not ``center``."""
-    return TrainingSet(ratings, center=center).fit(settings)
-
-
-def fold_in(model: FactorModel, new_ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
+        fits_a_float = F.abs("centered") <= float(np.finfo(np.float32).max)
+        rating = F.when(fits_a_float, F.col("centered")).otherwise(F.raise_error(TOO_LARGE))
+        try:
+            fitted = als.fit(self._rows.select(*SIDES, rating).toDF("user", "item", "rating"))
+        except (Py4JJavaError, PySparkException) as error:
+            if TOO_LARGE in str(error) or "SingularMatrixException" in str(error):
+                raise ValueError(TOO_LARGE) from error
+            raise
+        return fitted.userFactors.toDF("user", "user_factors")
+
+    def _iterate(self, with_users: DataFrame, settings: AlsSettings) -> FactorModel:
+        """Solve every movie for the rows' ``user_factors``, and then every user for those movies."""
+        movies = materialize(best_vectors(with_users, "movie", "user_factors", settings, spread="movie"))
+        with_movies = attach(self._rows, movies, "movie_id")
+        users = best_vectors(with_movies, "user", "movie_factors", settings, spread="user").join(self._users, "user_id")
+        return FactorModel(materialize(users.select("user_id", "n_ratings", "user_mean", "user_factors")), movies, settings)
+
+
+def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+    """Fit the model to the ratings less their users' means. Values that the solver cannot take raise an error."""
+    return TrainingSet(ratings).fit(settings)
+
+
+def fold_in(model: FactorModel, new_ratings: DataFrame) -> DataFrame:
     """Rows for ``model.users`` that best fit new users' ratings to the movie vectors as they are."""
     means = user_means(new_ratings).withColumnRenamed("mean_rating", "user_mean")
-    centered = attach(new_ratings, means, "user_id").withColumn("centered", centered_rating())
+    part = bucket(F.ceil(F.col("n_ratings") / MOST_RATINGS_PER_ID), "movie_id")
+    centered = attach(new_ratings, means, "user_id").withColumns({"centered": centered_rating(), "part": part})
     rows = attach(centered, model.movies.select("movie_id", "movie_factors"), "movie_id")
-    solved = best_vectors(rows, "user_id", "movie_factors", penalty)
-    return means.join(solved.withColumnRenamed("factors", "user_factors"), "user_id")
+    solved = best_vectors(rows, "user", "movie_factors", model.settings, spread="part")
+    return means.join(solved.drop("n_ratings"), "user_id")
 
 
-def best_vectors(rows: DataFrame, key: str, known: str, penalty: float) -> DataFrame:
-    """Per ``key``, the ``factors`` whose dot products with the ``known`` vectors come closest to ``centered``.
+def best_vectors(rows: DataFrame, side: str, known: str, settings: AlsSettings, *, spread: str) -> DataFrame:
+    """Per id of one side, ``n_ratings`` and the factors whose products with ``known`` come closest to ``centered``.
 
-    The loss is the one that ALS minimises. The normal equations are summed before the shuffle, so a
-    key may have any number of rows.
+    The loss is the one that ALS minimises. An id's normal equations are first summed per value of
+    ``spread``, so it may have any number of rows.
     """
+    key, rank = f"{side}_id", settings.rank
+    rows_per_slab = max(1, ENTRIES_PER_SLAB // rank**2)
 
-    def sum_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            batch = batch.sort_by(key)
-            keys, starts, counts = np.unique(batch[key], return_index=True, return_counts=True)
-            inputs = as_matrix(batch[known])
-            both_sides = np.column_stack([inputs, batch["centered"]])
-            equations = np.hstack([np.add.reduceat(both_sides * column[:, None], starts) for column in inputs.T])
-            yield pa.record_batch([keys, counts, list_column(equations)], [key, "n", "equations"])
-
-    @F.arrow_udf("array<float>")
-    def solve(equations: pa.Array, counts: pa.Array) -> pa.Array:
-        rank = math.isqrt(len(equations[0]))
-        systems = as_matrix(equations).reshape(-1, rank, rank + 1)
-        ridge = penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(systems[:, :, :rank] + ridge, systems[:, :, rank:])
-        return list_column(solutions[:, :, 0].astype(np.float32))
+            for slab in pa.table(batch).to_batches(rows_per_slab):
+                keys, starts, counts = np.unique(slab[key], return_index=True, return_counts=True)
+                columns = np.vstack([as_matrix(slab[known]).T, slab["centered"]]).copy("C")
+                sums = [np.add.reduceat(columns * column, starts, axis=1) for column in columns[:rank]]
+                yield keys, np.vstack([*sums, counts]).T
 
-    return (
-        rows.select(key, known, "centered")
-        .mapInArrow(sum_per_batch, f"{key} bigint, n bigint, equations array<double>")
-        .groupBy(key)
-        .agg(vectors.sum_arrays("equations").alias("equations"), F.sum("n").alias("n"))
-        .select(key, solve("equations", "n").alias("factors"))
-    )
+    def sum_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in _whole_sums(row_equations(batches)):
+            yield pa.record_batch([keys, list_column(sums)], [key, "sums"])
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in _whole_sums((batch[key].to_numpy(), as_matrix(batch["sums"])) for batch in batches):
+            systems, counts = sums[:, :-1].reshape(-1, rank, rank + 1), sums[:, -1]
+            ridge = settings.penalty * counts[:, None, None] * np.eye(rank)
+            solutions = np.linalg.solve(systems[:, :, :rank] + ridge, systems[:, :, rank:])[:, :, 0]
+            columns = [keys, counts.astype(np.int64), list_column(solutions.astype(np.float32))]
+            yield pa.record_batch(columns, [key, "n_ratings", f"{side}_factors"])
+
+    parts = rows.repartition(key, spread).select(key, known, "centered").sortWithinPartitions(key)
+    sums = parts.mapInArrow(sum_equations, f"{key} bigint, sums array<double>").repartition(key)
+    return sums.sortWithinPartitions(key).mapInArrow(solve, f"{key} bigint, n_ratings bigint, {side}_factors array<float>")
 
 
 def has_direction(factors: str) -> Column:
     return vectors.length(F.col(factors)) >= ZERO_LENGTH
 
 
-def _renumber(ids: DataFrame, side: str, most_per_id: int) -> DataFrame:
-    """Give each id a bucket, its number of stand-ins (``parts``) and the first of as many slots in the bucket."""
+def _whole_sums(slabs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sum rows that arrive in key order, where a key may go on from one slab into the next."""
+    held = None
+    for keys, values in slabs:
+        if held:
+            keys, values = np.append(held[0], keys), np.vstack([held[1], values])
+        distinct, starts = np.unique(keys, return_index=True)
+        sums = np.add.reduceat(values, starts) if len(distinct) < len(keys) else values
+        held = distinct[-1:], sums[-1:]
+        yield distinct[:-1], sums[:-1]
+    if held:
+        yield held
+
+
+def _renumbered(ratings: DataFrame, training: Column, most_per_id: int) -> DataFrame:
+    """``side, id, n_ratings, mean``, the number of the id's stand-ins (``parts``) and the ``index`` of the first."""
+    both_ids = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES])
     parts = F.ceil(F.col("n_ratings") / most_per_id)
-    so_far = Window.partitionBy(f"{side}_bucket").orderBy(f"{side}_id").rowsBetween(Window.unboundedPreceding, 0)
-    return ids.withColumn(f"{side}_bucket", bucket(INDEX_BUCKETS, f"{side}_id")).withColumns(
-        {f"{side}_parts": parts.cast("int"), f"{side}_slot": (F.sum(parts).over(so_far) - parts).cast("int")}
+    so_far = Window.partitionBy("side", "bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ratings.select(F.inline(both_ids), "rating", training.alias("counts"))
+        .groupBy("side", "id")
+        .agg(F.count_if("counts").alias("n_ratings"), F.avg("rating").alias("mean"))
+        .where("n_ratings > 0")
+        .withColumn("bucket", bucket(INDEX_BUCKETS, "id"))
+        .withColumns({"parts": parts, "index": (F.sum(parts).over(so_far) - parts) * INDEX_BUCKETS + F.col("bucket")})
     )
 
 
-def _index(side: str, part: Column) -> Column:
-    return (F.col(f"{side}_slot") + part) * INDEX_BUCKETS + F.col(f"{side}_bucket")
+def _with_stand_ins(rows: DataFrame, most_parts: int) -> DataFrame:
+    """Add ``user`` and ``movie``, the indexes of the stand-ins that take each row, which depend on the rows alone.
+
+    Repeats of one pair stay together, unless both its ids are split and so the pair itself could be huge.
+    """
+    could_be_huge = (F.col("user_parts") > 1) & (F.col("movie_parts") > 1)
+    salted = rows.where(~could_be_huge).withColumn("salt", F.lit(0))
+    if most_parts > 1:
+        numbered = number_copies(rows.where(could_be_huge))
+        salted = salted.unionByName(numbered.withColumn("salt", F.hash("centered", "copy_no")).drop("copy_no"))
+
+    def stand_in(side: str, other: str) -> Column:
+        part = bucket(F.col(f"{side}_parts"), f"{other}_id", "salt")
+        return (F.col(f"{side}_index") + part * INDEX_BUCKETS).cast("int").alias(side)
+
+    return salted.select("user_id", "movie_id", "centered", stand_in("user", "movie"), stand_in("movie", "user"))

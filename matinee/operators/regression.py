@@ -1,104 +1,141 @@
-"""Cross-fitted ridge regression: every row is predicted by a model that never saw its target.
+"""Cross-fitted ridge regression: every row is predicted by a model that never saw its targets.
 
-One pass over the data sums each fold's cross-products. All folds' models, for any number of
-targets, follow from those sums, whose size depends on the vocabulary and not on the rows.
+Each fold's training rows are dealt into shards of bounded size. A task fits one shard on all of its
+features and targets, and the shards' weights are averaged, each counting by how much the feature
+varies in it. The weights stay in a table, so there may be any number of features and targets.
 """
 
-from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.matrices import Vectors, list_column
-from matinee.functions.numbers import bucket
-from matinee.functions.vectors import sum_arrays
+from matinee.functions.matrices import Vectors
+from matinee.functions.numbers import TOLERANCE, bucket
+from matinee.functions.vectors import gather_map
+from matinee.operators import search
+from matinee.runtime.scaling import attach, by_tile
+from matinee.runtime.scratch import materialize
 
 FOLDS = 5
+ROWS_PER_SHARD = 2_000
+FEATURES_PER_SLAB = 2_048
 
-# The models use this many of the most frequent features and targets, which bounds the summed matrices.
-MAX_FEATURES = 1_536
-MAX_TARGETS = 256
+# The name of the feature that is 1 in every row.
+CONSTANT = ""
 
-# Candidate ridge penalties, relative to the features' average variance.
+# Candidate ridge penalties, for features scaled to length 1.
 PENALTIES = np.logspace(-5, 2, 22)
 
+WEIGHTED_SUM = search.Term("features", "dot")
 
-def frequent_keys(rows: DataFrame, column: str, limit: int) -> list:
-    """Up to ``limit`` keys of a map column, the most frequent first."""
-    counts = rows.select(F.explode(F.map_keys(column)).alias("key")).groupBy("key").count()
-    return [row.key for row in counts.orderBy(F.desc("count"), "key").take(limit)]
 
-
-def cross_predict(rows: DataFrame, key: str, targets: list[str]) -> DataFrame:
-    """Add ``predictions``, an array with one estimate per name in ``targets``.
+def cross_predict(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``target``, the name of the target with the highest estimate, and that ``estimate``.
 
     ``features`` and ``targets`` are maps from name to number in which a missing name is 0. Rows with
     an empty ``targets`` are not learnt from, and are predicted from all rows that are. Where there is
-    nothing to learn from, the predictions are null. ``rows`` is read three times.
+    nothing to learn from, both new columns are null. ``rows`` is read several times.
     """
-    if not targets:
-        return rows.withColumn("predictions", F.lit(None).cast("array<double>"))
-    feature_names = pa.array(frequent_keys(rows, "features", MAX_FEATURES), pa.string())
-    target_names = pa.array(targets, pa.string())
-    n_inputs = len(feature_names) + 1
-
-    def design(features: pa.Array) -> np.ndarray:
-        return np.column_stack([np.ones(len(features)), Vectors(features).dense(feature_names)])
-
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((FOLDS, n_inputs + 1, n_inputs + len(targets)))
-        for batch in batches:
-            values = np.hstack([design(batch["features"]), Vectors(batch["targets"]).dense(target_names)])
-            for fold in range(FOLDS):
-                own = values[batch["fold"].to_numpy() == fold]
-                sums[fold] += np.vstack([own[:, :n_inputs].T @ own, (own**2).sum(axis=0)])
-        lines = sums.reshape(-1, sums.shape[-1])
-        yield pa.record_batch([np.arange(len(lines)), list_column(lines)], ["line", "sums"])
-
     folded = rows.withColumn("fold", F.when(F.size("targets") > 0, bucket(FOLDS, key)).otherwise(FOLDS))
-    labelled = folded.where(F.col("fold") < FOLDS).select("fold", "features", "targets")
-    totals = labelled.mapInArrow(sum_products, "line bigint, sums array<double>").groupBy("line")
-    sums = np.zeros((FOLDS + 1, n_inputs + 1, n_inputs + len(targets)))
-    for line, values in totals.agg(sum_arrays("sums")).collect():
-        sums[divmod(line, n_inputs + 1)] = values
-    weights = [_fit_ridge(np.delete(sums, fold, axis=0).sum(axis=0)) for fold in range(FOLDS + 1)]
-
-    @F.arrow_udf("array<double>")
-    def predict(features: pa.Array, folds: pa.Array) -> pa.Array:
-        inputs, estimates = design(features), np.empty((len(folds), len(targets)))
-        for fold, fold_weights in enumerate(weights):
-            own = folds.to_numpy() == fold
-            estimates[own] = inputs[own] @ fold_weights
-        return list_column(estimates)
-
-    predicted = folded.withColumn("predictions", predict("features", "fold")).drop("fold")
-    return predicted.withColumn("predictions", F.when(~F.isnan(F.get("predictions", 0)), F.col("predictions")))
-
-
-def _fit_ridge(sums: np.ndarray) -> np.ndarray:
-    """Intercepts (first row) and weights per target, or NaN if the sums cover no rows.
-
-    ``sums`` holds the inputs' products with inputs and targets, and in its last row all squares. The
-    penalty is chosen by generalised cross-validation, which needs nothing but these sums.
-    """
-    n_inputs, n_rows = len(sums) - 1, sums[0, 0]
-    features, targets = slice(1, n_inputs), slice(n_inputs, None)
-    if n_rows == 0:
-        return np.full_like(sums[:-1, targets], np.nan)
-    means = sums[0] / n_rows
-    covariance = sums[:-1] / n_rows - np.outer(means[:n_inputs], means)
-    spreads, axes = np.linalg.eigh(covariance[features, features])
-    spreads, fits = spreads.clip(0), axes.T @ covariance[features, targets]
-    target_variance = (sums[-1, targets] / n_rows - means[targets] ** 2).sum()
+    models = materialize(_fit(folded.where(F.col("fold") < FOLDS), key).withColumn("item_id", F.xxhash64("target")))
+
+    n_blocks = search.block_count(rows, [WEIGHTED_SUM], search.QUERIES_PER_TILE)
+    first_block = F.col("fold") * n_blocks
+    queries = folded.select(
+        F.col(key).alias("query_id"),
+        F.map_concat("features", F.create_map(F.lit(CONSTANT), F.lit(1.0))).alias("features"),
+        (first_block + bucket(n_blocks, "fold", key)).alias("block"),
+    )
+    estimates = search.score_blocks(
+        queries,
+        models.withColumn("block", F.explode(F.sequence(first_block, first_block + (n_blocks - 1)))),
+        None,
+        [WEIGHTED_SUM],
+        1,
+        query_blocks=(FOLDS + 1) * n_blocks,
+        item_blocks=search.block_count(models.where(F.col("fold") == FOLDS), [WEIGHTED_SUM], search.ITEMS_PER_TILE),
+    )
+    best = attach(search.rank_matches(estimates, 1), models.select("item_id", "target").distinct(), "item_id")
+    return rows.join(best.select(F.col("query_id").alias(key), "target", F.col("score").alias("estimate")), key, "left")
+
+
+def _fit(labelled: DataFrame, key: str) -> DataFrame:
+    """``fold, target, features``: a map of weights per target, learnt from the rows outside the fold."""
+    n_shards = max(1, ceil(labelled.count() / ROWS_PER_SHARD))
+    other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS)), F.col("fold"))).alias("fold")
+    tiles = labelled.select(key, "features", "targets", other_folds).withColumn(
+        "tile", F.col("fold") * n_shards + bucket(n_shards, "fold", key)
+    )
+    schema = "fold int, feature string, variation double, weights map<string, double>"
+    fits = materialize(by_tile(tiles, (FOLDS + 1) * n_shards).applyInArrow(_fit_shard, schema))
+    totals = fits.groupBy("fold", "feature").agg(F.sum("variation").alias("total"))
+    return (
+        attach(fits, totals, ["fold", "feature"])
+        .select("fold", "feature", "variation", "total", F.explode("weights").alias("target", "weight"))
+        .groupBy("fold", "target", "feature")
+        .agg(F.sum(F.col("variation") / F.col("total") * F.col("weight")).alias("weight"))
+        .groupBy("fold", "target")
+        .agg(gather_map("feature", "weight").alias("features"))
+    )
+
+
+def _fit_shard(shard: pa.Table) -> pa.Table:
+    """One row per feature that varies in the shard, and one for the constant, with a weight per target."""
+    features, targets = Vectors(shard["features"]), Vectors(shard["targets"])
+    names, target_names = pc.unique(features.keys), pc.unique(targets.keys)
+    slabs = [names[first : first + FEATURES_PER_SLAB] for first in range(0, len(names), FEATURES_PER_SLAB)]
+    answers = targets.dense(target_names)
+    intercepts = answers.mean(axis=0)
+
+    # Both branches find the same axes; each takes the smaller of the two matrices that have them.
+    if 2 * len(names) < len(shard):
+        axes, spreads, _ = np.linalg.svd(_standardized(features, names)[0], full_matrices=False)
+        spreads = spreads**2
+    else:
+        products = np.zeros((len(shard), len(shard)))
+        for inputs, _, _ in (_standardized(features, slab) for slab in slabs):
+            products += inputs @ inputs.T
+        spreads, axes = np.linalg.eigh(products)
+    row_weights = _ridge(axes, spreads.clip(0), answers - intercepts)
+
+    weights, variations = [], []
+    for inputs, means, lengths in (_standardized(features, slab) for slab in slabs):
+        weights.append(inputs.T @ row_weights / lengths[:, None])
+        variations.append(lengths**2)
+        intercepts = intercepts - means @ weights[-1]
+    weights, variations = np.vstack([*weights, intercepts]), np.concatenate([*variations, [len(shard)]], dtype=float)
+    offsets, columns = np.arange(len(weights) + 1) * len(target_names), np.indices(weights.shape)[1]
+    fitted = {
+        "fold": pa.repeat(shard["fold"][0], len(weights)),
+        "feature": pa.concat_arrays([names, pa.array([CONSTANT])]),
+        "variation": variations,
+        "weights": pa.MapArray.from_arrays(offsets, target_names.take(columns.ravel()), weights.ravel()),
+    }
+    return pa.table(fitted).filter(np.isfinite(variations))
+
+
+def _standardized(features: Vectors, names: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The named features, centred and scaled to length 1, with their means and lengths. A constant one becomes 0."""
+    inputs = features.dense(names)
+    means = inputs.mean(axis=0)
+    lengths = np.linalg.norm(inputs - means, axis=0)
+    lengths[lengths <= TOLERANCE * np.abs(means)] = np.inf
+    return (inputs - means) / lengths, means, lengths
+
+
+def _ridge(axes: np.ndarray, spreads: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """The ridge solution as a weight per row, under the penalty that generalised cross-validation prefers."""
+    fits = axes.T @ answers
+    strengths = (fits**2).sum(axis=1)
+    beyond_reach = max(0.0, (answers**2).sum() - strengths.sum())
 
     def expected_error(penalty: float) -> float:
-        explained = (fits**2).sum(axis=1) @ ((spreads + 2 * penalty) / (spreads + penalty) ** 2)
-        freedom = n_rows - 1 - (spreads / (spreads + penalty)).sum()
-        return (target_variance - explained) / freedom**2 if freedom > 0.5 else np.inf
-
-    scale = spreads.mean() if spreads.any() else 1.0
-    penalty = min(PENALTIES[::-1] * scale, key=expected_error)
-    slopes = axes @ (fits / (spreads + penalty)[:, None])
-    return np.vstack([means[targets] - means[features] @ slopes, slopes])
+        missed = beyond_reach + strengths @ (penalty / (spreads + penalty)) ** 2
+        freedom = len(answers) - 1 - (spreads / (spreads + penalty)).sum()
+        return missed / freedom**2 if freedom > 0.5 else np.inf
+
+    return axes @ (fits / (spreads + min(PENALTIES[::-1], key=expected_error))[:, None])

@@ -14,7 +14,7 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.matrices import Vectors, best_columns, expand_ranges, positions
@@ -26,6 +26,8 @@ MAX_BROADCAST_QUERIES = 1_200
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 << 20
 
+# A row with more vector entries than this counts as several, which bounds a tile's bytes.
+ENTRIES_PER_ROW = 128
 QUERIES_PER_TILE = 8_192
 ITEMS_PER_TILE = 32_768
 FEWEST_ROWS_PER_TILE = 500
@@ -81,13 +83,13 @@ def score_matches(
     """The unranked scores of each tile's k best items per query, or of all its items if k is None."""
     if k is not None and k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    spark, n_queries = queries.sparkSession, queries.count()
+    spark, n_queries = queries.sparkSession, queries.agg(load(terms)).first()[0]
     if n_queries <= MAX_BROADCAST_QUERIES:
         left = _query_side(queries, bonuses, terms).limit(MAX_BROADCAST_ROWS + 1).toArrow()
         if left.num_rows <= MAX_BROADCAST_ROWS and left.nbytes <= MAX_BROADCAST_BYTES:
             return _score_in_place(left, items, terms, k, _scores_schema(queries, terms))
 
-    n_items = items.count()
+    n_items = items.agg(load(terms)).first()[0]
     query_blocks = max(1, ceil(n_queries / QUERIES_PER_TILE))
     item_blocks = max(1, ceil(n_items / ITEMS_PER_TILE))
     # To occupy idle cores, cut the larger side finer: that only copies the smaller one more often.
@@ -137,6 +139,16 @@ def score_blocks(
     return tiles.applyInArrow(score_tile, _scores_schema(queries, terms))
 
 
+def load(terms: Sequence[Term]) -> Column:
+    """Aggregate rows into their number, with long vectors counting as several rows."""
+    n_entries = sum(F.size(term.column) for term in terms)
+    return F.coalesce(F.sum(F.greatest(n_entries / ENTRIES_PER_ROW, F.lit(1))), F.lit(0))
+
+
+def block_count(rows: DataFrame, terms: Sequence[Term], rows_per_block: int) -> int:
+    return max(1, ceil(rows.agg(load(terms)).first()[0] / rows_per_block))
+
+
 def rank_matches(scored: DataFrame, k: int) -> DataFrame:
     return top_per_group(scored, "query_id", [rounded("score").desc(), "item_id"], k)
 

@@ -85,17 +85,20 @@ def neighbor_votes(neighbors: DataFrame, ratings: DataFrame, movies: DataFrame)
 
     ``n_neighbors`` counts the neighbours who liked it and ``score`` sums their similarities.
     """
-    votes = (
-        neighbor_likes(neighbors, ratings)
-        .groupBy(F.col("query_id").alias("user_id"), "movie_id")
-        .agg(F.sum("similarity").alias("score"), F.count("*").cast("int").alias("n_neighbors"))
+    return count_votes(neighbor_likes(neighbors, ratings), movies)
+
+
+def count_votes(likes: DataFrame, movies: DataFrame) -> DataFrame:
+    """``neighbor_votes`` from rows of ``neighbor_likes``."""
+    votes = likes.groupBy(F.col("query_id").alias("user_id"), "movie_id").agg(
+        F.sum("similarity").alias("score"), F.count("*").cast("int").alias("n_neighbors")
     )
     return with_titles(votes, movies)
 
 
 def best_unseen_votes(votes: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """Each user's n highest ``neighbor_votes`` on movies that are not in ``seen``, with their ``rank``."""
-    unseen = attach(votes, seen.select(PAIR), PAIR, "left_anti")
+    unseen = votes.join(seen, PAIR, "left_anti")
     return top_per_group(unseen, "user_id", [rounded("score").desc(), "movie_id"], n)
 
 

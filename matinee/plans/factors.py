@@ -1,18 +1,23 @@
 """Jobs that train the factor model and recommend from it.
 
-``train_als`` stores a model. Jobs that use the stored model first train one if their store has none.
+``train_als`` stores a model. Jobs that use the stored model first train one if their store has none,
+and refuse one that was trained with other settings.
 """
 
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import catalog, evaluation, factors, lists, onboarding, recommend, tastes
-from matinee.operators.approximate import Effort
+from matinee.operators.cells import Effort
 from matinee.operators.factors import AlsSettings, FactorModel
 from matinee.operators.ratings import POOL_SIZE, RATING_COLUMNS
 from matinee.operators.recommend import Blend
 from matinee.plans.inputs import Given, Inputs
-from matinee.runtime.scaling import attach, semi_join
+from matinee.runtime.scaling import semi_join
 from matinee.runtime.scratch import materialize, materialize_all
 from matinee.sources.store import Store
 
@@ -53,7 +58,7 @@ def fold_in_new_users(
     If the model already knows a user, their vector is replaced.
     """
     inputs, store = Inputs(spark, data_dir, answers=answers), Store(spark, store_dir)
-    new_users = factors.fold_in(_stored_model(inputs, store, settings), inputs.new_ratings, settings.penalty)
+    new_users = factors.fold_in(_stored_model(inputs, store, settings), inputs.new_ratings)
     store.upsert("user_vectors", new_users, ["user_id"])
     store.commit()
     fits = evaluation.prediction_errors(FactorModel.load(store), inputs.new_ratings)
@@ -72,8 +77,8 @@ def top_predictions(
     """Score the whole catalogue for each new user with the stored model, without retraining, and keep the best."""
     inputs = Inputs(spark, data_dir, answers=answers)
     model = _stored_model(inputs, Store(spark, store_dir), settings)
-    new_users = materialize(factors.fold_in(model, inputs.new_ratings, settings.penalty))
-    return recommend.top_predictions(FactorModel(new_users, model.movies), inputs.movies, n)
+    new_users = materialize(factors.fold_in(model, inputs.new_ratings))
+    return recommend.top_predictions(replace(model, users=new_users), inputs.movies, n)
 
 
 def recommend_als(
@@ -91,9 +96,10 @@ def recommend_als(
     ``score`` plus ``user_mean`` is the predicted rating.
     """
     inputs = Inputs(spark, data_dir, answers=answers)
-    pool = onboarding.append_ratings(inputs.ratings, inputs.new_ratings)
+    new_ratings = materialize(inputs.new_ratings)
+    pool = onboarding.append_ratings(inputs.ratings, new_ratings)
     trained = factors.train(pool, settings)
-    model = FactorModel(materialize(semi_join(trained.users, inputs.new_ratings, "user_id")), trained.movies)
+    model = replace(trained, users=materialize(trained.users.join(new_ratings, "user_id", "left_semi")))
     seen = semi_join(pool, model.users, "user_id") if exclude_rated else None
     best = model.predict(recommend.top_predictions(model, inputs.movies, n, seen=seen))
     titled = catalog.with_titles(best, inputs.movies)
@@ -132,22 +138,20 @@ def recommend_from_lists(
 ) -> DataFrame:
     """Translate personal rating lists, add them to the ratings, retrain, and recommend to each list's owner.
 
-    Movies that an owner has rated or listed are left out, and rarely rated movies are trusted less.
+    Either kind of list is enough. Movies that an owner has rated or listed are left out, and rarely
+    rated movies are trusted less.
     ``score`` is the predicted lead over the owner's mean, and ``n_imported`` counts their matched movies.
     An owner whose ratings reveal no preference gets the typical user's list, marked as not ``personalized``.
     """
     inputs = Inputs(spark, data_dir, external_ratings=external_ratings, title_ratings=title_ratings)
-    by_number = lists.ratings_by_imdb_id(inputs["external_ratings"], inputs["links"]).select(*RATING_COLUMNS)
-    by_title = lists.ratings_by_title(inputs["title_ratings"], inputs.movies).select(*RATING_COLUMNS)
-    imported = materialize(lists.mean_per_movie(by_number.unionByName(by_title)))
-    owners = inputs["external_ratings"].select("user_id").union(inputs["title_ratings"].select("user_id")).distinct()
+    owners, imported = _personal_lists(inputs)
     sizes = imported.groupBy("user_id").agg(F.count("*").alias("n_imported"))
 
     pool = onboarding.append_ratings(inputs.ratings, imported)
     model = factors.train(pool, settings).damped(DOUBT).covering(owners.join(sizes, "user_id", "left").fillna(0))
     seen = semi_join(pool, model.users, "user_id")
     best = recommend.top_predictions(model, inputs.movies, n, seen=seen, effort=effort)
-    described = catalog.with_titles(attach(best, model.users, "user_id"), inputs.movies)
+    described = catalog.with_titles(best.join(model.users, "user_id"), inputs.movies)
     return described.select("user_id", "rank", "movie_id", "title", "score", "user_mean", "n_imported", "personalized")
 
 
@@ -170,7 +174,7 @@ def recommend_hybrid(
     new_ratings, movies = materialize(inputs.new_ratings), inputs.movies
     stored = _stored_model(inputs, Store(spark, store_dir), settings)
     new_users, new_tastes, known_tastes = materialize_all(
-        factors.fold_in(stored, new_ratings, settings.penalty),
+        factors.fold_in(stored, new_ratings),
         tastes.user_tastes(new_ratings, movies),
         tastes.user_tastes(inputs.ratings, movies),
     )
@@ -214,8 +218,23 @@ def similar_movies_by_factors(
     return recommend.similar_movies_by_factors(model, n, effort)
 
 
+def _personal_lists(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The owners of the personal lists that are there, and their ratings translated to movie ids."""
+    translated = {}
+    if "external_ratings" in inputs:
+        translated["external_ratings"] = lists.ratings_by_imdb_id(inputs["external_ratings"], inputs["links"])
+    if "title_ratings" in inputs or not translated:
+        translated["title_ratings"] = lists.ratings_by_title(inputs["title_ratings"], inputs.movies)
+
+    def stacked(tables: Iterable[DataFrame], *columns: str) -> DataFrame:
+        return reduce(lambda left, right: left.union(right), [table.select(*columns) for table in tables])
+
+    owners = stacked([inputs[name] for name in translated], "user_id").distinct()
+    return owners, materialize(lists.mean_per_movie(stacked(translated.values(), *RATING_COLUMNS)))
+
+
 def _stored_model(inputs: Inputs, store: Store, settings: AlsSettings) -> FactorModel:
-    if "movie_vectors" not in store:
+    if "model_settings" not in store:
         factors.train(inputs.ratings, settings).save(store)
         store.commit()
-    return FactorModel.load(store)
+    return FactorModel.load(store, settings)

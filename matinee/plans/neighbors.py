@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import approximate, clusters, evaluation, graph, tastes, walk
-from matinee.operators.approximate import Effort
+from matinee.operators.cells import Effort
 from matinee.operators.ratings import RATING_COLUMNS
 from matinee.operators.tastes import NEIGHBORS
 from matinee.plans.inputs import Given, Inputs

@@ -7,6 +7,7 @@ scheduled and picks up where it left off. To run without end, start a writer fro
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from matinee.operators import tastes
 from matinee.operators.factors import AlsSettings, FactorModel
@@ -14,11 +15,25 @@ from matinee.operators.ratings import POOL_SIZE
 from matinee.plans.inputs import Inputs
 from matinee.runtime.scratch import scratch_folder
 from matinee.sources.store import Store
-from matinee.sources.tables import stream_table
+from matinee.sources.tables import SCHEMAS, stream_table
 from matinee.streaming import deliveries, ratings, requests
 
 FILES_PER_BATCH = 1_000
 
+# The tables that the jobs return, which are empty until the first file has arrived.
+RESULT_TABLES = {
+    "delivery_log": "delivery_id bigint, n_accepted bigint, n_rejected bigint, mean_rating double",
+    "latest_ratings": SCHEMAS["ratings"],
+    "user_means": "user_id bigint, n_ratings bigint, mean_rating double",
+    "most_rated": "rank int, movie_id bigint, n_ratings bigint",
+    "genre_activity": "month_start date, genre string, n_ratings bigint, total double, mean_rating double",
+    "user_tastes": "user_id bigint, taste map<string, bigint>",
+    "user_vectors": "user_id bigint, n_ratings bigint, user_mean double, user_factors array<float>",
+    "movie_vectors": "movie_id bigint, n_ratings bigint, movie_factors array<float>",
+    "neighbor_lists": "user_id bigint, movie_id bigint, title string",
+    "comparisons": f"{SCHEMAS['movie_pairs']}, score double",
+}
+
 
 def stream_load_ratings(
     spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, store_dir: str | None = None
@@ -92,7 +107,8 @@ def stream_refresh_als(
     """Refit and republish the factor model after each batch of ratings, and list the last model's vectors."""
     folder = store_dir or scratch_folder(spark)
     stream = stream_table(spark, data_dir, "ratings", files_per_batch=files_per_batch)
-    return FactorModel.load(_drain(spark, ratings.keep_model_fresh(stream, folder, settings), folder)).all_vectors()
+    store = _drain(spark, ratings.keep_model_fresh(stream, folder, settings), folder)
+    return FactorModel(store.read("user_vectors"), store.read("movie_vectors"), settings).all_vectors()
 
 
 def stream_recommend_neighbors(
@@ -127,4 +143,8 @@ def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> Store:
         query.awaitTermination()
     finally:
         query.stop()
-    return Store(spark, folder)
+    store = Store(spark, folder)
+    for name, schema in RESULT_TABLES.items():
+        if name not in store:
+            store.create(name, StructType.fromDDL(schema))
+    return store

@@ -6,8 +6,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.numbers import bucket
+
 COPIES_PER_RUN = 250_000
 TILES_PER_TASK = 16
+SHELVES = 4_096
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +32,21 @@ def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return attach(rows, others.select(key).distinct(), key, "left_semi")
 
 
+def shelved(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with the ``shelf`` of their key, ordered by it, so that ``look_up`` can skip most of their files.
+
+    A crowded shelf is spread over several tasks.
+    """
+    placed = rows.withColumn("shelf", bucket(SHELVES, key))
+    return placed.repartitionByRange("shelf", F.xxhash64(*rows.columns)).sortWithinPartitions("shelf")
+
+
+def look_up(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored, ``shelved`` table whose key is in ``wanted``. Only those keys' shelves are read."""
+    shelves = [str(shelf) for (shelf,) in wanted.select(bucket(SHELVES, key)).distinct().collect()]
+    return semi_join(table.where(f"shelf IN ({', '.join(shelves) or 'NULL'})"), wanted, key).drop("shelf")
+
+
 def top_per_group(rows: DataFrame, group: str | Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
     """Each group's first k rows, with their ``rank`` from 1.
 

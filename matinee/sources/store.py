@@ -7,7 +7,7 @@ nothing is ever overwritten or deleted. A store has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -19,7 +19,7 @@ from matinee.runtime.filesystem import SharedPath
 from matinee.runtime.scaling import attach, first_per_group
 from matinee.runtime.scratch import scratch_folder
 
-# A table whose pieces must be merged on reading is compacted once it has more than this many.
+# A table is compacted once it has more pieces than this.
 MAX_PIECES = 16
 
 
@@ -33,6 +33,10 @@ class _Table:
     precedence: Sequence[str] = ()
 
 
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Store:
     """The tables of one committed version (the newest by default), plus this object's own writes."""
 
@@ -68,9 +72,15 @@ class Store:
         """Make the rows the table's whole content."""
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add the rows to the table, and return them as they were written."""
-        return self._add(name, rows.schema, [self._write(name, rows)])
+    def append(self, name: str, rows: DataFrame, tidy: Callable[[DataFrame], DataFrame] = _as_they_are) -> DataFrame:
+        """Add the rows to the table, and return them as they were written.
+
+        ``tidy`` may sum or order rows. It is applied to these rows, and again to pieces that are merged.
+        """
+        rows = tidy(rows)
+        written = self._add(name, rows.schema, [self._write(name, rows)])
+        self._merge_newest(name, tidy)
+        return written
 
     def append_routed(
         self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]
@@ -91,6 +101,7 @@ class Store:
             piece = f"{folder}/table={name}"
             pieces = [piece] if self._path(piece).exists() else []
             written[name] = self._add(name, rows.select(*own_columns).schema, pieces)
+            self._merge_newest(name, _as_they_are)
         return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], *, precedence: Sequence[str] = ()) -> None:
@@ -98,7 +109,7 @@ class Store:
 
         With ``precedence``, a key has one row: the highest in those columns, whenever it was upserted.
         """
-        self.append(name, rows)
+        self._add(name, rows.schema, [self._write(name, rows)])
         table = self._tables[name]
         table.key, table.precedence = key, precedence
         if self.is_fragmented(name):
@@ -151,6 +162,16 @@ class Store:
         table.pieces = [*table.pieces, *pieces]
         return self._scan(table, pieces)
 
+    def _merge_newest(self, name: str, tidy: Callable[[DataFrame], DataFrame]) -> None:
+        """Compact an appended table, sparing the older pieces from the first that outweighs all newer ones."""
+        table = self._tables[name]
+        if table.key or not self.is_fragmented(name):
+            return
+        sizes, first = [self._path(piece).size() for piece in table.pieces], len(table.pieces) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        table.pieces = [*table.pieces[:first], self._write(name, tidy(self._scan(table, table.pieces[first:])))]
+
     def _scan(self, table: _Table, pieces: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder}/{piece}" for piece in pieces]
         return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)

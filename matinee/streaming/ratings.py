@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matinee.operators import factors, ratings
+from matinee.operators import ratings
 from matinee.operators.catalog import by_genre, movie_genres
-from matinee.operators.factors import AlsSettings
+from matinee.operators.factors import AlsSettings, FactorModel, TrainingSet
 from matinee.operators.ratings import PAIR, POOL_SIZE, RATING_COLUMNS, usable
 from matinee.operators.tastes import as_tastes
-from matinee.runtime.scaling import attach
+from matinee.runtime.scaling import attach, look_up, shelved
 from matinee.sources.store import Store
 from matinee.streaming.sink import into_store
 
@@ -84,34 +84,34 @@ def keep_user_tastes(stream: DataFrame, movies: DataFrame, folder: str) -> DataS
 
     A new rating moves its user's mean, which can make or unmake earlier likes. So the store also keeps
     ``rating_tallies``, how often each user gave each value, overall (null genre) and per genre. The
-    profiles of a batch's users are rebuilt from their tallies, without their history of ratings.
+    profiles of a batch's users are rebuilt from their tallies, and other users' tallies are mostly skipped.
     """
 
     def tally(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id", "rating", "genre").agg(F.sum("n").alias("n"))
+        return shelved(rows.groupBy("user_id", "rating", "genre").agg(F.sum("n").alias("n")), "user_id")
 
     def apply(store: Store, batch: DataFrame) -> None:
         genre = F.explode(F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string")))
         rows = attach(batch, movie_genres(movies), "movie_id", "left").withColumns({"genre": genre, "n": F.lit(1)})
-        changed = store.append("rating_tallies", tally(rows)).select("user_id").distinct()
-        tallies = attach(store.read("rating_tallies"), changed, "user_id", "left_semi")
+        changed = store.append("rating_tallies", rows, tally).select("user_id").distinct()
+        tallies = look_up(store.read("rating_tallies"), changed, "user_id")
         # A user who no longer likes any genre gets a null taste, which replaces the old one.
         store.upsert("user_tastes", changed.join(_tastes_from(tallies), "user_id", "left"), ["user_id"])
-        if store.is_fragmented("rating_tallies"):
-            store.replace("rating_tallies", tally(store.read("rating_tallies")))
 
     return into_store(usable(stream).select(*RATING_COLUMNS), folder, "user_tastes", apply)
 
 
 def keep_model_fresh(stream: DataFrame, folder: str, settings: AlsSettings = AlsSettings()) -> DataStreamWriter:
-    """Add each batch to ``model_ratings`` and refit the factor model to all of them.
+    """Add each batch to ``model_ratings`` and refit the factor model to all of them, starting from the last one.
 
     Every batch publishes a new version of the store, and the earlier models stay readable.
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
         store.append("model_ratings", batch)
-        factors.train(store.read("model_ratings"), settings).save(store)
+        training = TrainingSet(store.read("model_ratings"))
+        model = training.refit(FactorModel.load(store, settings)) if "model_settings" in store else training.fit(settings)
+        model.save(store)
 
     return into_store(usable(stream), folder, "model", apply)
 

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matinee.operators import content, tastes
 from matinee.operators.onboarding import counted_answers
-from matinee.operators.ratings import RATING_COLUMNS, usable
-from matinee.runtime.scaling import attach
-from matinee.runtime.scratch import materialize
+from matinee.operators.ratings import RATING_COLUMNS, fans, usable
+from matinee.runtime.scaling import attach, look_up, shelved
+from matinee.runtime.scratch import materialize, materialize_all
 from matinee.sources.store import Store
 from matinee.streaming.sink import into_store
 
@@ -28,20 +28,23 @@ def keep_neighbor_lists(
 ) -> DataStreamWriter:
     """Keep each answering user's list of their neighbours' likes; read it with ``neighbor_lists``.
 
-    The existing users' tastes are computed once. A batch is added to the stored ``answers``, and only
-    its users' lists are rebuilt, each from all answers of that user so far.
+    The existing users' tastes and likes are computed once. A batch is added to the stored ``answers``, and
+    only its users' lists are rebuilt, from all their answers so far and the likes of their neighbours alone.
     """
-    known_tastes = materialize(tastes.user_tastes(ratings, movies))
+    known_tastes, likes = materialize_all(tastes.user_tastes(ratings, movies), shelved(fans(ratings), "user_id"))
+
+    def tidy(rows: DataFrame) -> DataFrame:
+        return shelved(counted_answers(rows), "user_id")
 
     def apply(store: Store, batch: DataFrame) -> None:
-        changed = store.append("answers", batch).select("user_id").distinct()
-        their_answers = counted_answers(attach(store.read("answers"), changed, "user_id", "left_semi"))
-        neighbors = tastes.nearest_users(materialize(tastes.user_tastes(their_answers, movies)), known_tastes, k)
-        lists = tastes.neighbor_votes(neighbors, ratings, movies).select("user_id", "movie_id", "title")
+        changed = store.append("answers", batch, tidy).select("user_id").distinct()
+        their_answers = counted_answers(look_up(store.read("answers"), changed, "user_id"))
+        new_tastes = materialize(tastes.user_tastes(their_answers, movies))
+        neighbors = materialize(tastes.nearest_users(new_tastes, known_tastes, k))
+        their_likes = attach(neighbors, look_up(likes, neighbors, "user_id"), "user_id")
+        lists = tastes.count_votes(their_likes, movies).select("user_id", "movie_id", "title")
         # A row without a movie makes sure that the old list is replaced even if the new one is empty.
         store.upsert("neighbor_lists", lists.unionByName(changed, allowMissingColumns=True), ["user_id"])
-        if store.is_fragmented("answers"):
-            store.replace("answers", counted_answers(store.read("answers")))
 
     return into_store(usable(answers).select("answer_id", *RATING_COLUMNS), folder, "neighbor_lists", apply)
 

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matinee.operators import regression
@@ -10,24 +12,47 @@ from matinee.plans.catalog_sql import MOVIE_GENRES
 from matinee.plans.inputs_sql import RATED
 from matinee.plans.neighbors_sql import USER_GENRE_COUNTS
 from matinee.sources.store import Store
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, rows_of, run_sql, write_tables
 
 LABELS = f"""WITH {RATED}
     SELECT movie_id, count(rating) AS n_ratings, if(n_ratings >= 10, avg(rating - user_mean), NULL) AS label
     FROM movies SEMI JOIN genome_scores USING (movie_id) LEFT JOIN rated USING (movie_id) GROUP BY movie_id"""
 
 
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory):
+    """400 genres and 2,000 tags, of which only the 400 rarest tell a movie's genre and how it is received."""
+    random, folder = np.random.default_rng(8), tmp_path_factory.mktemp("wide")
+    genres = np.arange(2_000) % 400
+    noise = random.random((2_000, 1_600)) * (random.random((2_000, 1_600)) < 0.05)
+    relevances = np.hstack([noise, np.eye(400)[genres]])
+    movies, tags = np.nonzero(relevances)
+    scores = pa.table({"movie_id": movies, "tag_id": tags, "relevance": relevances[movies, tags]})
+    pq.write_table(scores, folder / "genome_scores.parquet")
+    critics = [(user, movie, 2.0 + 2 * (movie % 2)) for user in range(10) for movie in range(2_000)]
+    return write_tables(folder, movies=[(movie, "", f"g{genre}") for movie, genre in enumerate(genres)], ratings=critics)
+
+
+@pytest.fixture(scope="module")
+def niche_dir(tmp_path_factory):
+    """400 genres, of which the 12 rarest decide the users' tastes."""
+    random = np.random.default_rng(9)
+    likes = [(user, movie) for user in range(240) for movie in [*[user % 12] * 40, *12 + random.choice(388, 80, False)]]
+    movies = [(movie, "", f"g{movie}") for movie in range(400)]
+    return write_tables(tmp_path_factory.mktemp("niche"), movies=movies, ratings=[(*like, 4.0) for like in likes])
+
+
 def cross_predict(spark, inputs, targets):
     rows = [
         (no, {f"x{place}": value for place, value in enumerate(values)}, {} if np.isnan(target) else {"y": target})
         for no, (values, target) in enumerate(zip(inputs.tolist(), targets.tolist()))
     ]
     table = spark.createDataFrame(rows, "id long, features map<string, double>, targets map<string, double>")
-    predicted = regression.cross_predict(table, "id", ["y"]).orderBy("id").collect()
-    return [row.predictions and row.predictions[0] for row in predicted]
+    return [row.estimate for row in regression.cross_predict(table, "id").orderBy("id").collect()]
 
 
-def test_a_linear_rule_is_learnt_without_the_rows_own_target(spark):
+def test_a_linear_rule_is_learnt_without_the_rows_own_target(spark, monkeypatch):
+    monkeypatch.setattr(regression, "ROWS_PER_SHARD", 70)
     inputs = np.random.default_rng(7).normal(size=(200, 4))
     truth = inputs @ [2.0, -1.0, 0.0, 0.5] + 3
     targets = np.where(np.arange(200) < 180, truth, np.nan)
@@ -44,18 +69,18 @@ def test_the_only_labelled_row_has_nothing_to_learn_from(spark):
     assert cross_predict(spark, np.array([[1.0], [2.0]]), np.array([4.0, np.nan])) == [None, 4.0]
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["medium_dir", "wide_dir", "odd_dir", "empty_dir"])
 def test_reception_is_predicted_for_every_tagged_movie(spark, request, tables):
     folder = request.getfixturevalue(tables)
     result = content.predict_cold_movies(spark, folder).toArrow()
     assert_rows(result.drop_columns("prediction"), rows_of(run_sql(LABELS, folder)))
     movies = result.to_pandas()
     assert np.isfinite(movies.prediction).all()
-    if tables == "medium_dir":
+    if tables in ("medium_dir", "wide_dir"):
         assert ((movies.prediction - movies.label) ** 2).mean() < 0.6 * movies.label.var()
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["medium_dir", "wide_dir", "odd_dir", "empty_dir"])
 def test_a_known_genre_is_suggested_for_every_tagged_movie(spark, request, tables):
     folder = request.getfixturevalue(tables)
     tagged = rows_of(run_sql(f"FROM ({MOVIE_GENRES}) SEMI JOIN genome_scores USING (movie_id)", folder))
@@ -63,11 +88,11 @@ def test_a_known_genre_is_suggested_for_every_tagged_movie(spark, request, table
     predicted = rows_of(content.predict_genres(spark, folder))
     assert [row[:2] for row in predicted] == [(movie, bool(genres)) for movie, genres in labels.items()]
     assert {genre for _, _, genre in predicted} <= set().union(*labels.values())
-    if tables == "medium_dir":
+    if tables in ("medium_dir", "wide_dir"):
         assert np.mean([genre in labels[movie] for movie, has_genres, genre in predicted if has_genres]) > 0.85
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["medium_dir", "niche_dir", "odd_dir"])
 def test_users_lie_closest_to_their_own_clusters_mean(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     counts = run_sql(USER_GENRE_COUNTS, folder).to_pandas()
@@ -83,7 +108,7 @@ def test_users_lie_closest_to_their_own_clusters_mean(spark, request, tmp_path,
     np.testing.assert_allclose(members.distance, own, atol=1e-6)
     assert (own <= distances.min(axis=1) + 1e-9).mean() > 0.98
     assert (members.cluster.groupby(tastes.round(9).apply(tuple, axis=1)).nunique() == 1).all()
-    if tables == "medium_dir":
+    if tables != "odd_dir":
         assert centers.index.tolist() == list(range(12))
         assert (own**2).sum() < 0.5 * ((tastes - tastes.mean()) ** 2).sum().sum()
 

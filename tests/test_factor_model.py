@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators import evaluation, splits
-from matinee.operators.approximate import Effort
+from matinee.operators.cells import Effort
 from matinee.operators.factors import AlsSettings, FactorModel, TrainingSet
 from matinee.operators.recommend import Blend
 from matinee.plans import factors, neighbors_sql, onboarding_sql
 from matinee.plans.inputs_sql import RATED
 from matinee.runtime.scratch import concurrently
 from matinee.sources.store import Store
-from tests.support import frame, rows_of, run_sql
+from tests import odd_tables
+from tests.support import frame, rows_of, run_sql, write_tables
 
 QUICK = AlsSettings(rank=3, iterations=2)
 
@@ -98,12 +99,43 @@ def test_planted_vectors_are_recovered(spark, most_per_id):
     assert (model.users.count(), model.movies.count()) == (400, 300)
 
 
-def test_absurd_ratings_do_not_stop_training(spark):
-    values = [1.7e9, 3.0, 1e308, 1e308, -1e40, 4.0]
-    rows = [(user, movie, values[user * movie % 6]) for user in range(6) for movie in range(4)]
-    vectors = TrainingSet(frame(spark, "ratings", rows)).fit().all_vectors().toPandas()
-    assert len(vectors) == 10
-    assert np.isfinite(matrix(vectors.factors)).all()
+def test_splitting_hot_ids_hardly_changes_the_loss_and_row_order_not_at_all(spark):
+    random = np.random.default_rng(5)
+    truth = random.normal(size=(300, 3)) @ random.normal(size=(3, 200)) + random.normal(size=(300, 200)) / 3
+    observed = random.random(truth.shape) < 0.2
+    observed[0], observed[:, 0] = True, True
+    rows = [(user, movie, truth[user, movie]) for user, movie in [*zip(*np.nonzero(observed)), *[(0, 0)] * 50]]
+
+    def loss(arrangement):
+        ratings, most_per_id = arrangement
+        model = TrainingSet(ratings, center=False, most_per_id=most_per_id).fit(AlsSettings(rank=3))
+        fits = evaluation.prediction_errors(model, ratings).toPandas()
+        return fits.squared_error.sum() + 0.01 * (matrix([*fits.user_factors, *fits.movie_factors]) ** 2).sum()
+
+    ratings, reordered = frame(spark, "ratings", rows), frame(spark, "ratings", reversed(rows)).repartition(3)
+    whole, split, split_again = concurrently(spark, loss, [(ratings, 10**6), (ratings, 100), (reordered, 100)])
+    assert split == pytest.approx(whole, rel=0.01)
+    assert split_again == pytest.approx(split, rel=1e-6)
+
+
+def test_large_ratings_are_fitted_as_given(spark):
+    rows = [(user, movie, 100_000.0 * (-1) ** (user + movie)) for user in range(20) for movie in range(10)]
+    ratings = frame(spark, "ratings", rows)
+    errors = evaluation.prediction_errors(TrainingSet(ratings).fit(AlsSettings(iterations=5)), ratings)
+    summary = errors.select(*evaluation.error_summary()).first()
+    assert summary.mse < 1e-3 * summary.zero_mse
+
+
+@pytest.mark.parametrize("absurd", [1e30, 1e308])
+def test_ratings_beyond_the_solver_are_named(spark, absurd):
+    rows = [(user, movie, absurd if user == movie else 3.0) for user in range(6) for movie in range(4)]
+    with pytest.raises(ValueError, match="too far from its user's mean"):
+        TrainingSet(frame(spark, "ratings", rows)).fit()
+
+
+def test_a_model_with_other_settings_is_refused(spark, medium_dir, model_dir):
+    with pytest.raises(ValueError, match="was trained with .*rank=12.* not with .*rank=3"):
+        factors.top_predictions(spark, medium_dir, settings=QUICK, store_dir=model_dir)
 
 
 @pytest.mark.parametrize("values", [{"rank": 0}, {"iterations": 0}, {"penalty": 0.0}, {"penalty": float("nan")}])
@@ -155,14 +187,25 @@ def test_folding_in_solves_each_user_and_leaves_the_rest(spark, medium_dir, answ
     assert after.users.where(is_new).count() == fits.user_id.nunique()
 
 
-def test_new_users_lists_from_the_stored_model(spark, medium_dir, model_dir, rated, answered):
+def test_new_users_lists_from_the_stored_model(spark, medium_dir, model_dir, rated, answered, titles):
     lists = factors.top_predictions(spark, medium_dir, store_dir=model_dir).toPandas()
     assert_lists(lists, "user_id", answered[answered.movie_id.isin(rated.movie_id)].user_id)
     assert Store(spark, model_dir).version == 1
 
+    movies = Store(spark, model_dir).read("movie_vectors").toPandas().set_index("movie_id").movie_factors
+    catalog = movies[movies.index.isin(titles)]
+    for user, listed in lists.sort_values("rank").groupby("user_id"):
+        own = answered[answered.user_id == user]
+        usable = own[own.movie_id.isin(movies.index)]
+        known, centered = matrix(movies[usable.movie_id]), usable.rating - own.rating.mean()
+        vector = np.linalg.solve(known.T @ known + 0.01 * len(usable) * np.eye(12), known.T @ centered)
+        scores = pd.Series(matrix(catalog) @ vector, catalog.index)
+        np.testing.assert_allclose(listed.score, scores[listed.movie_id], atol=1e-4)
+        np.testing.assert_allclose(listed.score, scores.nlargest(20), atol=1e-4)
 
-@pytest.mark.parametrize(("effort", "recall"), [(Effort(), 1.0), (Effort(exact_up_to=0, queries_per_cell=100), 0.93)])
-def test_lists_for_all_users(spark, medium_dir, rated, titles, tmp_path, effort, recall):
+
+@pytest.mark.parametrize("effort", [Effort(), Effort(queries_per_cell=100)], ids=["default", "small cells"])
+def test_lists_for_all_users(spark, medium_dir, rated, titles, tmp_path, effort):
     lists = factors.recommend_all_users(spark, medium_dir, effort=effort, store_dir=str(tmp_path)).toPandas()
     assert_lists(lists, "user_id", rated.user_id)
     scores = all_scores(spark, tmp_path)
@@ -170,7 +213,7 @@ def test_lists_for_all_users(spark, medium_dir, rated, titles, tmp_path, effort,
     open_scores[cells(scores, rated)] = -np.inf
     users, movies = cells(scores, lists)
     np.testing.assert_allclose(lists.score - lists.user_mean, open_scores[users, movies], atol=1e-6)
-    assert (open_scores[users, movies] >= np.sort(open_scores)[users, -20] - 1e-6).mean() >= recall
+    assert (open_scores[users, movies] >= np.sort(open_scores)[users, -20] - 1e-6).mean() >= 0.93
     assert mean_reception(lists[lists.user_id.map(rated.user_id.value_counts()) >= 20], rated) > 0.15
 
 
@@ -196,7 +239,8 @@ def test_closest_movies_in_the_model(spark, medium_dir, model_dir, rated):
     cosines = units @ units.T - 9 * np.eye(len(units))
     places = np.stack([directed.index.get_indexer(ids) for ids in directed.similar_ids])
     np.testing.assert_allclose(matrix(directed.similarities), np.take_along_axis(cosines, places, axis=1), atol=1e-6)
-    np.testing.assert_allclose(matrix(directed.similarities), -np.sort(-cosines)[:, :10], atol=1e-6)
+    assert (np.diff(matrix(directed.similarities)) <= 0).all()
+    assert (matrix(directed.similarities) >= np.sort(cosines)[:, [-10]] - 1e-6).mean() >= 0.93
 
 
 def test_every_list_owner_gets_new_movies(spark, medium_dir, rated):
@@ -212,6 +256,35 @@ def test_every_list_owner_gets_new_movies(spark, medium_dir, rated):
     assert mean_reception(lists, rated) > 0.15
 
 
+def test_lists_and_hybrids_favor_what_users_went_on_to_like(spark, medium_dir, rated, tmp_path):
+    """Regular users leave the ratings and hand in half of theirs; the other half judges what they are offered."""
+    latest = rated.drop_duplicates(["user_id", "movie_id"])
+    regulars = latest[latest.user_id.isin(latest.user_id.value_counts().index[5:155])]
+    given, held_out = regulars.iloc[0::2], regulars.iloc[1::2]
+    columns = ["user_id", "movie_id", "rating"]
+    numbers = dict(rows_of(run_sql("SELECT movie_id, imdb_id FROM links", medium_dir)))
+    folder = write_tables(
+        tmp_path,
+        ratings=rated[~rated.user_id.isin(regulars.user_id)][columns].itertuples(index=False),
+        answers=given[columns].itertuples(),
+        external_ratings=[(user, numbers.get(movie), rating) for _, user, movie, rating in given[columns].itertuples()],
+    )
+    for name in ("movies", "links", "crew", "genome_scores"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{medium_dir}/{name}.parquet")
+
+    jobs = [factors.recommend_from_lists, factors.recommend_hybrid]
+    for lists in concurrently(spark, lambda job: job(spark, folder).toPandas(), jobs):
+        hits = held_out.merge(lists, on=["user_id", "movie_id"])
+        assert len(hits) >= 50
+        assert hits.centered.mean() > held_out.centered.mean() + 0.3
+
+
+def test_a_list_of_titles_alone_is_enough(spark, tmp_path):
+    tables = {name: odd_tables.TABLES[name] for name in ("ratings", "movies", "title_ratings")}
+    lists = factors.recommend_from_lists(spark, write_tables(tmp_path, **tables), settings=QUICK)
+    assert set(rows_of(lists, "user_id")) == {row[:1] for row in tables["title_ratings"]}
+
+
 def test_hybrid_blends_all_three_parts(spark, medium_dir, model_dir, rated, answered):
     lists = factors.recommend_hybrid(spark, medium_dir, store_dir=model_dir).toPandas()
     assert_lists(lists, "user_id", run_sql("SELECT user_id FROM answers", medium_dir)["user_id"].to_pylist())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from matinee.operators import ratings, validation
 from matinee.plans import catalog, content, evaluation, neighbors, onboarding
 from matinee.plans import ratings as rating_jobs
-from matinee.runtime.scaling import number_copies, task_count, top_per_group
+from matinee.runtime.scaling import look_up, number_copies, shelved, task_count, top_per_group
+from matinee.runtime.scratch import materialize
 from tests.support import assert_rows, plan_of, settings
 
 # Thresholds scaled down so far that a few hundred thousand rows behave like a large table.
@@ -67,6 +68,20 @@ def test_top_rows_are_cut_down_before_the_shuffle(lopsided):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(top_per_group(lopsided, "user_id", ["rating"], 3)))
 
 
+def test_looking_up_a_few_keys_reads_a_small_part_of_a_shelved_table(spark):
+    def bytes_read():
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    likes = spark.range(1_000_000).selectExpr("id % 50000 AS user_id", "xxhash64(id) AS movie_id")
+    table = materialize(shelved(likes, "user_id"))
+    unvectored = spark.read.option("parquet.hadoop.vectored.io.enabled", "false").parquet(*table.inputFiles())
+    at_start = bytes_read()
+    unvectored.agg(*map(F.max, table.columns)).collect()
+    after_scan = bytes_read()
+    assert len(look_up(unvectored, spark.range(3).toDF("user_id"), "user_id").collect()) == 60
+    assert bytes_read() - after_scan < (after_scan - at_start) / 4
+
+
 def test_task_count_stays_within_both_bounds(spark):
     counts = [task_count(spark, work, least_each=10, most_each=10**6) for work in (0, 19, 10**6, 10**12)]
     assert counts == [1, 1, spark.sparkContext.defaultParallelism, 10**6]

@@ -1,26 +1,29 @@
 """Exact and approximate search, against scoring every pair in NumPy."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from matinee.functions.matrices import best_columns
-from matinee.operators import approximate, search
-from matinee.operators.approximate import Effort
+from matinee.functions.matrices import best_columns, list_column
+from matinee.operators import approximate, cells, search
+from matinee.operators.cells import Effort
 from matinee.operators.search import Term
 from matinee.plans import content, neighbors
 from matinee.plans.inputs_sql import TAGS
 from matinee.plans.neighbors_sql import USER_GENRE_COUNTS
 from tests.support import assert_rows, plan_of, rows_of, run_sql
 
-SHORTLISTS = Effort(exact_up_to=0, queries_per_cell=40)
+SHORTLISTS = Effort(queries_per_cell=40)
 TIED_SCORES = st.sampled_from([-np.inf, -1, 0, 1e-12, 2])
 
 
 def vector_frame(spark, key, matrix):
-    return spark.createDataFrame(list(enumerate(matrix.tolist())), f"{key} bigint, v array<double>")
+    return spark.createDataFrame(pa.table({key: np.arange(len(matrix)), "v": list_column(matrix)}))
 
 
 def ranked(scores, k):
@@ -138,8 +141,47 @@ def test_equal_vectors_find_each_other_even_far_from_every_cells_center(spark):
     assert_rows(found.select("neighbors.similarity"), [([1.0] * 3,)] * 300)
 
 
-@pytest.mark.parametrize("effort", [Effort(), SHORTLISTS], ids=["default", "shortlists"])
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+@pytest.fixture
+def pairs_scored(monkeypatch):
+    """How many pairs each approximate search goes on to score."""
+    counts = []
+
+    def counting_cells(*arguments):
+        sides = cells.form_cells(*arguments)
+        queries, items = (side.groupBy("cell").count().toPandas().set_index("cell")["count"] for side in sides)
+        counts.append((queries * items).sum())
+        return sides
+
+    monkeypatch.setattr(approximate, "form_cells", counting_cells)
+    return counts
+
+
+def test_ten_times_the_vectors_take_about_ten_times_the_pairs(spark, monkeypatch, pairs_scored):
+    monkeypatch.setattr(cells, "CHILDREN_PER_SPLIT", 16)
+    for n_vectors in (1_000, 10_000):
+        points = np.random.default_rng(4).normal(size=(n_vectors, 4))
+        found = approximate.close_neighbors(vector_frame(spark, "id", points), "id", "v", 5, Effort(queries_per_cell=70))
+    assert pairs_scored[1] < 20 * pairs_scored[0]
+
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    ids, similarities = zip(*rows_of(found.where("id < 1000").select("id", "neighbors.similarity")))
+    assert (np.array(similarities) >= np.sort(units[list(ids)] @ units.T)[:, [-6]] - 1e-8).mean() >= 0.93
+
+
+def test_neighbors_are_found_by_rare_tags_among_more_than_a_thousand(spark, tmp_path, pairs_scored):
+    random = np.random.default_rng(6)
+    topics = random.integers(120, size=(4_000, 1))
+    relevances = random.random((4_000, 1_200)) * ((np.arange(1_200) // 10 == topics) + (np.arange(1_200) < 5) / 10)
+    movies, tags = np.nonzero(relevances)
+    scores = pa.table({"movie_id": movies, "tag_id": tags, "relevance": relevances[movies, tags]})
+    pq.write_table(scores, tmp_path / "genome_scores.parquet")
+    assert_near_neighbors(content.approx_similar_movies(spark, str(tmp_path)), pd.DataFrame(relevances), 10)
+    assert pairs_scored[0] < 4_000**2 / 2
+
+
+@pytest.mark.parametrize(
+    ("tables", "effort"), [("medium_dir", Effort()), ("medium_dir", SHORTLISTS), ("odd_dir", Effort())], ids=str
+)
 class TestNearNeighborJobs:
     def test_users_by_taste(self, spark, request, tables, effort):
         folder = request.getfixturevalue(tables)

@@ -52,6 +52,17 @@ def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_
     assert set(large.inputFiles()) <= set(store.read("t").inputFiles())
 
 
+def test_appended_pieces_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 3)
+    store = Store(spark, tmp_path)
+    large = store.append("t", spark.range(100_000))
+    for number in range(1, 7):
+        store.append("t", spark.range(-number, 1 - number, numPartitions=1))
+        assert not store.is_fragmented("t")
+    assert_rows(store.read("t").where("id < 1"), [(-number,) for number in range(7)])
+    assert set(large.inputFiles()) <= set(store.read("t").inputFiles())
+
+
 def test_rows_of_another_shape_are_refused(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.append("t", entries(spark, (1, "a")))

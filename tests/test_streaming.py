@@ -9,13 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee.operators import evaluation
-from matinee.operators.factors import AlsSettings, FactorModel
+from matinee.operators.factors import AlsSettings, FactorModel, TrainingSet
 from matinee.plans import ingest_sql, neighbors_sql, ratings_sql, streams, streams_sql
 from matinee.sources.store import Store
 from matinee.sources.tables import stream_table
 from matinee.streaming.sink import into_store
 from tests import odd_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, write_tables, write_text
+from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, run_sql, write_tables, write_text
 
 STREAMS = {
     streams.stream_latest_ratings: ("ratings", ingest_sql.LATEST_RATINGS),
@@ -75,6 +75,14 @@ def test_crashes_and_compaction_neither_lose_nor_repeat_rows(spark, tmp_path, mo
     assert_matches_sql(feed.run(job), statement, feed.folder)
 
 
+@pytest.mark.parametrize("job", [*STREAMS, streams.stream_refresh_als, streams.stream_load_ratings])
+def test_before_any_file_arrives_the_result_is_empty(spark, odd_dir, tmp_path, job):
+    table, statement = STREAMS.get(job, ("ratings", None))
+    result = Feed(spark, tmp_path, table).run(job)
+    assert result.isEmpty()
+    assert statement is None or result.columns == run_sql(statement, odd_dir).column_names
+
+
 def test_batches_of_a_stateless_stream_can_split_hot_keys(spark, odd_dir, tmp_path):
     adaptive = []
 
@@ -128,11 +136,12 @@ def test_a_late_older_rating_changes_nothing(spark, tmp_path):
     assert_rows(feed.run(streams.stream_latest_ratings), [current])
 
 
-def test_each_refresh_publishes_a_model_and_a_stopped_one_leaves_the_last(spark, small_dir, tmp_path):
+def test_each_refresh_goes_on_from_the_last_model_and_a_stopped_one_leaves_it(spark, small_dir, tmp_path, monkeypatch):
     rows = rows_of(pq.read_table(f"{small_dir}/ratings.parquet"))
     feed, settings = Feed(spark, tmp_path, "ratings"), AlsSettings(iterations=8)
     feed.deliver(rows[0::2])
     first = rows_of(feed.run(streams.stream_refresh_als, settings=settings))
+    monkeypatch.delattr(TrainingSet, "fit")
     feed.deliver(rows[1::2])
     crash(lambda: feed.run(streams.stream_refresh_als, settings=settings), after_commit=False)
     assert rows_of(FactorModel.load(Store(spark, feed.store_dir)).all_vectors()) == first

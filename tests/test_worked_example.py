@@ -96,7 +96,7 @@ def test_error_of_known_vectors(spark):
     users = spark.createDataFrame([(1, 3, 4.0, [1.0, 0.5])], "user_id n_ratings user_mean user_factors".split())
     movies = spark.createDataFrame([(1, 1, [0.5, 0.0]), (2, 1, [0.0, 2.0])], "movie_id n_ratings movie_factors".split())
     actual = frame(spark, "ratings", [(1, 1, 5.0), (1, 2, 4.0), (1, 3, 3.0)])
-    errors = evaluation.prediction_errors(FactorModel(users, movies), actual, "left")
+    errors = evaluation.prediction_errors(FactorModel(users, movies, AlsSettings(rank=2)), actual, "left")
     assert_rows(errors.select(*evaluation.error_summary()), [(3, 2, 0.625, 0.5)])
 
 
