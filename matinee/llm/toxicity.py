@@ -5,29 +5,30 @@ The method is that of Wang and Manning, "Baselines and Bigrams" (2012).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from matinee.llm.arrays import GOLDEN_GAMMA, by_text_size, find, lists_of, offsets_of, run_heads, scramble, text_bytes
-from matinee.llm.frames import stored, total_bytes, valid_text
+from matinee.functions.once import computed_once
+from matinee.functions.vectors import sparse_vector
+from matinee.llm.arrays import GOLDEN_GAMMA, by_text_size, lists_of, offsets_of, run_heads, scramble, text_bytes
+from matinee.llm.frames import stored, valid_text
 from matinee.llm.parcels import PARCELS, Buckets
-from matinee.runtime.scaling import first_per_group, semi_join
+from matinee.runtime.scaling import semi_join
 
 THRESHOLD = 0.7
 
 HASHING_BYTES = 256 << 10
 COUNTING_BYTES = 2 << 20
 COUNT_BYTES_PER_TEXT_BYTE = 10
-SIEVE_BITS = 20
+SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -36,40 +37,44 @@ class Training:
 
     The model is fitted on at most ``examples_per_label`` toxic and as many clean documents. Its
     features are the n-grams whose link with toxicity reaches a G statistic of ``least_evidence``,
-    the strongest ``most_features`` of them. ``penalty`` is the L2 penalty beside the summed log loss.
+    the strongest ``most_features`` of them. Both labels weigh alike in the log loss, beside which
+    ``penalty`` is the L2 penalty. The fitted weights are then moved by ``interpolation`` toward their
+    mean, that is toward naive Bayes, so that an insult only seen beside others also counts alone.
     """
 
-    gram_lengths: tuple[int, ...] = (3, 4, 5, 6)
+    gram_lengths: tuple[int, ...] = (4, 5, 6)
     examples_per_label: int = 10_000
     least_evidence: float = 12.0
     most_features: int = 20_000
     smoothing: float = 0.5
     penalty: float = 1.0
+    interpolation: float = 0.25
     iterations: int = 40
     seed: int = 42
 
 
+@dataclass(frozen=True)
 class Grams:
-    """A sorted set of hashed character n-grams, and a quick search for them in texts."""
+    """Hashed character n-grams, no two of which share a slot of the lookup table."""
 
-    def __init__(self, hashes: np.ndarray, lengths: tuple[int, ...]):
-        self.hashes, self.lengths = hashes, lengths
+    hashes: np.ndarray
+    lengths: tuple[int, ...]
 
-    def find_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's row and the number of an n-gram in it, in order."""
-        sieve = np.zeros(1 << SIEVE_BITS, bool)
-        sieve[self.hashes >> (64 - SIEVE_BITS)] = True
-        pairs, first_row = [np.empty(0, np.int64)], 0
+    def find_in(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """For a few texts at a time, the ascending numbers of the n-grams that each holds."""
+        table = np.zeros(1 << SLOT_BITS, np.min_scalar_type(len(self.hashes)))
+        table[_slots(self.hashes)] = np.arange(len(self.hashes))
         for batch in by_text_size([pa.record_batch({"text": texts})], HASHING_BYTES):
             characters, offsets = _characters(batch["text"])
+            owners = np.arange(len(batch) + 1) << 32
+            owner_at, hits = np.repeat(owners[:-1], np.diff(offsets)), []
             for length, hashes in _gram_hashes(characters, self.lengths):
-                starts = np.flatnonzero(sieve.take((hashes >> (64 - SIEVE_BITS)).view(np.int64)))
-                rows, numbers = np.searchsorted(offsets, starts, side="right") - 1, find(hashes[starts], self.hashes)
-                is_hit = (numbers >= 0) & (starts + length <= offsets[rows + 1])
-                pairs.append(_distinct((first_row + rows[is_hit]) << 32 | numbers[is_hit]))
-            first_row += len(batch)
-        found = _distinct(np.concatenate(pairs))
-        return found >> 32, (found & 0xFFFFFFFF).astype(np.int32)
+                numbers = table.take(_slots(hashes))
+                starts = np.flatnonzero(self.hashes.take(numbers) == hashes)
+                starts = starts[owner_at[starts] == owner_at[starts + length - 1]]
+                hits.append(owner_at[starts] | numbers[starts])
+            found = _distinct(np.concatenate(hits))
+            yield lists_of(found.astype(np.int32), np.searchsorted(found, owners))
 
 
 @dataclass(frozen=True)
@@ -85,12 +90,16 @@ class ToxicityModel:
 
         Texts are read whole, without case. A null or empty text has no n-gram and scores the intercept.
         """
+        if not len(self.weights):
+            return F.lit(1 / (1 + exp(-self.intercept)))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            rows, numbers = self.grams.find_in(texts)
-            log_odds = self.intercept + np.bincount(rows, self.weights[numbers], minlength=len(texts))
-            return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+            sums = [
+                np.bincount(found.value_parent_indices(), self.weights[found.values], minlength=len(found))
+                for found in self.grams.find_in(texts)
+            ]
+            return pa.array(np.exp(-np.logaddexp(0, -self.intercept - np.concatenate([[], *sums]))))
 
         return toxicity(valid_text())
 
@@ -102,41 +111,44 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Learn from the documents that the table ``doc_id, toxic`` marks with 0 or 1.
 
-    Null ids, other labels and labels of absent documents are ignored. A document counts once: as
-    toxic if any of its labels says so, and with the first of its texts. Other columns are ignored.
+    Null ids, other labels and labels of absent documents are ignored. A text counts once, however
+    many copies it has, and as toxic if any of its labels says so. Other columns are ignored.
     Without telling n-grams, as with an empty table or one label only, every text scores the smoothed
     share of toxic labels.
     """
     marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     marked = stored(semi_join(marked, docs, "doc_id"))
-    n_labelled = np.array(marked.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first())
-    n_examples = np.minimum(n_labelled, settings.examples_per_label)
-
     draw = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"]
-    clean, toxic = (marked.where(F.col("label") == label).orderBy(*draw).limit(int(n_examples[label])) for label in (0, 1))
-    chosen = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    examples = stored(first_per_group(chosen, "doc_id", ["text"]).select("text", "label"))
-
-    counts = _telling_grams(examples, n_examples, settings)
-    grams = Grams(counts["gram"].to_numpy(), settings.gram_lengths)
+    clean, toxic = (marked.where(f"label = {label}").orderBy(*draw).limit(settings.examples_per_label) for label in (0, 1))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+    examples = stored(chosen.groupBy(valid_text().alias("text")).agg(F.max("label").alias("label")))
+    totals = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)", "sum(octet_length(text))")
+    n_clean, n_toxic, n_bytes = totals.first()
+    n_examples = np.array([n_clean, n_toxic])
+
+    counts = _telling_grams(examples, n_examples, n_bytes or 0, settings)
+    grams = Grams(counts["gram"].to_numpy().view(np.uint64), settings.gram_lengths)
     if not len(counts):
-        return ToxicityModel(grams, np.empty(0), log((n_labelled[1] + 1) / (n_labelled[0] + 1)))
+        return ToxicityModel(grams, np.empty(0), log((n_toxic + 1) / (n_clean + 1)))
 
-    shares = [(counts[name].to_numpy() / n_examples[label]) for label, name in enumerate(["n_clean", "n_toxic"])]
+    shares = [counts[name].to_numpy() / n_examples[label] for label, name in enumerate(["n_clean", "n_toxic"])]
     floor = settings.smoothing / n_examples.sum()
     ratios = np.log((shares[1] + floor) / (shares[0] + floor))
+    weight = F.when(F.col("label") == 1, n_clean / n_toxic).otherwise(1.0)
     regression = LogisticRegression(
-        regParam=settings.penalty / n_examples.sum(), maxIter=settings.iterations, standardization=False
-    ).fit(_feature_vectors(examples, grams, ratios))
-    # The sample may hold a larger share of one label than the table does.
-    oversampling = np.log(n_examples / n_labelled)
-    intercept = regression.intercept - oversampling[1] + oversampling[0]
-    return ToxicityModel(grams, regression.coefficients.toArray() * ratios, intercept)
+        regParam=settings.penalty / (2 * n_clean),
+        maxIter=settings.iterations,
+        standardization=False,
+        weightCol="weight",
+    ).fit(_feature_vectors(examples, grams, ratios).withColumn("weight", weight))
+    fitted = regression.coefficients.toArray()
+    weights = fitted + settings.interpolation * (np.abs(fitted).mean() - fitted)
+    return ToxicityModel(grams, weights * ratios, regression.intercept)
 
 
-def _telling_grams(examples: DataFrame, n_examples: np.ndarray, settings: Training) -> pa.Table:
-    """``gram, n_clean, n_toxic``, sorted by n-gram: in how many examples of each label the chosen n-grams occur."""
-    buckets = Buckets.holding(examples.sparkSession, COUNT_BYTES_PER_TEXT_BYTE * total_bytes(examples))
+def _telling_grams(examples: DataFrame, n_examples: np.ndarray, n_bytes: int, settings: Training) -> pa.Table:
+    """``gram, n_clean, n_toxic``: in how many examples of each label the chosen n-grams occur."""
+    buckets = Buckets.holding(examples.sparkSession, COUNT_BYTES_PER_TEXT_BYTE * n_bytes)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, COUNTING_BYTES):
@@ -156,7 +168,8 @@ def _telling_grams(examples: DataFrame, n_examples: np.ndarray, settings: Traini
     parcels = examples.mapInArrow(count_grams, PARCELS)
     weighed = buckets.apply(parcels, weigh_grams, "gram bigint, n_clean double, n_toxic double, evidence double")
     strongest = weighed.orderBy(F.desc("evidence"), "gram").limit(settings.most_features).toArrow()
-    return strongest.set_column(0, "gram", pa.array(strongest["gram"].to_numpy().view(np.uint64))).sort_by("gram")
+    _, first_in_slot = np.unique(_slots(strongest["gram"].to_numpy().view(np.uint64)), return_index=True)
+    return strongest.take(first_in_slot)
 
 
 def _document_counts(texts: pa.Array, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -180,19 +193,20 @@ def _evidence(counts: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
 
 def _feature_vectors(examples: DataFrame, grams: Grams, ratios: np.ndarray) -> DataFrame:
     """``label, features``: sparse vectors with the log-count ratio of every n-gram that an example holds."""
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    arrow_schema = to_arrow_schema(schema)
-
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, numbers = grams.find_in(batch["text"])
-            offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-            is_dense, sizes = np.zeros(len(batch), np.int8), np.full(len(batch), len(ratios), np.int32)
-            parts = [is_dense, sizes, lists_of(numbers, offsets), lists_of(ratios[numbers], offsets)]
-            vectors = pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
-            yield pa.record_batch([batch["label"], vectors], schema.names).cast(arrow_schema)
-
-    return stored(examples.mapInArrow(vectorize, schema).hint("rebalance"))
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, COUNTING_BYTES):
+            numbers = pa.concat_arrays(grams.find_in(batch["text"]))
+            yield pa.record_batch({"label": batch["label"], "numbers": numbers})
+
+    listed = stored(examples.mapInArrow(list_grams, "label int, numbers array<int>"))
+    presence = sparse_vector(len(ratios), F.col("numbers"), F.array_repeat(F.lit(1), F.size("numbers")))
+    scaling = ElementwiseProduct(scalingVec=DenseVector(ratios), inputCol="presence", outputCol="features")
+    return scaling.transform(listed.select("label", computed_once(presence).alias("presence")))
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - SLOT_BITS)).view(np.int64)
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
