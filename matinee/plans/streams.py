@@ -14,6 +14,7 @@ from matinee.operators.factors import AlsSettings, FactorModel
 from matinee.operators.ratings import POOL_SIZE
 from matinee.plans.inputs import Inputs
 from matinee.runtime.scratch import scratch_folder
+from matinee.sources.records import RATINGS
 from matinee.sources.store import Store
 from matinee.sources.tables import SCHEMAS, stream_table
 from matinee.streaming import deliveries, ratings, requests
@@ -36,12 +37,17 @@ RESULT_TABLES = {
 
 
 def stream_load_ratings(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    file_name: str = RATINGS.file_name,
+    files_per_batch: int = FILES_PER_BATCH,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Load each new rating file exactly once, and return the log per delivery. Here the folder is an inbox."""
     folder = store_dir or scratch_folder(spark)
-    writer = deliveries.load_rating_files(spark, data_dir, folder, files_per_batch=files_per_batch)
-    return _drain(spark, writer, folder).read("delivery_log")
+    writer = deliveries.load_rating_files(spark, data_dir, folder, files_per_batch=files_per_batch, file_name=file_name)
+    return deliveries.delivery_totals(_drain(spark, writer, folder))
 
 
 def stream_latest_ratings(

@@ -10,18 +10,21 @@ from matinee.sources.store import Store
 from matinee.streaming.sink import into_store
 
 
-def load_rating_files(spark: SparkSession, inbox: str, folder: str, *, files_per_batch: int) -> DataStreamWriter:
-    """Load each delivery's ratings file exactly once, and note its outcome in ``delivery_log``.
+def load_rating_files(
+    spark: SparkSession, inbox: str, folder: str, *, files_per_batch: int, file_name: str = records.RATINGS.file_name
+) -> DataStreamWriter:
+    """Load each delivery's ratings file exactly once, and note each batch's outcome in ``delivery_log``.
 
     Good lines go to ``ratings`` and bad ones to ``ratings_quarantine``, by the same rules as the batch
-    loader. A file must appear in the inbox complete, for instance by being moved there.
+    loader. A file must appear in the inbox complete, for instance by being moved there. If ``file_name``
+    is a glob, a large delivery can come in several files, each with its own header and line numbers.
     """
     # Spark would otherwise pass over files that were last modified a week before the newest one.
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    files = text.text(lines.delivery_glob(inbox, records.RATINGS.file_name))
+    files = text.text(lines.delivery_glob(inbox, file_name))
 
     def apply(store: Store, batch: DataFrame) -> None:
-        delivered = lines.as_deliveries(lines.number_lines(batch))
+        delivered = lines.number_lines(batch).select("*", lines.delivery_id())
         accepted, rejected = load_lines(store, records.RATINGS, delivered)
         good = accepted.groupBy("delivery_id").agg(
             F.count("*").alias("n_accepted"), F.avg("rating").alias("mean_rating")
@@ -38,3 +41,10 @@ def load_rating_files(spark: SparkSession, inbox: str, folder: str, *, files_per
         store.append("delivery_log", log.select("delivery_id", "n_accepted", "n_rejected", "mean_rating"))
 
     return into_store(lines.with_origin(files), folder, "delivery_log", apply)
+
+
+def delivery_totals(store: Store) -> DataFrame:
+    """The ``delivery_log`` with one row per delivery, even if its files came in several batches."""
+    mean_rating = F.sum(F.col("mean_rating") * F.col("n_accepted")) / F.sum("n_accepted")
+    counts = [F.sum(name).alias(name) for name in ("n_accepted", "n_rejected")]
+    return store.read("delivery_log").groupBy("delivery_id").agg(*counts, mean_rating.alias("mean_rating"))

@@ -110,8 +110,10 @@ def keep_model_fresh(stream: DataFrame, folder: str, settings: AlsSettings = Als
     def apply(store: Store, batch: DataFrame) -> None:
         store.append("model_ratings", batch)
         training = TrainingSet(store.read("model_ratings"))
-        model = training.refit(FactorModel.load(store, settings)) if "model_settings" in store else training.fit(settings)
-        model.save(store)
+        if "model_settings" in store:
+            training.refit(FactorModel.load(store, settings)).save(store)
+        else:
+            training.fit(settings).save(store)
 
     return into_store(usable(stream), folder, "model", apply)
 
