@@ -6,9 +6,11 @@ import inspect
 import random
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+import matinee
 from matinee.plans import catalog, content, evaluation, factors, ingest, neighbors, onboarding, ratings, streams
 from matinee.session import build_session
 from matinee.sources.tables import GUEST_USER_ID, SCHEMAS, check_columns
@@ -18,19 +20,19 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (ingest, ratings, onboarding, catalog, content, neighbors, factors, evaluation, streams)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_") and _is_job(job)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="matinee", description="Movie rating analytics and recommendations on Spark.")
+def build_parser(package: ModuleType = matinee, modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -49,9 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(argv))
-    job = jobs()[given["job"]]
+def main(
+    argv: Sequence[str] | None = None, package: ModuleType = matinee, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    given = vars(build_parser(package, modules).parse_args(argv))
+    job = jobs(modules)[given["job"]]
     options = {
         option: kind(**{field.name: given[field.name] for field in dataclasses.fields(kind)})
         if dataclasses.is_dataclass(kind)
@@ -79,6 +83,13 @@ def ask(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(answers, SCHEMAS["answers"])
 
 
+def _is_job(function: Callable) -> bool:
+    """A job needs only a session and a folder of tables, and returns a DataFrame."""
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def _read_rating(title: str) -> float | None:
     while reply := input(f"{title}: how many stars (Enter to skip)? ").strip():
         try:

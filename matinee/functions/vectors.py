@@ -55,5 +55,6 @@ def gather_map(key: str, value: str) -> Column:
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """A sparse vector for Spark ML from ascending indices. Reading JSON is the only built-in way to make one."""
-    parts = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = zip(VectorUDT.sqlType().names, [F.lit(0), F.lit(size), indices, values])
+    parts = F.struct(*[value.alias(name) for name, value in fields])
     return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -89,7 +89,8 @@ class FactorModel:
         """
         with_users = attach(pairs, self.users.drop("n_ratings"), "user_id", how)
         with_both = attach(with_users, self.movies.drop("n_ratings"), "movie_id", how)
-        return with_both.withColumn("prediction", vectors.fixed_dot("user_factors", "movie_factors", self.settings.rank))
+        prediction = vectors.fixed_dot("user_factors", "movie_factors", self.settings.rank)
+        return with_both.withColumn("prediction", prediction)
 
     def all_vectors(self) -> DataFrame:
         """``side, id, n_ratings, factors`` for users and movies together."""
@@ -113,7 +114,7 @@ class FactorModel:
 
         The new flag ``personalized`` tells the two kinds apart.
         """
-        means = [f"float(sum(user_factors[{place}] * n_ratings) / sum(n_ratings))" for place in range(self.settings.rank)]
+        means = [f"float(sum(user_factors[{no}] * n_ratings) / sum(n_ratings))" for no in range(self.settings.rank)]
         typical = self.users.select(F.array(*map(F.expr, means))).scalar()
         personalized = F.coalesce(has_direction("user_factors"), F.lit(False))
         covered = users.join(self.users, "user_id", "left").withColumn("personalized", personalized)
@@ -141,9 +142,8 @@ class TrainingSet:
     ):
         training = F.lit(True) if training is None else training
         ids = materialize(_renumbered(ratings, training, most_per_id))
-        self._n_ratings, most_parts, last_index = ids.selectExpr(
-            "sum(n_ratings) DIV 2", "max(parts)", f"max(index + parts * {INDEX_BUCKETS})"
-        ).fillna(0).first()
+        totals = ids.selectExpr("sum(n_ratings) DIV 2", "max(parts)", f"max(index + parts * {INDEX_BUCKETS})")
+        self._n_ratings, most_parts, last_index = totals.fillna(0).first()
         if last_index >= 2**31 or self._n_ratings > MOST_BLOCKS * MOST_RATINGS_PER_BLOCK:
             raise ValueError("Spark's ALS takes about two billion users, as many movies and sixteen billion ratings")
 
@@ -154,7 +154,8 @@ class TrainingSet:
         self._users = side_of("user", (F.col("mean") if center else F.lit(0.0)).alias("user_mean"))
         joined = attach(attach(ratings.where(training), self._users, "user_id"), side_of("movie"), "movie_id")
         columns = [f"{side}_{name}" for side in SIDES for name in ("id", "index", "parts")]
-        self._rows = _with_stand_ins(materialize(joined.select(*columns, centered_rating().alias("centered"))), most_parts)
+        rows = materialize(joined.select(*columns, centered_rating().alias("centered")))
+        self._rows = _with_stand_ins(rows, most_parts)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         return self._iterate(attach(self._rows, self._factorize(settings), "user"), settings)
@@ -164,7 +165,7 @@ class TrainingSet:
         settings, model = previous.settings, previous
         n_known = previous.movies.agg(F.sum("n_ratings")).first()[0] or 0
         n_iterations = math.ceil(settings.iterations * (1 - n_known / max(1, self._n_ratings)) ** 2)
-        draws = [(uniform(settings.seed, "user_id", F.lit(place)) - 0.5).cast("float") for place in range(settings.rank)]
+        draws = [(uniform(settings.seed, "user_id", F.lit(no)) - 0.5).cast("float") for no in range(settings.rank)]
         start = F.when(has_direction("user_factors"), F.col("user_factors")).otherwise(F.array(*draws))
         users = self._users.join(previous.users, "user_id", "left").withColumn("user_factors", start)
         for _ in range(max(1, n_iterations)):
@@ -203,7 +204,8 @@ class TrainingSet:
         movies = materialize(best_vectors(with_users, "movie", "user_factors", settings, spread="movie"))
         with_movies = attach(self._rows, movies, "movie_id")
         users = best_vectors(with_movies, "user", "movie_factors", settings, spread="user").join(self._users, "user_id")
-        return FactorModel(materialize(users.select("user_id", "n_ratings", "user_mean", "user_factors")), movies, settings)
+        users = materialize(users.select("user_id", "n_ratings", "user_mean", "user_factors"))
+        return FactorModel(users, movies, settings)
 
 
 def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -252,7 +254,8 @@ def best_vectors(rows: DataFrame, side: str, known: str, settings: AlsSettings,
 
     parts = rows.repartition(key, spread).select(key, known, "centered").sortWithinPartitions(key)
     sums = parts.mapInArrow(sum_equations, f"{key} bigint, sums array<double>").repartition(key)
-    return sums.sortWithinPartitions(key).mapInArrow(solve, f"{key} bigint, n_ratings bigint, {side}_factors array<float>")
+    schema = f"{key} bigint, n_ratings bigint, {side}_factors array<float>"
+    return sums.sortWithinPartitions(key).mapInArrow(solve, schema)
 
 
 def has_direction(factors: str) -> Column:

@@ -30,7 +30,8 @@ def wide_dir(tmp_path_factory):
     scores = pa.table({"movie_id": movies, "tag_id": tags, "relevance": relevances[movies, tags]})
     pq.write_table(scores, folder / "genome_scores.parquet")
     critics = [(user, movie, 2.0 + 2 * (movie % 2)) for user in range(10) for movie in range(2_000)]
-    return write_tables(folder, movies=[(movie, "", f"g{genre}") for movie, genre in enumerate(genres)], ratings=critics)
+    catalog = [(movie, "", f"g{genre}") for movie, genre in enumerate(genres)]
+    return write_tables(folder, movies=catalog, ratings=critics)
 
 
 @pytest.fixture(scope="module")

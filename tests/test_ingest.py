@@ -63,8 +63,9 @@ def test_times_from_csv_split_like_those_from_parquet(spark, small_dir, tmp_path
     rated = "SELECT user_id, movie_id, rating, floor(epoch(rated_at))::BIGINT FROM ratings WHERE isfinite(rating)"
     lines = [",".join(map(str, row)) for row in rows_of(run_sql(rated, small_dir))]
     write_text(tmp_path / "ratings.csv", "userId,movieId,rating,timestamp", *lines)
+    from_parquet = rows_of(evaluation.baseline_errors(spark, small_dir))
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_rows(evaluation.baseline_errors(spark, str(tmp_path)), rows_of(evaluation.baseline_errors(spark, small_dir)))
+        assert_rows(evaluation.baseline_errors(spark, str(tmp_path)), from_parquet)
         path = write_text(tmp_path / "one.csv", "timestamp,userId,movieId,rating", "4000000000,1,2,3", "soon,1,2,4")
         assert_rows(tables.read_ratings(spark, path), [(1, 2, 3.0, datetime(2096, 10, 2, 7, 6, 40)), (1, 2, 4.0, None)])
 

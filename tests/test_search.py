@@ -160,7 +160,8 @@ def test_ten_times_the_vectors_take_about_ten_times_the_pairs(spark, monkeypatch
     monkeypatch.setattr(cells, "CHILDREN_PER_SPLIT", 16)
     for n_vectors in (1_000, 10_000):
         points = np.random.default_rng(4).normal(size=(n_vectors, 4))
-        found = approximate.close_neighbors(vector_frame(spark, "id", points), "id", "v", 5, Effort(queries_per_cell=70))
+        vectors = vector_frame(spark, "id", points)
+        found = approximate.close_neighbors(vectors, "id", "v", 5, Effort(queries_per_cell=70))
     assert pairs_scored[1] < 20 * pairs_scored[0]
 
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
