@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from matinee.llm import pieces
-from matinee.llm.arrays import binary_column, by_text_size, by_weight, find, lists_of, offsets_of, run_bounds, text_bytes
+from matinee.llm.arrays import (
+    binary_column,
+    by_text_size,
+    by_weight,
+    find,
+    lists_of,
+    offsets_of,
+    run_bounds,
+    text_bytes,
+)
 from matinee.llm.frames import once_per_worker, valid_text
 
-PIECES_PER_ROUND = 20_000
+PIECES_AT_ONCE = 20_000
 IDS_PER_BATCH = 2 << 20
 
 
@@ -35,8 +44,8 @@ def encode(docs: DataFrame, tokenizer: str, *, with_decoded: bool = False) -> Da
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": codec().encode(batch["text"])})
             yield encoded.append_column("decoded", codec().decode(encoded["ids"])) if with_decoded else encoded
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-    return texts.mapInArrow(encode_texts, "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else ""))
+    schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).mapInArrow(encode_texts, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -118,8 +127,8 @@ class Codec:
         symbol_ids |= {letter: added[token] for token, letter in self._spellings.items()}
         self._symbol_ids = np.array([symbol_ids.get(chr(code), -1) for code in range(ord(max(symbol_ids)) + 1)])
 
-        spelled = {number: token.encode() for token, number in added.items()}
-        spelled |= {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.items() if token not in added}
+        spelled = {vocabulary[token]: bytes(map(byte_of.get, token)) for token in vocabulary.keys() - added}
+        spelled |= {number: token.encode() for token, number in added.items()}
         self._token_bytes = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)])
         self._encoder = pieces.PieceEncoder(self._encode_pieces, added)
 
@@ -135,7 +144,7 @@ class Codec:
 
     def _encode_pieces(self, all_pieces: list[str]) -> pa.ListArray:
         encoded = [pa.array([], pa.list_(pa.int32()))]
-        for some in batched(all_pieces, PIECES_PER_ROUND):
+        for some in batched(all_pieces, PIECES_AT_ONCE):
             split = [self._words(piece) for piece in some]
             words = [word for piece in split for word in piece]
             symbols = self._symbol_ids[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]

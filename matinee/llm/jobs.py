@@ -1,10 +1,21 @@
-"""The corpus operators as jobs over a folder of Parquet tables. Each returns a report that is small beside its input."""
+"""The corpus operators as jobs over a folder of Parquet tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.once import computed_once
-from matinee.llm import bpe, chat, exact_dedup, jaccard_join, mixing, suffix_dedup, token_files, toxicity, vector_search
+from matinee.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    jaccard_join,
+    mixing,
+    suffix_dedup,
+    token_files,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from matinee.llm.frames import whole_text
 from matinee.llm.shingles import Likeness
 from matinee.runtime.scratch import scratch_folder
@@ -36,10 +47,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_index(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, tokenizer: str = WORD_TOKENIZER, end_id: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    token_dir: str | None = None,
+    tokenizer: str = WORD_TOKENIZER,
+    end_id: int = 2,
 ) -> DataFrame:
     """Write the documents as token files, read them back, and give each document's place and checksum."""
-    folder = output_dir or f"{scratch_folder(spark)}/tokens"
+    folder = token_dir or f"{scratch_folder(spark)}/tokens"
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=end_id)
     written = token_files.read_token_files(spark, folder, packed=True)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -80,6 +96,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = to
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, with the spans of the assistant's texts as its loss mask."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def unblocked_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the rows of ``captures`` that the dated ``url_list`` did not block when they were fetched."""
+    return url_filter.drop_blocked(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "url_list"))
+
+
 def train_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Train on the folder's labelled documents, leaving out a third so that the model can be judged."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
@@ -91,10 +117,10 @@ def audit_chats(turns: DataFrame) -> DataFrame:
 
     A digest needs its whole input at once, so here the segments of a conversation are joined again.
     """
-    segment = F.struct(F.isnull("segment"), "segment", "formatted", "loss_spans")
-    conversations = chat.format_chats(turns).groupBy("conv_id").agg(F.sort_array(F.collect_list(segment)).alias("parts"))
-    read = F.flatten(F.transform("parts", lambda part: chat.read_turns(part["formatted"])))
-    trained = F.flatten(F.transform("parts", lambda part: chat.read_trained_texts(part["formatted"], part["loss_spans"])))
+    parts = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "formatted", "loss_spans")))
+    conversations = chat.format_chats(turns).groupBy("conv_id").agg(parts.alias("parts"))
+    read = F.flatten(F.transform("parts.formatted", chat.read_turns))
+    trained = F.flatten(F.zip_with("parts.formatted", "parts.loss_spans", chat.read_trained_texts))
     texts = F.struct(read.alias("turns"), F.array_join(trained, "").alias("trained"))
     lines = F.transform("texts.turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return conversations.select("conv_id", "parts", computed_once(texts).alias("texts")).select(

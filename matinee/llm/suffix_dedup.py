@@ -182,7 +182,8 @@ class _RepeatSearch:
 
 
 def _with_spans(owners: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    return pa.table([owners["owner"], owners["text_hash"], starts.astype(np.int32), ends.astype(np.int32)], SPAN_COLUMNS)
+    columns = [owners["owner"], owners["text_hash"], starts.astype(np.int32), ends.astype(np.int32)]
+    return pa.table(columns, SPAN_COLUMNS)
 
 
 def _home(spans: pa.Table) -> np.ndarray:

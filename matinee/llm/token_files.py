@@ -76,7 +76,8 @@ def write_token_files(
                     writer.add(part["doc_id"], encoder()(part["text"]))
                     part = next(parts, None) if writer.n_tokens < tokens_per_file else None
                 writer.close()
-            yield pa.record_batch({"file": [name], "shard": [shard], "file_no": [file_no], "n_tokens": [writer.n_tokens]})
+            entry = {"file": name, "shard": shard, "file_no": file_no, "n_tokens": writer.n_tokens}
+            yield pa.RecordBatch.from_pylist([entry])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     ordered = texts.repartitionByRange("doc_id", F.left("text", F.lit(32))).sortWithinPartitions("doc_id", "text")
@@ -178,7 +179,8 @@ class _SequenceWriter:
             lists_of((self._starts[:n_begun] % self._length).astype(np.int32), bounds),
         ]
         self._stream.write(pa.record_batch(columns, schema=self._schema))
-        self._ids, self._starts, self._doc_ids = self._ids[n_ids:], self._starts[n_begun:] - n_ids, self._doc_ids[n_begun:]
+        self._ids = self._ids[n_ids:]
+        self._starts, self._doc_ids = self._starts[n_begun:] - n_ids, self._doc_ids[n_begun:]
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:

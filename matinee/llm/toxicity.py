@@ -118,8 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     """
     marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     marked = stored(semi_join(marked, docs, "doc_id"))
-    draw = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"]
-    clean, toxic = (marked.where(f"label = {label}").orderBy(*draw).limit(settings.examples_per_label) for label in (0, 1))
+    draw, most = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"], settings.examples_per_label
+    clean, toxic = (marked.where(f"label = {label}").orderBy(*draw).limit(most) for label in (0, 1))
     chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     examples = stored(chosen.groupBy(valid_text().alias("text")).agg(F.max("label").alias("label")))
     totals = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)", "sum(octet_length(text))")

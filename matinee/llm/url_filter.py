@@ -100,7 +100,8 @@ def _with_listing(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .select("scope", _spelled(_last(labels, F.col("n_labels")), F.slice(segments, 1, "n_segments")).alias("rule"))
     )
     rules = attach(covering, intervals.select("rule", "first", "last", "width").distinct(), "rule")
-    probes = attach(visits, rules, "scope").select("scope", "instant", "rule", _period(F.col("instant")).alias("period"))
+    period = _period(F.col("instant")).alias("period")
+    probes = attach(visits, rules, "scope").select("scope", "instant", "rule", period)
     periods = F.sequence(_period(F.col("since")), _period(F.col("until") - 1))
     active = attach(probes, intervals.withColumn("period", F.explode(periods)), ["rule", "period"])
 

@@ -241,7 +241,7 @@ def _best_hits(
 
 
 def _merge_hits(hits: DataFrame, k: int, n_trees: int) -> DataFrame:
-    """Rows of ``NEIGHBORS``. An item is found at most once per tree, so the k best lie in the first k times that many."""
+    """Rows of ``NEIGHBORS``. An item is found at most once per tree, so k hits per tree hold the k best."""
     leading = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k * n_trees)
     best = hits.groupBy("query_id").agg(F.slice(F.array_distinct(leading), 1, k).alias("hits"))
     return best.select("query_id", F.posexplode("hits")).selectExpr(

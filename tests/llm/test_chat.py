@@ -39,7 +39,7 @@ def test_hostile_odd_and_long_conversations_are_read_back_exactly(spark):
 
     lengths = {None: 3, 100: 2_500, **{conv_id: draw.randint(1, 9) for conv_id in range(60)}}
     rows = [
-        (conv_id, turn, draw.choice(["user", "assistant", "assistant", None, noise()]), draw.choice([noise(), noise(), None]))
+        (conv_id, turn, draw.choice(["user", "assistant", "assistant", None, noise()]), noise() or None)
         for conv_id, n_turns in lengths.items()
         for turn in [*range(n_turns), draw.choice([None, 0])]
     ]

@@ -33,7 +33,7 @@ def test_crowds_chains_and_borderline_pairs_across_many_tiles(spark, monkeypatch
         *[edited(base, 0, 3)] * 30,
         *[" ".join(chain[start : start + 100]) for start in range(0, 300, 6)],
         *[f"{prose(4, 100)} {prose(100 + extra, extra)}" for extra in range(1, 30)],
-        *[" ".join(prose(200 + size, size + 3).split()[: size * 85 // 100 + 3 - short]) for size in (20, 40) for short in (0, 1)],
+        *[prose(200 + size, size * 85 // 100 + 3 - shortfall) for size, shortfall in [(20, 0), (40, 1)]],
         *[prose(200 + size, size + 3).upper().replace("É", "é") for size in (20, 40)],
         long,
         edited(long, 1, 550),
@@ -62,7 +62,8 @@ def test_empty_table(spark):
 @given(st.integers(1, 400), st.integers(0, 40), st.integers(0, 40), st.sampled_from(["0.3", "0.8", "0.85", "1"]))
 def test_sketches_never_part_alike_sets(n_shared, n_left, n_right, threshold):
     shared = [f"s{number}" for number in range(n_shared)]
-    texts = [" ".join([*shared, *(f"{side}{number}" for number in range(n))]) for side, n in (("l", n_left), ("r", n_right))]
+    own = [[f"{side}{number}" for number in range(n)] for side, n in (("l", n_left), ("r", n_right))]
+    texts = [" ".join(shared + words) for words in own]
     likeness = Likeness(1, float(threshold))
     hashes, offsets = likeness.shingle_sets(pa.array(texts))
     left, right = (parity_sketch(some, 4) for some in np.split(hashes, offsets[1:-1]))

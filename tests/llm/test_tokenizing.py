@@ -84,8 +84,9 @@ def test_odd_rows_are_encoded_and_decoded(spark):
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
     half = library_ids(BYTE_TOKENIZER, "a🙂")[:-1]
-    encoded = spark.createDataFrame([(1, None), (2, [64, None, -5, 99_999, 65]), (3, half)], "doc_id long, ids array<int>")
-    assert_rows(bpe.decode(encoded.coalesce(1), BYTE_TOKENIZER), [(1, ""), (2, "ab"), (3, library(BYTE_TOKENIZER).decode(half))])
+    rows = [(1, None), (2, [64, None, -5, 99_999, 65]), (3, half)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)
+    assert_rows(bpe.decode(encoded, BYTE_TOKENIZER), [(1, ""), (2, "ab"), (3, library(BYTE_TOKENIZER).decode(half))])
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
@@ -96,7 +97,7 @@ def test_another_kind_of_tokenizer_is_refused(spark):
 def test_token_file_job(spark, small_dir, sample_texts):
     ids = [np.array([*library_ids(WORD_TOKENIZER, text), 2], "<u4") for _, text in sample_texts]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(doc_id, start, len(own), zlib.crc32(own)) for (doc_id, _), start, own in zip(sample_texts, starts, ids)]
+    expected = zip(dict(sample_texts), starts, map(len, ids), map(zlib.crc32, ids))
     assert_rows(jobs.token_file_index(spark, small_dir), expected)
 
 

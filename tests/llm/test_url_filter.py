@@ -60,11 +60,12 @@ def test_worked_cases(spark):
 def test_a_busy_rule_matches_a_replay_of_its_history(spark):
     draw = random.Random(1)
     seconds = [*range(500, 600), *(draw.randrange(5_000) for _ in range(200))]
-    entries = [(draw.choice(["hot.example", "hot.example/a"]), second, draw.choice(ACTIONS), None) for second in seconds]
+    rules = ["hot.example/a", "hot.example"]
+    entries = [(draw.choice(rules), second, draw.choice(ACTIONS), None) for second in seconds]
 
     def replay(second: int) -> str | None:
-        for rule in ("hot.example/a", "hot.example"):
-            past = [(at, ACTIONS.index(action)) for pattern, at, action, _ in entries if pattern == rule and at <= second]
+        for rule in rules:
+            past = [(at, ACTIONS.index(action)) for name, at, action, _ in entries if name == rule and at <= second]
             if past and ACTIONS[max(past)[1]] != "remove":
                 return ACTIONS[max(past)[1]]
         return None
