@@ -34,6 +34,7 @@ def load_rating_files(
             batch.select("file_path")
             .distinct()
             .select(lines.delivery_id())
+            .distinct()
             .join(good, "delivery_id", "left")
             .join(bad, "delivery_id", "left")
             .fillna(0, ["n_accepted", "n_rejected"])
