@@ -60,8 +60,8 @@ class Buckets:
 
 
 def _pack(records: pa.Table, run_length: int) -> pa.Table:
-    runs = (records["bucket"].to_numpy() // run_length).astype(np.uint16)
-    order = np.argsort(runs, kind="stable")
+    runs = records["bucket"].to_numpy() // run_length
+    order = np.argsort(runs.astype(np.min_scalar_type(runs.max(initial=0))), kind="stable")
     bounds = run_bounds(runs[order])
     records = records.combine_chunks()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 1), use_threads=False)
@@ -71,7 +71,7 @@ def _pack(records: pa.Table, run_length: int) -> pa.Table:
         with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
             writer.write(records.take(order[start:end]))
         parcels.append(sink.getvalue().to_pybytes())
-    addresses = runs[order[bounds[:-1]]].astype(np.int32) * run_length
+    addresses = runs[order[bounds[:-1]]] * run_length
     return pa.table({"bucket": addresses, "parcel": pa.array(parcels, pa.binary())})
 
 
