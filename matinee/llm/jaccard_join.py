@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import by_text_size, has_company, run_bounds, run_heads, scramble
@@ -26,7 +26,7 @@ from matinee.llm.frames import bloom_flag, document_key, stored, total_bytes, wi
 from matinee.llm.parcels import PARCELS, Buckets
 from matinee.llm.shingles import Likeness, parity_sketch
 from matinee.operators.graph import connected_components
-from matinee.runtime.scaling import attach, semi_join
+from matinee.runtime.scaling import attach, first_per_group, semi_join
 
 SHINGLING_BYTES = 512 << 10
 PACKING_BYTES = 8 << 20
@@ -70,28 +70,28 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``doc_id, key, component_id`` for the documents that their sketches cannot clear."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     suspects = stored(_shared_blocks(docs, likeness))
-    wanted = bloom_flag(docs, suspects, ["doc_id"], "wanted").where("wanted")
     texts = stored(
-        semi_join(wanted, suspects, "doc_id").select(
-            "doc_id",
-            "text",
-            document_key().alias("key"),
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-            (F.octet_length("text").cast("bigint") + EXTRA_BYTES_PER_TEXT).alias("weight"),
-        )
+        _among(docs, suspects).select("*", document_key().alias("key"), F.unhex(F.sha2("text", 256)).alias("digest"))
     )
-    originals = texts.groupBy("digest", "weight").agg(F.min("doc_id").alias("doc_id"))
+    weight = (F.octet_length("text").cast("bigint") + EXTRA_BYTES_PER_TEXT).alias("weight")
+    originals = stored(first_per_group(texts.drop("key"), "digest", ["doc_id"]).select("*", weight))
     copies = attach(texts.selectExpr("doc_id AS a", "digest"), originals, "digest").selectExpr("a", "doc_id AS b")
-    members = stored(_candidate_groups(attach(suspects, originals.drop("digest"), "doc_id")))
+    members = stored(_candidate_groups(attach(suspects, originals.select("doc_id", "weight").distinct(), "doc_id")))
 
-    quick_links = _verified_links(_ring_tiles(members), texts, likeness)
+    quick_links = _verified_links(_ring_tiles(members), originals, likeness)
     crowds = stored(_smallest_reachable(texts.select("doc_id"), copies.unionByName(quick_links)))
-    other_links = _verified_links(_open_tiles(stored(attach(members, crowds, "doc_id"))), texts, likeness)
+    other_links = _verified_links(_open_tiles(stored(attach(members, crowds, "doc_id"))), originals, likeness)
     merged = _smallest_reachable(crowds.select("component_id"), other_links).toDF("crowd", "component_id")
     in_crowds = attach(texts.select("doc_id", "key"), crowds.toDF("doc_id", "crowd"), "doc_id")
     return attach(in_crowds, merged, "crowd").drop("crowd")
 
 
+def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id is wanted. Most others are left behind before any text is shuffled."""
+    likely = bloom_flag(docs, wanted, ["doc_id"], "likely").where("likely").drop("likely")
+    return semi_join(likely, wanted, "doc_id")
+
+
 def _shared_blocks(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``doc_id, band, n_needed, keys`` for each sketch that shares enough blocks with others to have a partner."""
     buckets = Buckets.holding(docs.sparkSession, BLOCK_BYTES_PER_TEXT_BYTE * total_bytes(docs))
@@ -163,18 +163,18 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
     most common. Keys that have the same first document form one group, so that a pair which shares
     hundreds of keys meets once.
     """
-    n_rare = (F.size("keys") - F.col("n_needed") + 1).alias("n_rare")
-    blocks = sketches.select("doc_id", "band", "n_needed", "weight", n_rare, "keys")
-    blocks = blocks.withColumn("key", F.explode("keys")).drop("keys")
+    blocks = sketches.withColumn("key", F.explode("keys")).drop("keys")
     holders = blocks.groupBy("key").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("group"))
-    rarest_first = Window.partitionBy("doc_id", "band", "n_needed", "weight").orderBy("n_holders", "key")
-    ranked = attach(blocks, holders, "key").withColumn("rank", F.row_number().over(rarest_first))
-    return ranked.where("rank <= n_rare AND n_holders > 1").select("group", "doc_id", "weight").distinct()
+    commonest_first = Window.partitionBy("doc_id", "band", "n_needed", "weight").orderBy(F.desc("n_holders"), "key")
+    shared = attach(blocks, holders.where("n_holders > 1"), "key")
+    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
+    return ranked.where("rank >= n_needed").select("group", "doc_id", "weight").distinct()
 
 
 def _ring_tiles(members: DataFrame) -> DataFrame:
     """A first pass of linear cost: each document's largest group, with every chunk meeting its two neighbours."""
-    groups = members.groupBy("group").agg(F.count("*").alias("n_members"), _n_chunks(F.col("weight")).alias("n_chunks"))
+    n_chunks = F.ceil(F.sum("weight") / CHUNK_BYTES).alias("n_chunks")
+    groups = members.groupBy("group").agg(F.count("*").alias("n_members"), n_chunks)
     largest = (
         attach(members, groups.where("n_members > 1"), "group")
         .groupBy("doc_id")
@@ -204,10 +204,6 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     return placed.select(tile.alias("tile"), "doc_id", "component_id")
 
 
-def _n_chunks(weight: Column) -> Column:
-    return F.ceil(F.sum(weight) / CHUNK_BYTES)
-
-
 def _verified_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``a, b``: just enough links between components to connect all that are alike within a tile."""
     ratio = likeness.ratio
@@ -224,8 +220,8 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         for some in batched(links, LINKS_PER_BATCH):
             yield pa.record_batch(list(np.array(some).T), ["a", "b"])
 
-    filled = attach(tiles, texts.select("doc_id", "text").distinct(), "doc_id")
-    return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "a bigint, b bigint")
+    filled = attach(tiles, texts.select("doc_id", "text"), "doc_id").repartition("tile").sortWithinPartitions("tile")
+    return stored(filled.mapInArrow(link_tiles, "a bigint, b bigint"))
 
 
 def _spanning_links(components: np.ndarray, sets: Sequence[np.ndarray], ratio: Fraction) -> Iterator[tuple[int, int]]:
