@@ -57,17 +57,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The graph is contracted until no edge is left. At each level the nodes get new random priorities,
     every task merges what its own edges connect, and a node moves to the foremost node that it was
     merged with. That removes a constant share of the nodes, so even long chains need few levels.
+    The first level ranks nodes by their ids instead, which finishes stars around a lowest id at once.
     """
     levels = []
     edges = materialize(_without_loops(edges))
     while n_edges := edges.count():
-        priorities = [F.xxhash64(F.lit(len(levels)), end).alias(f"priority_{end}") for end in "ab"]
+        priorities = {f"priority_{end}": F.xxhash64(F.lit(len(levels)), end) if levels else F.col(end) for end in "ab"}
         n_tasks = task_count(
             edges.sparkSession, n_edges, least_each=FEWEST_EDGES_PER_TASK, most_each=MOST_EDGES_PER_TASK
         )
         moves = materialize(
             edges.repartitionByRange(n_tasks, "a", "b")
-            .select("a", "b", *priorities)
+            .withColumns(priorities)
             .mapInArrow(_merge_locally, "node bigint, label bigint, priority bigint")
             .groupBy("node")
             .agg(F.min_by("label", "priority").alias("label"))
