@@ -26,7 +26,7 @@ from matinee.llm.frames import bloom_flag, document_key, stored, total_bytes, wi
 from matinee.llm.parcels import PARCELS, Buckets
 from matinee.llm.shingles import Likeness, parity_sketch
 from matinee.operators.graph import connected_components
-from matinee.runtime.scaling import attach, first_per_group, semi_join
+from matinee.runtime.scaling import attach, first_per_group
 
 SHINGLING_BYTES = 512 << 10
 PACKING_BYTES = 8 << 20
@@ -46,8 +46,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     shingle is one shingle. Shingles are compared by 64-bit hashes. A pair exactly at the threshold links.
 
     A null or wordless text links with nothing, and long texts are compared whole. A row without an
-    id links with nothing and has a null component. Rows that share an id share their component.
-    Other columns are ignored, and an empty table gives no rows.
+    id links with nothing and has a null component. Rows that share an id get the smallest
+    component of any of them. Other columns are ignored, and an empty table gives no rows.
     """
 
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +57,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sizes = docs.mapInArrow(count_shingles, "doc_id bigint, n_shingles bigint")
-    labelled = attach(sizes, _components(docs, likeness).select("doc_id", "component_id").distinct(), "doc_id", "left")
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    components = _components(docs, likeness).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return attach(sizes, components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -75,21 +75,22 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     weight = (F.octet_length("text").cast("bigint") + EXTRA_BYTES_PER_TEXT).alias("weight")
     originals = stored(first_per_group(texts.drop("key"), "digest", ["doc_id"]).select("*", weight))
-    copies = attach(texts.selectExpr("doc_id AS a", "digest"), originals, "digest").selectExpr("a", "doc_id AS b")
     members = stored(_candidate_groups(attach(suspects, originals.select("doc_id", "weight").distinct(), "doc_id")))
 
     quick_links = _verified_links(_ring_tiles(members), originals, likeness)
-    crowds = stored(_smallest_reachable(texts.select("doc_id"), copies.unionByName(quick_links)))
-    other_links = _verified_links(_open_tiles(stored(attach(members, crowds, "doc_id"))), originals, likeness)
+    crowds = stored(_smallest_reachable(originals.select("doc_id"), quick_links))
+    other_links = _verified_links(_open_tiles(attach(members, crowds, "doc_id")), originals, likeness)
     merged = _smallest_reachable(crowds.select("component_id"), other_links).toDF("crowd", "component_id")
-    in_crowds = attach(texts.select("doc_id", "key"), crowds.toDF("doc_id", "crowd"), "doc_id")
-    return attach(in_crowds, merged, "crowd").drop("crowd")
+    in_crowds = originals.select("doc_id", "digest").join(crowds.toDF("doc_id", "crowd"), "doc_id")
+    by_text = attach(in_crowds, merged, "crowd").select("digest", "component_id")
+    return attach(texts, by_text, "digest").select("doc_id", "key", "component_id")
 
 
 def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose id is wanted. Most others are left behind before any text is shuffled."""
     likely = bloom_flag(docs, wanted, ["doc_id"], "likely").where("likely").drop("likely")
-    return semi_join(likely, wanted, "doc_id")
+    # Spark would move a semi-join ahead of the filter.
+    return attach(likely, wanted.select("doc_id").distinct(), "doc_id")
 
 
 def _shared_blocks(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -205,7 +206,7 @@ def _open_tiles(members: DataFrame) -> DataFrame:
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``a, b``: just enough links between components to connect all that are alike within a tile."""
+    """``a, b``: a link from each component to the smallest that alike texts connect it with in a tile."""
     ratio = likeness.ratio
 
     def read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -221,14 +222,14 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> D
             yield pa.record_batch(list(np.array(some).T), ["a", "b"])
 
     filled = attach(tiles, texts.select("doc_id", "text"), "doc_id").repartition("tile").sortWithinPartitions("tile")
-    return stored(filled.mapInArrow(link_tiles, "a bigint, b bigint"))
+    return filled.mapInArrow(link_tiles, "a bigint, b bigint")
 
 
-def _spanning_links(components: np.ndarray, sets: Sequence[np.ndarray], ratio: Fraction) -> Iterator[tuple[int, int]]:
+def _spanning_links(components: np.ndarray, sets: Sequence[np.ndarray], ratio: Fraction) -> set[tuple[int, int]]:
     def are_alike(total_size: np.ndarray, n_different: np.ndarray) -> np.ndarray:
         return ratio.denominator * (total_size - n_different) >= ratio.numerator * (total_size + n_different)
 
-    sizes = np.array([len(shingles) for shingles in sets])
+    at_first, sizes = components.copy(), np.array([len(shingles) for shingles in sets])
     n_words = int(sizes.mean()) * SKETCH_BITS_PER_SHINGLE // 64 + 1
     sketches = np.array([parity_sketch(shingles, n_words) for shingles in sets])
     for one in range(len(sets) - 1):
@@ -238,8 +239,9 @@ def _spanning_links(components: np.ndarray, sets: Sequence[np.ndarray], ratio: F
             if components[other] == components[one]:
                 continue
             if are_alike(sizes[one] + sizes[other], len(np.setxor1d(sets[one], sets[other], assume_unique=True))):
-                yield components[one], components[other]
-                components[components == components[other]] = components[one]
+                smaller, larger = sorted(components[[one, other]])
+                components[components == larger] = smaller
+    return set(zip(at_first[at_first != components], components[at_first != components]))
 
 
 def _smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
