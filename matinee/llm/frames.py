@@ -25,7 +25,7 @@ def valid_text() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Repeated rows share it."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(whole_text())))
 
 
 def total_bytes(docs: DataFrame) -> int:
@@ -46,7 +46,9 @@ def stored(rows: DataFrame) -> DataFrame:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``document_key`` is not a ``key`` of ``dropped``, once each."""
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(dropped.select("key"), "key", "left_anti").select("row.*")
+    # Spark would move an anti-join ahead of the deduplication, and then shuffle the rows for each of them.
+    marks = dropped.select("key").distinct().withColumn("goes", F.lit(True))
+    return rows.dropDuplicates(["key"]).join(marks, "key", "left").where("goes IS NULL").select("row.*")
 
 
 def bloom_flag(rows: DataFrame, wanted: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, isqrt, sqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.frames import document_key, stored, total_before, whole_text
@@ -50,10 +50,9 @@ class Mix:
         The one document in which a source's target ends is included if at least half of it is taken.
         """
         taken = self.schedule.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
-        counted = self.documents.join(taken, "row_no").groupBy(F.struct("key", "source").alias("identity"))
+        counted = self.documents.join(taken, "row_no").groupBy(_identity(F.col("key")))
         copies = counted.agg(F.sum(F.round(F.col("taken") / F.col("size")).cast("bigint")).alias("n_copies"))
-        identity = F.struct(document_key().alias("key"), F.col("source")).alias("identity")
-        rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
+        rows = docs.select(_identity(document_key()), F.struct("*").alias("row")).dropDuplicates(["identity"])
         chosen = rows.join(copies.where("n_copies > 0"), "identity")
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
 
@@ -101,6 +100,10 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in cycle]), number % len(cycle)))
 
 
+def _identity(key: Column) -> Column:
+    return F.concat_ws(" ", key, "source").alias("identity")
+
+
 def _few_sources(sources: DataFrame) -> DataFrame:
     if sources.count() > MOST_SOURCES:
         raise ValueError(f"a mix takes at most {MOST_SOURCES} sources")
