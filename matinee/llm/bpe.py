@@ -22,7 +22,7 @@ from matinee.llm.arrays import (
     run_bounds,
     text_bytes,
 )
-from matinee.llm.frames import once_per_worker, valid_text
+from matinee.llm.frames import once_per_worker, use_small_batches, valid_text
 
 PIECES_AT_ONCE = 20_000
 IDS_PER_BATCH = 2 << 20
@@ -174,6 +174,7 @@ def _codec(rows: DataFrame, tokenizer: str) -> Callable[[], Codec]:
         raise ValueError(f"{tokenizer} is not a plain byte-level BPE")
     if not pieces.can_cut(parsed["added_tokens"]):
         raise ValueError(f"{tokenizer} has added tokens that hold or absorb spaces or punctuation")
+    use_small_batches(rows.sparkSession)
     return once_per_worker(rows.sparkSession, Codec, definition)
 
 

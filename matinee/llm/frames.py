@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from matinee.runtime.scratch import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 # The bound on a broadcast Bloom filter, in rows of one 64-bit word.
 BLOOM_WORDS = 1 << 20
@@ -32,6 +34,15 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session already sets their size.
+
+    Batches lie outside the executor's heap, once in the JVM and once in the worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows as a table in the shared checkpoint folder. Spark frees the shuffles behind it at once."""
     settings = rows.sparkSession.conf

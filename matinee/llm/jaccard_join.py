@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import by_text_size, has_company, run_bounds, run_heads, scramble
-from matinee.llm.frames import bloom_flag, document_key, stored, total_bytes, without
+from matinee.llm.frames import bloom_flag, document_key, stored, total_bytes, use_small_batches, without
 from matinee.llm.parcels import PARCELS, Buckets
 from matinee.llm.shingles import Likeness, parity_sketch
 from matinee.operators.graph import connected_components
@@ -95,6 +95,7 @@ def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _shared_blocks(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``doc_id, band, n_needed, keys`` for each sketch that shares enough blocks with others to have a partner."""
+    use_small_batches(docs.sparkSession)
     buckets = Buckets.holding(docs.sparkSession, BLOCK_BYTES_PER_TEXT_BYTE * total_bytes(docs))
 
     def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import by_text_size, find, has_company, lists_of, run_bounds, run_heads, scramble, text_bytes
-from matinee.llm.frames import stored, total_bytes, whole_text
+from matinee.llm.frames import stored, total_bytes, use_small_batches, whole_text
 from matinee.llm.parcels import PARCELS, Buckets
 from matinee.llm.phrases import Parser
 from matinee.runtime.scaling import attach
@@ -48,6 +48,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, trigger_period: int =
     whole. Ids may be null or repeated; repeated rows are occurrences of each other. Other columns
     are ignored, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     parser = Parser(length, trigger_period)
     texts = docs.select(
         F.col("doc_id").cast("bigint"),

@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from matinee.llm import pieces
 from matinee.llm.arrays import binary_column, by_text_size, lists_of, offsets_of
-from matinee.llm.frames import once_per_worker, stored, total_before, valid_text
+from matinee.llm.frames import once_per_worker, stored, total_before, use_small_batches, valid_text
 from matinee.runtime.filesystem import SharedPath
 
 TOKENS_PER_FILE = 1 << 27
@@ -62,6 +62,7 @@ def write_token_files(
     definition, uri = pieces.read_tokenizer(tokenizer), target.uri()
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
+    use_small_batches(spark)
     encoder = once_per_worker(spark, _encoder, definition)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from matinee.functions.once import computed_once
 from matinee.functions.vectors import sparse_vector
 from matinee.llm.arrays import GOLDEN_GAMMA, by_text_size, lists_of, offsets_of, run_heads, scramble, text_bytes
-from matinee.llm.frames import stored, valid_text
+from matinee.llm.frames import stored, use_small_batches, valid_text
 from matinee.llm.parcels import PARCELS, Buckets
 from matinee.runtime.scaling import semi_join
 
@@ -116,6 +116,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     Without telling n-grams, as with an empty table or one label only, every text scores the smoothed
     share of toxic labels.
     """
+    use_small_batches(docs.sparkSession)
     marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     marked = stored(semi_join(marked, docs, "doc_id"))
     draw, most = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"], settings.examples_per_label
