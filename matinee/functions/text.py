@@ -36,8 +36,8 @@ def parse_double(text: Column, pattern: str) -> Column:
 
 
 def parse_epoch_seconds(text: Column) -> Column:
-    """The UTC time, without a zone, of a whole number of seconds since 1970; null for any other text."""
-    seconds = F.when(matches(text, "-?[0-9]{1,10}"), text.try_cast("bigint"))
+    """The UTC time, without a zone, of up to ten digits of seconds since 1970; null for any other text."""
+    seconds = F.when(matches(text, "[0-9]{1,10}"), text.try_cast("bigint"))
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 

@@ -1,6 +1,6 @@
 """The results of the loading and merging jobs, restated in DuckDB SQL."""
 
-from matinee.plans.inputs_sql import ANSWERED, USABLE
+from matinee.plans.inputs_sql import ANSWERED, FEATURES, USABLE
 from matinee.plans.onboarding_sql import RATINGS_BY_IMDB_ID
 
 _ID = "'[0-9]{1,18}'"
@@ -104,6 +104,50 @@ LATEST_RATINGS = f"""WITH {USABLE}
 SELECT user_id, movie_id, rating, rated_at FROM usable
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1"""
 
+MERGED_RATINGS = f"""WITH {USABLE}, {_FIELDS_AFTER_SPACES},
+stamps AS (
+    SELECT delivery_id, body.line_no, body.f[list_position(header.f, 'timestamp')] AS stamp
+    FROM split body JOIN split header USING (delivery_id, file_name)
+    WHERE file_name = 'ratings.csv' AND header.line_no = 1
+),
+pooled AS (
+    SELECT user_id, movie_id, rating, rated_at, NULL::BIGINT AS delivery_id FROM usable
+    UNION ALL
+    SELECT user_id, movie_id, rating,
+           make_timestamp(try_cast(regexp_extract(stamp, '^[0-9]{{1,10}}$') AS BIGINT) * 1000000), delivery_id
+    FROM ({LOADED_RATINGS}) JOIN stamps USING (delivery_id, line_no) WHERE accepted
+)
+FROM pooled QUALIFY row_number() OVER (
+    PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC, delivery_id NULLS FIRST
+) = 1"""
+
+_NEWEST = "WHERE accepted QUALIFY row_number() OVER (PARTITION BY {} ORDER BY delivery_id DESC, line_no DESC) = 1"
+
+REFRESHED_FEATURES = f"""WITH {FEATURES},
+new_genres AS (SELECT movie_id, genres FROM ({LOADED_MOVIES}) {_NEWEST.format("movie_id")}),
+new_links AS (SELECT movie_id, imdb_id FROM ({LOADED_LINKS}) {_NEWEST.format("movie_id")}),
+new_crew AS (SELECT imdb_id, directors, writers FROM ({LOADED_CREW}) {_NEWEST.format("imdb_id")}),
+new_scores AS (SELECT movie_id, tag_id, relevance FROM ({LOADED_GENOME_SCORES}) {_NEWEST.format("movie_id, tag_id")}),
+new_tags AS (
+    SELECT movie_id, list({{'tag_id': tag_id, 'relevance': relevance}} ORDER BY tag_id) AS tags
+    FROM (FROM new_scores UNION ALL FROM tag_rows ANTI JOIN new_scores USING (movie_id, tag_id)) GROUP BY movie_id
+),
+refreshed AS (
+    SELECT movie_id, list_sort(list_distinct(genres)) AS genres, list_sort(list_distinct(directors)) AS directors,
+           list_sort(list_distinct(writers)) AS writers, tags
+    FROM (FROM new_genres UNION ALL FROM genre_lists ANTI JOIN new_genres USING (movie_id))
+    JOIN (FROM new_links UNION ALL FROM numbered_links ANTI JOIN new_links USING (movie_id)) USING (movie_id)
+    JOIN (FROM new_crew UNION ALL FROM crew_sets ANTI JOIN new_crew USING (imdb_id)) USING (imdb_id)
+    JOIN new_tags USING (movie_id)
+)
+SELECT coalesce(a.movie_id, b.movie_id) AS movie_id,
+       CASE WHEN b.movie_id IS NULL THEN 'inserted' WHEN a.movie_id IS NULL THEN 'removed'
+            WHEN a.genres = b.genres AND a.directors = b.directors AND a.writers = b.writers AND a.tags = b.tags
+                THEN 'unchanged'
+            ELSE 'updated' END AS status,
+       a.genres, a.directors, a.writers, a.tags
+FROM refreshed a FULL JOIN features b ON a.movie_id = b.movie_id"""
+
 CURRENT_RATINGS = f"""
 WITH own AS ({LATEST_RATINGS}), translated AS ({RATINGS_BY_IMDB_ID})
 SELECT user_id, movie_id, rating, 'own' AS source FROM own

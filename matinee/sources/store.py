@@ -104,12 +104,13 @@ class Store:
             self._merge_newest(name, _as_they_are)
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], *, precedence: Sequence[str] = ()) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], *, precedence: Sequence[str] = ()) -> DataFrame:
         """Let the rows take the place of all stored rows with the same non-null key. Only these rows are written.
 
         With ``precedence``, a key has one row: the highest in those columns, whenever it was upserted.
+        Returns the rows as they were written.
         """
-        self._add(name, rows.schema, [self._write(name, rows)])
+        written = self._add(name, rows.schema, [self._write(name, rows)])
         table = self._tables[name]
         table.key, table.precedence = key, precedence
         if self.is_fragmented(name):
@@ -118,6 +119,7 @@ class Store:
                 table.pieces = [first, self._write(name, self._winners(table, changes))]
             else:
                 self.replace(name, self.read(name))
+        return written
 
     def is_fragmented(self, name: str) -> bool:
         return len(self._tables[name].pieces) > MAX_PIECES
