@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from matinee.functions.numbers import SCORE_DECIMALS
 
+# In a product of pairs, keys that at least this share of the vectors have are held as a dense matrix.
+COMMON_SHARE = 1 / 16
+
 
 class Vectors:
     """An Arrow column of vectors as parallel ``rows``, ``keys`` and ``values``, ordered by row.
@@ -52,6 +55,39 @@ class Vectors:
         return matrix
 
 
+class PairProducts:
+    """Products of chosen pairs of vectors: a dense product over common keys, and a binary search for rare ones."""
+
+    def __init__(self, vectors: Vectors):
+        keys = pc.unique(vectors.keys)
+        codes = positions(vectors.keys, keys)
+        is_common = np.bincount(codes, minlength=len(keys)) >= COMMON_SHARE * len(vectors)
+        self._sizes, self._dense = vectors.sizes, vectors.dense(keys.filter(pa.array(is_common)))
+
+        rare = np.flatnonzero(~is_common[codes])
+        entries = vectors.rows[rare] << 32 | codes[rare]
+        order = np.argsort(entries)
+        self._entries, self._values = entries[order], vectors.values[rare[order]]
+        self._n_rare = np.bincount(vectors.rows[rare], minlength=len(vectors))
+        self._starts = np.cumsum(self._n_rare) - self._n_rare
+
+    def dot(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The dot product of each pair of row numbers."""
+        shorter = np.where(self._n_rare[left] <= self._n_rare[right], left, right).astype(np.int64)
+        longer, lengths = left + right - shorter, self._n_rare[shorter]
+        pairs, own = np.repeat(np.arange(len(left)), lengths), expand_ranges(self._starts[shorter], lengths)
+        sought = self._entries[own] + ((longer - shorter)[pairs] << 32)
+        found = np.searchsorted(self._entries, sought).clip(max=len(self._entries) - 1)
+        products = np.where(self._entries[found] == sought, self._values[own] * self._values[found], 0.0)
+        common = np.einsum("ij,ij->i", self._dense[left], self._dense[right])
+        return common + np.bincount(pairs, products, minlength=len(left))
+
+    def jaccard(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For sets, shared members over all members; 0 if both are empty."""
+        shared = self.dot(left, right)
+        return shared / np.maximum(self._sizes[left] + self._sizes[right] - shared, 1)
+
+
 def positions(values: pa.Array | pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Where each value stands in ``among``, or -1."""
     return pc.index_in(values, value_set=among).fill_null(-1).to_numpy()

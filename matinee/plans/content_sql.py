@@ -25,7 +25,7 @@ tag_scores AS (
     FROM requests LEFT JOIN products USING (movie_a, movie_b)
     JOIN tagged a ON a.movie_id = movie_a JOIN tagged b ON b.movie_id = movie_b
 )"""
-_COMPARED = f"""{_TAG_SCORES},
+COMPARED = f"""{_TAG_SCORES},
 parts AS (
     SELECT tag_scores.* EXCLUDE (tag_score), {_JACCARDS}, tag_score
     FROM tag_scores JOIN features a ON a.movie_id = movie_a JOIN features b ON b.movie_id = movie_b
@@ -34,7 +34,7 @@ compared AS (
     SELECT *, coalesce(list_sum([genre_score, director_score, writer_score, tag_score]), 0) AS score FROM parts
 )"""
 
-MOVIE_COMPARISONS = f"WITH {FEATURES}, requests AS (FROM movie_pairs), {_COMPARED} SELECT * FROM compared"
+MOVIE_COMPARISONS = f"WITH {FEATURES}, requests AS (FROM movie_pairs), {COMPARED} SELECT * FROM compared"
 
 MOVIE_SIMILARITY = f"SELECT pair_id, movie_a, movie_b, score FROM ({MOVIE_COMPARISONS})"
 
@@ -52,7 +52,7 @@ SIMILAR_MOVIES = f"""WITH {FEATURES},
 requests AS MATERIALIZED (
     SELECT a.movie_id AS movie_a, b.movie_id AS movie_b FROM features a JOIN features b ON a.movie_id <> b.movie_id
     WHERE a.movie_id IN (SELECT movie_id FROM answers)
-), {_COMPARED}
+), {COMPARED}
 SELECT movie_a AS movie_id,
        row_number() OVER (PARTITION BY movie_a ORDER BY round(score, 9) DESC, movie_b)::INT AS rank,
        movie_b AS similar_id, score

@@ -1,6 +1,7 @@
 """The results of the evaluation jobs that need no model, restated in DuckDB SQL."""
 
-from matinee.plans.inputs_sql import USABLE
+from matinee.plans.content_sql import COMPARED
+from matinee.plans.inputs_sql import FEATURES, USABLE
 
 TIME_SPLIT = f"""{USABLE},
 dated AS (SELECT *, coalesce(rated_at > max(rated_at) OVER () - INTERVAL 365 DAY, false) AS is_test FROM usable),
@@ -22,3 +23,20 @@ guesses AS (
 )
 SELECT predictor, count(rating) AS n_test, count(guess) AS n_scored, avg((rating - guess) ** 2) AS mse
 FROM predictors LEFT JOIN guesses USING (predictor) GROUP BY predictor"""
+
+CONTENT_PREDICTIONS = f"""WITH {TIME_SPLIT}, {FEATURES},
+evidence AS MATERIALIZED (
+    SELECT user_id, asked.movie_id AS movie_a, known.movie_id AS movie_b, n, total
+    FROM (SELECT DISTINCT user_id, movie_id FROM test SEMI JOIN features USING (movie_id)) asked
+    JOIN (
+        SELECT user_id, movie_id, count(*) AS n, sum(rating) AS total
+        FROM training SEMI JOIN features USING (movie_id) GROUP BY ALL
+    ) known USING (user_id)
+    WHERE asked.movie_id <> known.movie_id
+),
+requests AS MATERIALIZED (SELECT DISTINCT movie_a, movie_b FROM evidence), {COMPARED},
+predictions AS (
+    SELECT user_id, movie_a AS movie_id, sum(n)::BIGINT AS n_history, sum(score * total) / sum(score * n) AS prediction
+    FROM evidence JOIN compared USING (movie_a, movie_b) WHERE score > 1e-9 GROUP BY ALL
+)
+SELECT user_id, movie_id, rating, n_history, prediction FROM test JOIN predictions USING (user_id, movie_id)"""

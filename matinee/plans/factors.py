@@ -88,19 +88,22 @@ def recommend_als(
     answers: Given = None,
     n: int = LIST_LENGTH,
     exclude_rated: bool = False,
+    exclude_answered: bool = False,
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """Add new users' answers to all ratings, retrain, and list each new user's best movies.
 
     The answers are those to the ``questionnaire`` job, which the command line's ``--ask`` puts at the prompt.
-    ``score`` plus ``user_mean`` is the predicted rating.
+    ``score`` plus ``user_mean`` is the predicted rating. ``exclude_answered`` leaves out the movies that a
+    user answered, and ``exclude_rated`` also those that they have in the ratings.
     """
     inputs = Inputs(spark, data_dir, answers=answers)
     new_ratings = materialize(inputs.new_ratings)
     pool = onboarding.append_ratings(inputs.ratings, new_ratings)
     trained = factors.train(pool, settings)
     model = replace(trained, users=materialize(trained.users.join(new_ratings, "user_id", "left_semi")))
-    seen = semi_join(pool, model.users, "user_id") if exclude_rated else None
+    answered = new_ratings if exclude_answered else None
+    seen = semi_join(pool, model.users, "user_id") if exclude_rated else answered
     best = model.predict(recommend.top_predictions(model, inputs.movies, n, seen=seen))
     titled = catalog.with_titles(best, inputs.movies)
     return titled.select("user_id", "rank", "movie_id", "title", "score", "user_mean", *VECTORS)
