@@ -74,6 +74,7 @@ class MergeTable:
         order = np.argsort(keys)
         self._no_merge = len(merges)
         self._keys, self._ranks = keys[order], np.append(order, self._no_merge)
+        self._seams = np.unique([vocabulary[left[-1]] << 32 | vocabulary[right[0]] for left, right in merges])
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words that lie end to end in one array, and return their tokens in the same form.
@@ -82,8 +83,8 @@ class MergeTable:
         """
         tokens = np.full(len(symbols), -1, np.int32)
         places = np.arange(len(symbols))
-        words = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         symbols = symbols.astype(np.int64)
+        words = self._stretches(symbols, offsets)
         ranks = self._pair_ranks(symbols, words, places)
         while len(symbols):
             bounds = run_bounds(words)
@@ -102,6 +103,17 @@ class MergeTable:
             ranks[changed] = self._pair_ranks(symbols, words, changed)
         return tokens[tokens >= 0], offsets_of(tokens >= 0)[offsets]
 
+    def _stretches(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Number the words anew, cutting them between any two letters that no merge joins.
+
+        The stretches give the same tokens as the whole. They merge side by side, so a very long word
+        takes a few rounds and not one for each different merge in it.
+        """
+        begins = np.ones(len(symbols), bool)
+        begins[1:] = find(symbols[:-1] << 32 | symbols[1:], self._seams) < 0
+        begins[offsets[offsets < len(symbols)]] = True
+        return np.cumsum(begins)
+
     def _pair_ranks(self, symbols: np.ndarray, words: np.ndarray, lefts: np.ndarray) -> np.ndarray:
         rights = np.minimum(lefts + 1, len(symbols) - 1)
         ranks = self._ranks[find(symbols[lefts] << 32 | symbols[rights], self._keys)]

@@ -1,6 +1,8 @@
 """BPE and token files against the tokenizers library."""
 
 import hashlib
+import random
+import string
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -63,6 +65,12 @@ def test_pieces_give_a_word_tokenizer_the_ids_of_the_whole(texts):
     assert ids.to_pylist() == [library_ids(WORD_TOKENIZER, text) for text in texts]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.digits, "ACGT", "a", "的一是不了人"])
+def test_one_very_long_word_gets_the_ids_of_the_library(codec, letters):
+    word = "".join(random.Random(1).choices(letters, k=50_000))
+    assert codec.encode(pa.array([word])).to_pylist() == [library_ids(BYTE_TOKENIZER, word)]
+
+
 def test_a_full_cache_changes_no_ids(codec, monkeypatch):
     monkeypatch.setattr(pieces, "CACHE_BYTES", 2_000)
     for seed in (1, 2, 1, 3, 2):
