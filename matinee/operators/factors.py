@@ -216,8 +216,10 @@ def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMo
 def fold_in(model: FactorModel, new_ratings: DataFrame) -> DataFrame:
     """Rows for ``model.users`` that best fit new users' ratings to the movie vectors as they are."""
     means = user_means(new_ratings).withColumnRenamed("mean_rating", "user_mean")
-    part = bucket(F.ceil(F.col("n_ratings") / MOST_RATINGS_PER_ID), "movie_id")
-    centered = attach(new_ratings, means, "user_id").withColumns({"centered": centered_rating(), "part": part})
+    parts = F.ceil(F.col("n_ratings") / MOST_RATINGS_PER_ID)
+    centered = attach(new_ratings, means, "user_id").withColumns(
+        {"centered": centered_rating(), "user_parts": parts, "part": bucket(parts, "movie_id")}
+    )
     rows = attach(centered, model.movies.select("movie_id", "movie_factors"), "movie_id")
     solved = best_vectors(rows, "user", "movie_factors", model.settings, spread="part")
     return means.join(solved.drop("n_ratings"), "user_id")
@@ -226,8 +228,9 @@ def fold_in(model: FactorModel, new_ratings: DataFrame) -> DataFrame:
 def best_vectors(rows: DataFrame, side: str, known: str, settings: AlsSettings, *, spread: str) -> DataFrame:
     """Per id of one side, ``n_ratings`` and the factors whose products with ``known`` come closest to ``centered``.
 
-    The loss is the one that ALS minimises. An id's normal equations are first summed per value of
-    ``spread``, so it may have any number of rows.
+    The loss is the one that ALS minimises. The column ``user_parts`` or ``movie_parts`` says over how many
+    values of ``spread`` an id's rows lie. An id in one part is solved where its normal equations are
+    summed. Only the others' sums are shuffled, so an id may have any number of rows.
     """
     key, rank = f"{side}_id", settings.rank
     rows_per_slab = max(1, ENTRIES_PER_SLAB // rank**2)
@@ -244,18 +247,27 @@ def best_vectors(rows: DataFrame, side: str, known: str, settings: AlsSettings,
         for keys, sums in _whole_sums(row_equations(batches)):
             yield pa.record_batch([keys, list_column(sums)], [key, "sums"])
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sums in _whole_sums((batch[key].to_numpy(), as_matrix(batch["sums"])) for batch in batches):
+    def solve(slabs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for keys, sums in _whole_sums(slabs):
             systems, counts = sums[:, :-1].reshape(-1, rank, rank + 1), sums[:, -1]
             ridge = settings.penalty * counts[:, None, None] * np.eye(rank)
             solutions = np.linalg.solve(systems[:, :, :rank] + ridge, systems[:, :, rank:])[:, :, 0]
             columns = [keys, counts.astype(np.int64), list_column(solutions.astype(np.float32))]
             yield pa.record_batch(columns, [key, "n_ratings", f"{side}_factors"])
 
-    parts = rows.repartition(key, spread).select(key, known, "centered").sortWithinPartitions(key)
-    sums = parts.mapInArrow(sum_equations, f"{key} bigint, sums array<double>").repartition(key)
+    def solve_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return solve(row_equations(batches))
+
+    def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return solve((batch[key].to_numpy(), as_matrix(batch["sums"])) for batch in batches)
+
+    def gathered(chosen: str, *by: str) -> DataFrame:
+        return rows.where(chosen).repartition(*by).select(key, known, "centered").sortWithinPartitions(key)
+
     schema = f"{key} bigint, n_ratings bigint, {side}_factors array<float>"
-    return sums.sortWithinPartitions(key).mapInArrow(solve, schema)
+    whole = gathered(f"{side}_parts = 1", key).mapInArrow(solve_rows, schema)
+    sums = gathered(f"{side}_parts > 1", key, spread).mapInArrow(sum_equations, f"{key} bigint, sums array<double>")
+    return whole.union(sums.repartition(key).sortWithinPartitions(key).mapInArrow(solve_sums, schema))
 
 
 def has_direction(factors: str) -> Column:
@@ -306,4 +318,5 @@ def _with_stand_ins(rows: DataFrame, most_parts: int) -> DataFrame:
         part = bucket(F.col(f"{side}_parts"), f"{other}_id", "salt")
         return (F.col(f"{side}_index") + part * INDEX_BUCKETS).cast("int").alias(side)
 
-    return salted.select("user_id", "movie_id", "centered", stand_in("user", "movie"), stand_in("movie", "user"))
+    kept = [f"{side}_{name}" for side in SIDES for name in ("id", "parts")]
+    return salted.select(*kept, "centered", stand_in("user", "movie"), stand_in("movie", "user"))

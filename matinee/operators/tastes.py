@@ -8,7 +8,7 @@ from matinee.functions.numbers import rounded
 from matinee.functions.once import computed_once
 from matinee.operators import search
 from matinee.operators.catalog import by_genre, with_titles
-from matinee.operators.ratings import PAIR, fans, liked_ratings, mark_liked
+from matinee.operators.ratings import PAIR, RATING_COLUMNS, fans, liked_ratings, mark_liked
 from matinee.runtime.scaling import attach, semi_join, top_per_group
 from matinee.runtime.scratch import materialize
 
@@ -77,7 +77,9 @@ def nearest_users(new_tastes: DataFrame, tastes: DataFrame, k: int = NEIGHBORS,
 def neighbor_likes(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each row of ``nearest_users`` once per ``movie_id`` that the neighbour liked."""
     neighbors = materialize(neighbors)
-    return attach(neighbors, fans(semi_join(ratings, neighbors, "user_id")), "user_id")
+    # Means and likes both come from these few rows, which saves a second scan of all ratings.
+    their_ratings = materialize(semi_join(ratings, neighbors, "user_id").select(*RATING_COLUMNS))
+    return attach(neighbors, fans(their_ratings), "user_id")
 
 
 def neighbor_votes(neighbors: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
