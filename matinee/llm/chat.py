@@ -11,37 +11,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.once import computed_once
+from matinee.llm.frames import stored, total_before
+from matinee.runtime.scaling import attach, number_copies
 
 START, END, SEPARATOR = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>"
 OPENER, ESCAPED_OPENER, ESCAPED_LINE_END = "<|", "<|!", "<|n"
 
 SPANS = "array<struct<start: bigint, length: bigint>>"
+TURN_ORDER = ("turn", "role", "text")
 TURNS_PER_SEGMENT = 1024
 
 
 def format_chats(
     turns: DataFrame, *, trained_roles: Sequence[str] = ("assistant",), turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
-    """``conv_id, segment, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
+    """``conv_id, segment, part, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
 
     A conversation is one row, unless its turn numbers pass ``turns_per_segment``: then it goes on in
-    further segments, which are formatted side by side. ``loss_spans`` give the start and length, in
-    code points, of each text of a trained role, without any markup.
+    further segments, which are formatted side by side. Where null or repeated numbers crowd more turns
+    than that into one segment, it goes on in further parts. ``loss_spans`` give the start and length,
+    in code points, of each text of a trained role, without any markup.
 
     A null text or role is empty, and long texts are kept whole. Turns without a number come last;
     equal numbers are ordered by role and text, and repeated rows each stay. Rows without a
     conversation form one with a null id. Other columns are ignored, and an empty table gives no rows.
     """
-    turn = F.struct("turn", *[F.coalesce(column, F.lit("")).alias(column) for column in ("role", "text")])
-    segment = F.expr(f"turn DIV {turns_per_segment:d}").alias("segment")
-    gathered = turns.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
+    gathered = _in_parts(turns, turns_per_segment).groupBy("place", "part").agg(in_order.alias("turns"))
     return (
-        gathered.select("conv_id", "segment", computed_once(F.col("turns")).alias("turns"))
-        .select("conv_id", "segment", computed_once(_messages(F.col("turns"))).alias("messages"))
-        .select("conv_id", "segment", computed_once(_pieces(F.col("messages"), trained_roles)).alias("pieces"))
+        gathered.select("place", "part", computed_once(F.col("turns")).alias("turns"))
+        .select("place", "part", computed_once(_messages(F.col("turns"))).alias("messages"))
+        .select("place", "part", computed_once(_pieces(F.col("messages"), trained_roles)).alias("pieces"))
         .select(
-            "conv_id",
-            "segment",
+            "place.*",
+            "part",
             F.array_join("pieces.text", "").alias("formatted"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
         )
@@ -65,6 +68,22 @@ def read_trained_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: _unescape(F.substr(formatted, span["start"] + 1, span["length"])))
 
 
+def _in_parts(turns: DataFrame, most: int) -> DataFrame:
+    """The turns with their ``place``, a struct of conversation and segment, and a ``part`` of at most ``most`` turns.
+
+    Only the turns of crowded segments are ranked. They are sorted in ranges, so no task gets all of one segment.
+    """
+    place = F.struct("conv_id", F.expr(f"turn DIV {most:d}").alias("segment")).alias("place")
+    rows = turns.select(place, "turn", *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
+    crowded = stored(rows.groupBy("place").count().where(F.col("count") > most).select("place"))
+    whole = attach(rows, crowded, "place", "left_anti").withColumn("part", F.lit(0))
+
+    order = [*TURN_ORDER, "copy_no"]
+    ranges = number_copies(attach(rows, crowded, "place", "left_semi")).repartitionByRange("place", *order)
+    ranked = total_before(stored(ranges.withColumn("stripe", F.spark_partition_id())), "place", order, F.lit(1), "rank")
+    return whole.unionByName(ranked.select(*rows.columns, F.expr(f"rank DIV {most:d}").alias("part")))
+
+
 def _messages(turns: Column) -> Column:
     """Ordered turns as an array of ``role, texts``, with adjacent turns of one role merged."""
 

@@ -117,7 +117,7 @@ def audit_chats(turns: DataFrame) -> DataFrame:
 
     A digest needs its whole input at once, so here the segments of a conversation are joined again.
     """
-    parts = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "formatted", "loss_spans")))
+    parts = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "part", "formatted", "loss_spans")))
     conversations = chat.format_chats(turns).groupBy("conv_id").agg(parts.alias("parts"))
     read = F.flatten(F.transform("parts.formatted", chat.read_turns))
     trained = F.flatten(F.zip_with("parts.formatted", "parts.loss_spans", chat.read_trained_texts))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import batched
 
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def test_worked_example(spark):
         "<|im_start|>user\n<|im_end|>\n"
     )
     spans = [{"start": formatted.index("aa"), "length": 2}, {"start": formatted.index("b"), "length": 1}]
-    assert_rows(chat.format_chats(turns_of(spark, rows)), [(1, 0, formatted, spans)])
+    assert_rows(chat.format_chats(turns_of(spark, rows)), [(1, 0, 0, formatted, spans)])
 
 
 def test_hostile_odd_and_long_conversations_are_read_back_exactly(spark):
@@ -62,5 +63,19 @@ def test_a_long_conversation_is_formatted_in_segments(spark):
     assert_rows(segments.select("segment", F.size(chat.read_turns(F.col("formatted")))), [(0, 4), (1, 4), (2, 2)])
 
 
+def test_null_and_repeated_numbers_cannot_crowd_a_row(spark):
+    said = [("assistant", f"reply {number:02d}") for number in range(30)] + [("user", "again")] * 21
+    places = [(None, 0, 0), (1, None, None), (1, 5, 1)]
+    rows = [(conv_id, turn, role, text) for conv_id, turn, _ in places for role, text in reversed(said)]
+    parts = chat.format_chats(turns_of(spark, [*rows, (1, 0, "user", "hello")]), turns_per_segment=4)
+    expected = [
+        (conv_id, segment, part, [text for _, text in some])
+        for conv_id, _, segment in places
+        for part, some in enumerate(batched(said, 4))
+    ]
+    read = parts.select("conv_id", "segment", "part", chat.read_turns(F.col("formatted"))["text"].alias("texts"))
+    assert_rows(read, [*expected, (1, 0, 0, ["hello"])])
+
+
 def test_empty_table(spark):
     assert rows_of(jobs.audit_chats(turns_of(spark, []))) == []
