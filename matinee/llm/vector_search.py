@@ -13,14 +13,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.matrices import expand_ranges, list_column
 from matinee.llm.arrays import by_weight, lists_of, run_bounds
 from matinee.llm.forest import Forest
 from matinee.llm.frames import stored
-from matinee.runtime.scaling import attach
+from matinee.runtime.scaling import attach, top_per_group
 
 NEIGHBORS = "query_id bigint, rank int, vec_id bigint, score double"
 HITS = "query_id bigint, hits array<struct<negated_score: double, vec_id: bigint>>"
@@ -96,8 +96,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _contenders(items: DataFrame, k: int) -> DataFrame:
     """Of items with one vector, those with the k + 1 smallest ids. The rest lose every tie and make no list."""
-    rank = F.dense_rank().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
-    return items.withColumn("rank", rank).where(F.col("rank") <= k + 1).drop("rank").distinct()
+    hashed = items.distinct().withColumn("hash", F.xxhash64("embedding"))
+    return top_per_group(hashed, ["hash", "embedding"], ["vec_id"], k + 1).select(*items.columns)
 
 
 def _sample(rows: DataFrame, n_rows: int, most: int) -> pa.Table:
@@ -126,8 +126,7 @@ def _calibrate(
                 yield from _best_hits(query_ids, vectors, part, everything, k).to_batches()
 
     hits = items.mapInArrow(search_exhaustively, HITS).select("query_id", F.inline("hits"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("negated_score", "vec_id"))
-    nearest = stored(hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "vec_id"))
+    nearest = stored(top_per_group(hits, "query_id", ["negated_score", "vec_id"], k).select("query_id", "vec_id"))
     truth = items.join(F.broadcast(nearest), "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
     if not len(truth):
         return forest.n_trees, 1.0
