@@ -142,8 +142,10 @@ class TrainingSet:
     ):
         training = F.lit(True) if training is None else training
         ids = materialize(_renumbered(ratings, training, most_per_id))
-        totals = ids.selectExpr("sum(n_ratings) DIV 2", "max(parts)", f"max(index + parts * {INDEX_BUCKETS})")
-        self._n_ratings, most_parts, last_index = totals.fillna(0).first()
+        totals = ids.selectExpr(
+            "sum(n_ratings) DIV 2", "collect_set(if(parts > 1, side, NULL))", f"max(index + parts * {INDEX_BUCKETS})"
+        )
+        self._n_ratings, self._split_sides, last_index = totals.fillna(0).first()
         if last_index >= 2**31 or self._n_ratings > MOST_BLOCKS * MOST_RATINGS_PER_BLOCK:
             raise ValueError("Spark's ALS takes about two billion users, as many movies and sixteen billion ratings")
 
@@ -155,7 +157,7 @@ class TrainingSet:
         joined = attach(attach(ratings.where(training), self._users, "user_id"), side_of("movie"), "movie_id")
         columns = [f"{side}_{name}" for side in SIDES for name in ("id", "index", "parts")]
         rows = materialize(joined.select(*columns, centered_rating().alias("centered")))
-        self._rows = _with_stand_ins(rows, most_parts)
+        self._rows = _with_stand_ins(rows, self._split_sides)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         return self._iterate(attach(self._rows, self._factorize(settings), "user"), settings)
@@ -201,9 +203,12 @@ class TrainingSet:
 
     def _iterate(self, with_users: DataFrame, settings: AlsSettings) -> FactorModel:
         """Solve every movie for the rows' ``user_factors``, and then every user for those movies."""
-        movies = materialize(best_vectors(with_users, "movie", "user_factors", settings, spread="movie"))
-        with_movies = attach(self._rows, movies, "movie_id")
-        users = best_vectors(with_movies, "user", "movie_factors", settings, spread="user").join(self._users, "user_id")
+
+        def solve(rows: DataFrame, side: str, known: str) -> DataFrame:
+            return best_vectors(rows, side, known, settings, spread=side if side in self._split_sides else None)
+
+        movies = materialize(solve(with_users, "movie", "user_factors"))
+        users = solve(attach(self._rows, movies, "movie_id"), "user", "movie_factors").join(self._users, "user_id")
         users = materialize(users.select("user_id", "n_ratings", "user_mean", "user_factors"))
         return FactorModel(users, movies, settings)
 
@@ -225,12 +230,13 @@ def fold_in(model: FactorModel, new_ratings: DataFrame) -> DataFrame:
     return means.join(solved.drop("n_ratings"), "user_id")
 
 
-def best_vectors(rows: DataFrame, side: str, known: str, settings: AlsSettings, *, spread: str) -> DataFrame:
+def best_vectors(rows: DataFrame, side: str, known: str, settings: AlsSettings, *, spread: str | None) -> DataFrame:
     """Per id of one side, ``n_ratings`` and the factors whose products with ``known`` come closest to ``centered``.
 
     The loss is the one that ALS minimises. The column ``user_parts`` or ``movie_parts`` says over how many
     values of ``spread`` an id's rows lie. An id in one part is solved where its normal equations are
-    summed. Only the others' sums are shuffled, so an id may have any number of rows.
+    summed. Only the others' sums are shuffled, so an id may have any number of rows. A ``spread`` of None
+    says that every id is in one part, which saves a scan and a join in search of others.
     """
     key, rank = f"{side}_id", settings.rank
     rows_per_slab = max(1, ENTRIES_PER_SLAB // rank**2)
@@ -266,6 +272,8 @@ def best_vectors(rows: DataFrame, side: str, known: str, settings: AlsSettings,
 
     schema = f"{key} bigint, n_ratings bigint, {side}_factors array<float>"
     whole = gathered(f"{side}_parts = 1", key).mapInArrow(solve_rows, schema)
+    if spread is None:
+        return whole
     sums = gathered(f"{side}_parts > 1", key, spread).mapInArrow(sum_equations, f"{key} bigint, sums array<double>")
     return whole.union(sums.repartition(key).sortWithinPartitions(key).mapInArrow(solve_sums, schema))
 
@@ -303,14 +311,14 @@ def _renumbered(ratings: DataFrame, training: Column, most_per_id: int) -> DataF
     )
 
 
-def _with_stand_ins(rows: DataFrame, most_parts: int) -> DataFrame:
+def _with_stand_ins(rows: DataFrame, split_sides: list[str]) -> DataFrame:
     """Add ``user`` and ``movie``, the indexes of the stand-ins that take each row, which depend on the rows alone.
 
     Repeats of one pair stay together, unless both its ids are split and so the pair itself could be huge.
     """
     could_be_huge = (F.col("user_parts") > 1) & (F.col("movie_parts") > 1)
     salted = rows.where(~could_be_huge).withColumn("salt", F.lit(0))
-    if most_parts > 1:
+    if len(split_sides) == len(SIDES):
         numbered = number_copies(rows.where(could_be_huge))
         salted = salted.unionByName(numbered.withColumn("salt", F.hash("centered", "copy_no")).drop("copy_no"))
 
