@@ -25,7 +25,7 @@ from matinee.llm.arrays import (
 from matinee.llm.frames import once_per_worker, use_small_batches, valid_text
 
 PIECES_AT_ONCE = 20_000
-IDS_PER_BATCH = 2 << 20
+IDS_PER_BATCH = 256 << 10
 
 
 def encode(docs: DataFrame, tokenizer: str, *, with_decoded: bool = False) -> DataFrame:
@@ -42,7 +42,8 @@ def encode(docs: DataFrame, tokenizer: str, *, with_decoded: bool = False) -> Da
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, pieces.TEXT_BYTES):
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": codec().encode(batch["text"])})
-            yield encoded.append_column("decoded", codec().decode(encoded["ids"])) if with_decoded else encoded
+            for part in _by_id_count(encoded):
+                yield part.append_column("decoded", codec().decode(part["ids"])) if with_decoded else part
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
     return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).mapInArrow(encode_texts, schema)
@@ -57,7 +58,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_weight(batch, batch["ids"].value_lengths().to_numpy(), IDS_PER_BATCH):
+            for part in _by_id_count(batch):
                 yield pa.record_batch({"doc_id": part["doc_id"], "text": codec().decode(part["ids"])})
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>")).alias("ids")
@@ -190,6 +191,11 @@ def _codec(rows: DataFrame, tokenizer: str) -> Callable[[], Codec]:
     return once_per_worker(rows.sparkSession, Codec, definition)
 
 
+def _by_id_count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``IDS_PER_BATCH`` ids, since decoding holds some tens of bytes for each."""
+    return by_weight(batch, batch["ids"].value_lengths().to_numpy(), IDS_PER_BATCH)
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each letter of the vocabulary stands for: itself if visible, else counted on from U+0100."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
