@@ -13,7 +13,7 @@ from matinee.operators.catalog import by_genre, movie_genres
 from matinee.operators.factors import AlsSettings, FactorModel, TrainingSet
 from matinee.operators.ratings import PAIR, POOL_SIZE, RATING_COLUMNS, usable
 from matinee.operators.tastes import as_tastes
-from matinee.runtime.scaling import attach, look_up, shelved
+from matinee.runtime.scaling import attach, brought_together, held, look_up, shelved
 from matinee.sources.store import Store
 from matinee.streaming.sink import into_store
 
@@ -92,7 +92,8 @@ def keep_user_tastes(stream: DataFrame, movies: DataFrame, folder: str) -> DataS
 
     def apply(store: Store, batch: DataFrame) -> None:
         genre = F.explode(F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string")))
-        rows = attach(batch, movie_genres(movies), "movie_id", "left").withColumns({"genre": genre, "n": F.lit(1)})
+        described = brought_together(attach(batch, held(movie_genres(movies)), "movie_id", "left"), "user_id")
+        rows = described.withColumns({"genre": genre, "n": F.lit(1)})
         changed = store.append("rating_tallies", rows, tally).select("user_id").distinct()
         tallies = look_up(store.read("rating_tallies"), changed, "user_id")
         # A user who no longer likes any genre gets a null taste, which replaces the old one.
@@ -122,7 +123,7 @@ def _tastes_from(tallies: DataFrame) -> DataFrame:
     mean = F.sum(F.col("rating") * F.col("n")) / F.sum("n")
     means = tallies.where(F.isnull("genre")).groupBy("user_id").agg(mean.alias("user_mean"))
     return as_tastes(
-        attach(tallies.where(F.isnotnull("genre")), means, "user_id")
+        attach(tallies.where(F.isnotnull("genre")), held(means), "user_id")
         .where(ratings.is_liked())
         .groupBy("user_id", "genre")
         .agg(F.sum("n").alias("n_liked"))
