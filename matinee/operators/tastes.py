@@ -7,9 +7,9 @@ from matinee.functions import vectors
 from matinee.functions.numbers import rounded
 from matinee.functions.once import computed_once
 from matinee.operators import search
-from matinee.operators.catalog import by_genre, with_titles
-from matinee.operators.ratings import PAIR, RATING_COLUMNS, fans, liked_ratings, mark_liked
-from matinee.runtime.scaling import attach, semi_join, top_per_group
+from matinee.operators.catalog import movie_genres, with_titles
+from matinee.operators.ratings import PAIR, RATING_COLUMNS, fans, is_liked, user_means
+from matinee.runtime.scaling import attach, held, semi_join, top_per_group
 from matinee.runtime.scratch import materialize
 
 # How many neighbours a new user gets.
@@ -18,7 +18,7 @@ NEIGHBORS = 4
 
 def liked_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each liked rating once per ``genre`` of its movie."""
-    return by_genre(liked_ratings(ratings), movies, repeats=True)
+    return _marked_genres(ratings, movies).where("liked").drop("liked")
 
 
 def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def user_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def signed_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``user_id, taste``: liked less disliked ratings per genre, for the users where that is not all 0."""
     balances = (
-        by_genre(mark_liked(ratings), movies, repeats=True)
+        _marked_genres(ratings, movies)
         .groupBy("user_id", "genre")
         .agg(F.sum(F.when(F.col("liked"), 1).otherwise(-1)).alias("balance"))
     )
@@ -104,6 +104,18 @@ def best_unseen_votes(votes: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     return top_per_group(unseen, "user_id", [rounded("score").desc(), "movie_id"], n)
 
 
+def _marked_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each rating with the flag ``liked``, once per ``genre`` of its movie.
+
+    The users' means are joined last. That leaves a user's rows together, so a task that goes on to sum
+    them holds the genres of its own users, and not an entry for nearly every row.
+    """
+    means = user_means(ratings).select("user_id", F.col("mean_rating").alias("user_mean"))
+    described = attach(attach(ratings, held(movie_genres(movies)), "movie_id"), held(means), "user_id")
+    marked = described.withColumn("liked", is_liked())
+    return marked.withColumn("genre", F.explode("genres")).drop("genres", "user_mean")
+
+
 def _as_search_sides(new_tastes: DataFrame, tastes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return new_tastes.withColumnRenamed("user_id", "query_id"), tastes.withColumnRenamed("user_id", "item_id")
 

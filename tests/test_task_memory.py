@@ -2,8 +2,9 @@
 
 import pytest
 
+from matinee.operators import tastes
 from matinee.runtime.scaling import brought_together
-from tests.support import settings
+from tests.support import frame, plan_of, settings
 from tests.test_scaling import LARGE_CLUSTER
 
 
@@ -15,6 +16,13 @@ def ratings(spark):
         yield spark.range(0, 90_000, 1, 16).selectExpr(user, "id % 701 AS movie_id", "1 + 4 * rand(1) AS rating")
 
 
+def test_tastes_are_summed_where_each_users_rows_lie_without_sorting_them(spark, ratings):
+    movies = frame(spark, "movies", [(movie, "Title", f"g{movie % 7}|g{movie % 11}") for movie in range(701)])
+    assert "SortMergeJoin" not in plan_of(tastes.signed_tastes(ratings, movies))
+    rows = tastes.liked_genres(ratings, movies).selectExpr("user_id", "spark_partition_id() AS task").toPandas()
+    assert rows.groupby("user_id").task.nunique().median() == 1
+
+
 def test_a_users_rows_are_brought_together_unless_they_are_too_many(ratings):
     rows = brought_together(ratings, "user_id").selectExpr("*", "spark_partition_id() AS task").toPandas()
     n_tasks = rows.groupby("user_id").task.nunique()
