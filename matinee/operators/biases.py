@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import snap_to_zero
-from matinee.operators.ratings import PAIR, stack_sides
-from matinee.runtime.scaling import attach
+from matinee.operators.ratings import RATING_COLUMNS, stack_sides
+from matinee.runtime.scaling import attach, held
 from matinee.runtime.scratch import materialize
 
 # Within one plan Spark shuffles a table once for all passes that join it. Longer plans get slow to optimise.
@@ -19,17 +19,15 @@ def rating_biases(ratings: DataFrame, passes: int) -> DataFrame:
     """
     if passes < 1:
         raise ValueError(f"passes must be at least 1, not {passes}")
-    sums = ratings.groupBy(PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    # In user order, the sums per user shrink before their shuffle. Ranges of pairs also split a hot user.
-    pairs = materialize(sums.repartitionByRange(*PAIR).sortWithinPartitions(PAIR))
+    rated = materialize(ratings.select(*RATING_COLUMNS))
 
     def refit(key: str, other_key: str, others: DataFrame | None) -> DataFrame:
         if others is None:
-            rows = pairs.withColumn("offset", F.lit(0.0))
+            rows = rated.withColumn("offset", F.lit(0.0))
         else:
-            rows = attach(pairs, others.select(other_key, "offset"), other_key)
-        offset = F.sum(F.col("total") - F.col("n") * F.col("offset")) / F.sum("n")
-        return rows.groupBy(key).agg(F.sum("n").alias("n_ratings"), offset.alias("offset"))
+            rows = attach(rated, held(others.select(other_key, "offset")), other_key)
+        offset = F.avg(F.col("rating") - F.col("offset"))
+        return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), offset.alias("offset"))
 
     # A movie's offset carries the overall mean along until the end.
     users = None
@@ -38,7 +36,7 @@ def rating_biases(ratings: DataFrame, passes: int) -> DataFrame:
         if done % PASSES_PER_PLAN == 0 or done == passes:
             movies = materialize(movies)
         users = refit("user_id", "movie_id", movies)
-    overall_mean = pairs.select(F.sum("total") / F.sum("n")).scalar()
+    overall_mean = rated.select(F.avg("rating")).scalar()
     return stack_sides(
         users.select("user_id", "n_ratings", snap_to_zero(F.col("offset")).alias("bias")),
         movies.select("movie_id", "n_ratings", snap_to_zero(F.col("offset") - overall_mean).alias("bias")),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from matinee.operators import tastes
+from matinee.operators import biases, tastes
 from matinee.runtime.scaling import brought_together
 from tests.support import frame, plan_of, settings
 from tests.test_scaling import LARGE_CLUSTER
@@ -28,3 +28,7 @@ def test_a_users_rows_are_brought_together_unless_they_are_too_many(ratings):
     n_tasks = rows.groupby("user_id").task.nunique()
     assert (len(rows), n_tasks.median()) == (90_000, 1)
     assert n_tasks[0] > 2
+
+
+def test_biases_are_refined_without_sorting_the_ratings(ratings):
+    assert "Sort" not in plan_of(biases.rating_biases(ratings, 2))
