@@ -37,10 +37,10 @@ def train_als(
 
     Before it is published, the stored model is loaded and scores the ratings; ``training_fit`` keeps its error.
     """
-    ratings, store = Inputs(spark, data_dir).ratings, Store(spark, store_dir)
-    factors.train(ratings, settings).save(store)
+    training, store = factors.TrainingSet(Inputs(spark, data_dir).ratings), Store(spark, store_dir)
+    training.fit(settings).save(store)
     model = FactorModel.load(store)
-    store.replace("training_fit", evaluation.prediction_errors(model, ratings).select(*evaluation.error_summary()))
+    store.replace("training_fit", training.errors(model))
     store.commit()
     return model.all_vectors()
 
