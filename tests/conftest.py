@@ -24,6 +24,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def scratch_dir(tmp_path_factory, monkeypatch):
+    """A checkpoint folder that holds only this test's scratch tables."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("matinee.runtime.scratch.checkpoint_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
