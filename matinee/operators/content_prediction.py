@@ -7,9 +7,11 @@ each of its movies' features once and hands back three sums per test movie.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from matinee.runtime.scratch import materialize
 MOVIES_PER_BLOCK = 512
 FEWEST_ROWS_PER_TILE = 5_000
 MOST_ROWS_PER_TILE = 50_000
+ROWS_PER_PIECE = 4_096
 PAIRS_PER_SLAB = 4_096
 
 SUMS = "user_id bigint, movie_id bigint, n_history double, weight double, weighted_total double"
@@ -83,7 +86,17 @@ def _cells(tallies: DataFrame, block_size: int) -> tuple[DataFrame, int]:
 
 
 def _sum_tile(cells: pa.Table, movies: pa.Table) -> pa.Table:
+    """Unpacked features take several times their size, so only those of a few whole cells are unpacked at a time."""
     cells = cells.sort_by([(name, "ascending") for name in ("user_id", "cell", "is_test")])
+    starts = np.flatnonzero(_opens_cell(cells))
+    cuts = starts[np.diff(starts // ROWS_PER_PIECE, prepend=-1) > 0]
+    pieces = (cells[first:end] for first, end in pairwise([*cuts, len(cells)]))
+    return pa.concat_tables(
+        _sum_cells(piece, movies.filter(pc.is_in(movies["movie_id"], piece["movie_id"]))) for piece in pieces
+    )
+
+
+def _sum_cells(cells: pa.Table, movies: pa.Table) -> pa.Table:
     movie_of = positions(cells["movie_id"], movies["movie_id"])
     counts, totals = cells["n"].to_numpy(), cells["total"].to_numpy()
     sets = [PairProducts(Vectors(movies[name])) for name in CATEGORY_SCORES]
@@ -101,10 +114,14 @@ def _sum_tile(cells: pa.Table, movies: pa.Table) -> pa.Table:
     return pa.table({name: cells[name] for name in PAIR} | named).filter(sums[0] > 0)
 
 
+def _opens_cell(cells: pa.Table) -> np.ndarray:
+    users, numbers = cells["user_id"].to_numpy(), cells["cell"].to_numpy()
+    return np.append(True, (users[1:] != users[:-1]) | (numbers[1:] != numbers[:-1]))
+
+
 def _pairs(cells: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A slab at a time, the row numbers of every test tally beside those of its cell's history, which precedes it."""
-    users, numbers, is_test = (cells[name].to_numpy() for name in ("user_id", "cell", "is_test"))
-    opens_cell = np.append(True, (users[1:] != users[:-1]) | (numbers[1:] != numbers[:-1]))
+    opens_cell, is_test = _opens_cell(cells), cells["is_test"].to_numpy()
     starts, asked = np.flatnonzero(opens_cell), np.flatnonzero(is_test)
     cell_of = np.cumsum(opens_cell)[asked] - 1
     firsts, lengths = starts[cell_of], np.add.reduceat(~is_test, starts, dtype=np.int64)[cell_of]
