@@ -7,6 +7,7 @@ about movies, and the pairs themselves never become rows again.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import chain, pairwise
 from math import ceil
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.matrices import positions
 from matinee.runtime.bundles import BUNDLES, Arrays, Bundle, Order, addressed, bundled, unbundled
-from matinee.runtime.posts import POSTS, form_audiences, posted, read_posts
-from matinee.runtime.scaling import by_tile
+from matinee.runtime.posts import POSTS, by_audience, form_audiences, posted, read_posts
+from matinee.runtime.scaling import dealt_by_tile
 from matinee.runtime.scratch import Relay, materialize
 
 # A movie block mostly handles sums, so it can serve several user blocks' worth of pairs.
@@ -115,16 +116,31 @@ class Blocks[Block: (UserBlock, MovieBlock)]:
         """The blocks, made ready for an ``Exchange`` by posts."""
         return replace(self, audiences=form_audiences(self.kept, self.count))
 
-    def meet(self, rows: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str = BUNDLES) -> DataFrame:
-        """What ``work`` makes of each block and the rows that name it as their ``tile``."""
+    def meet(
+        self,
+        rows: DataFrame,
+        work: Callable[[Block, pa.Table], pa.Table],
+        schema: str = BUNDLES,
+        on_arrival: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """What ``work`` makes of each block and the rows that name it as their ``tile``.
+
+        Blocks in audiences stay where they are cached. Columns that ``on_arrival`` adds to the rows are not shuffled.
+        """
         kind = self.kind
 
         def run(kept: pa.Table, arrived: pa.Table) -> pa.Table:
             return work(kind(kept["tile"][0].as_py(), unbundled(kept)), arrived) if len(kept) else pa.table({})
 
-        # Fresh aliases let Spark tell the blocks from those that the rows were derived from.
-        blocks = self.kept.select(*[F.col(name).alias(name) for name in self.kept.columns])
-        return by_tile(blocks, self.count).cogroup(by_tile(rows, self.count)).applyInArrow(run, schema)
+        def met(kept: DataFrame, arrived: DataFrame) -> DataFrame:
+            # Fresh aliases let Spark tell the blocks from those that the rows were derived from.
+            blocks = kept.select(*[F.col(name).alias(name) for name in kept.columns])
+            return blocks.groupBy("tile").cogroup(on_arrival(arrived).groupBy("tile")).applyInArrow(run, schema)
+
+        if not self.audiences:
+            return met(dealt_by_tile(self.kept, self.count), dealt_by_tile(rows, self.count))
+        bundles = [audience.where(F.isnotnull("source")) for audience in self.audiences]
+        return reduce(lambda left, right: left.union(right), map(met, bundles, by_audience(rows, self.count)))
 
 
 class Exchange:

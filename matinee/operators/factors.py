@@ -177,7 +177,7 @@ class TrainingSet:
         self._user_blocks, self._movie_blocks = (side.in_audiences() if self._by_posts else side for side in sides)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        users = self._users.withColumn("user_factors", _random_vector(settings))
+        users = self._users.withColumn("user_factors", F.lit(None).cast("array<float>"))
         return self._iterate(users, settings, settings.iterations)
 
     def refit(self, previous: FactorModel) -> FactorModel:
@@ -185,9 +185,8 @@ class TrainingSet:
         settings = previous.settings
         n_known = previous.movies.agg(F.sum("n_ratings")).first()[0] or 0
         n_iterations = math.ceil(settings.iterations * (1 - n_known / max(1, self._n_ratings)) ** 2)
-        start = F.when(has_direction("user_factors"), F.col("user_factors")).otherwise(_random_vector(settings))
         users = self._users.join(previous.users.select("user_id", "user_factors"), "user_id", "left")
-        return self._iterate(users.withColumn("user_factors", start), settings, max(1, n_iterations))
+        return self._iterate(users, settings, max(1, n_iterations))
 
     def errors(self, model: FactorModel) -> DataFrame:
         """One row of ``n_test, n_scored, mse, zero_mse`` over the training rows, for a model fitted to them.
@@ -214,10 +213,17 @@ class TrainingSet:
         )
 
     def _iterate(self, users: DataFrame, settings: AlsSettings, n_iterations: int) -> FactorModel:
-        """Starting from the users' vectors, solve every movie and then every user, so many times."""
+        """Starting from the users' vectors, solve every movie and then every user, so many times.
+
+        A user whose vector is null or has no direction starts from a random one, which is drawn at their block.
+        """
         exchange = Exchange(self._by_posts)
         pack = exchange.pack
 
+        def with_starts(arrived: DataFrame) -> DataFrame:
+            known = F.when(has_direction("user_factors"), F.col("user_factors"))
+            return arrived.withColumn("user_factors", known.otherwise(_random_vector(settings)))
+
         def best_movies(block: MovieBlock, sent: Received) -> np.ndarray:
             return least_squares.solve_movies(block, sent, settings.penalty, settings.rank)
 
@@ -235,7 +241,7 @@ class TrainingSet:
             return pa.table(columns, ["movie_id", "n_ratings", "movie_factors"])
 
         with _plain_solver_errors(), closing(exchange):
-            from_users = self._user_blocks.meet(self._stand_ins(users), start, exchange.schema)
+            from_users = self._user_blocks.meet(self._stand_ins(users), start, exchange.schema, with_starts)
             for _ in range(1, n_iterations):
                 from_movies = exchange.deliver(from_users, self._movie_blocks, movie_step)
                 from_users = exchange.deliver(from_movies, self._user_blocks, user_step)

@@ -57,13 +57,15 @@ def posted(source: int, rows: np.ndarray, orders: Iterable[Order]) -> pa.Table:
 
 def form_audiences(kept: DataFrame, n_tiles: int) -> list[DataFrame]:
     """Per audience, the bundles that its tiles keep and a blank row for each, cached with one tile per partition."""
-    audiences = []
+    blanks = kept.sparkSession.range(n_tiles, numPartitions=1).selectExpr("int(id) AS tile")
+    return [cached(own) for own in by_audience(kept.unionByName(blanks, allowMissingColumns=True), n_tiles)]
+
+
+def by_audience(rows: DataFrame, n_tiles: int) -> Iterator[DataFrame]:
+    """Per audience, the rows whose ``tile`` belongs to it, with one tile per partition."""
     for first in range(0, n_tiles, TILES_PER_AUDIENCE):
         end = min(n_tiles, first + TILES_PER_AUDIENCE)
-        blanks = kept.sparkSession.range(first, end, numPartitions=1).selectExpr("int(id) AS tile")
-        own = kept.where(F.col("tile").between(first, end - 1)).unionByName(blanks, allowMissingColumns=True)
-        audiences.append(cached(own.repartitionById(end - first, "tile")))
-    return audiences
+        yield rows.where(F.col("tile").between(first, end - 1)).repartitionById(end - first, "tile")
 
 
 def read_posts(
