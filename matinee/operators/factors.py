@@ -298,7 +298,8 @@ def fold_in(model: FactorModel, new_ratings: DataFrame) -> DataFrame:
     centered = attach(new_ratings, means, "user_id").withColumns(
         {"centered": centered_rating(), "user_parts": parts, "part": bucket(parts, "movie_id")}
     )
-    rows = attach(centered, model.movies.select("movie_id", "movie_factors"), "movie_id")
+    answered = sifted(model.movies, new_ratings, "movie_id")
+    rows = attach(centered, answered.select("movie_id", "movie_factors"), "movie_id")
     solved = best_vectors(rows, "user", "movie_factors", model.settings, spread="part")
     return means.join(solved.drop("n_ratings"), "user_id")
 
