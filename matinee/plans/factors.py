@@ -58,10 +58,11 @@ def fold_in_new_users(
     If the model already knows a user, their vector is replaced.
     """
     inputs, store = Inputs(spark, data_dir, answers=answers), Store(spark, store_dir)
-    new_users = factors.fold_in(_stored_model(inputs, store, settings), inputs.new_ratings)
+    new_ratings = materialize(inputs.new_ratings)
+    new_users = factors.fold_in(_stored_model(inputs, store, settings), new_ratings)
     store.upsert("user_vectors", new_users, ["user_id"])
     store.commit()
-    fits = evaluation.prediction_errors(FactorModel.load(store), inputs.new_ratings)
+    fits = evaluation.prediction_errors(FactorModel.load(store).only_for(new_ratings), new_ratings)
     return fits.select("user_id", "movie_id", "centered", "prediction", *VECTORS)
 
 
