@@ -102,11 +102,11 @@ def recommend_als(
     new_ratings = materialize(inputs.new_ratings)
     pool = onboarding.append_ratings(inputs.ratings, new_ratings)
     trained = factors.train(pool, settings)
-    model = replace(trained, users=materialize(trained.users.join(new_ratings, "user_id", "left_semi")))
+    model = replace(trained, users=materialize(sifted(trained.users, new_ratings, "user_id")))
     answered = new_ratings if exclude_answered else None
     seen = semi_join(pool, model.users, "user_id") if exclude_rated else answered
-    best = model.predict(recommend.top_predictions(model, inputs.movies, n, seen=seen))
-    titled = catalog.with_titles(best, inputs.movies)
+    best = materialize(recommend.top_predictions(model, inputs.movies, n, seen=seen))
+    titled = catalog.with_titles(model.only_for(best).predict(best), sifted(inputs.movies, best, "movie_id"))
     return titled.select("user_id", "rank", "movie_id", "title", "score", "user_mean", *VECTORS)
 
 
