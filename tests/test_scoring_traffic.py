@@ -94,3 +94,12 @@ def test_a_hot_pair_is_scored_by_many_tasks(spark, model):
     with settings(spark, LARGE_CLUSTER):
         pairs = spark.range(0, 300_000, 1, 32).selectExpr(user, movie, "rand(1) rating")
         assert largest_task_share(model.predict_many(pairs).select("rating", "prediction")) < 0.15
+
+
+def test_errors_keep_unknown_users_and_movies_without_carrying_a_vector_per_rating(run_job, recent):
+    found, shuffled = run_job(evaluation.prediction_errors)
+    columns = ["user_id", "movie_id", "rating", "predicted_rating", "squared_error"]
+    expected = recent.assign(predicted_rating=USER_MEAN + recent.prediction)
+    assert expected.predicted_rating.isna().any()
+    np.testing.assert_allclose(found.to_pandas().sort_values(columns), expected[columns], atol=1e-9)
+    assert shuffled < A_VECTOR_PER_RATING / 2
