@@ -103,3 +103,15 @@ def test_errors_keep_unknown_users_and_movies_without_carrying_a_vector_per_rati
     assert expected.predicted_rating.isna().any()
     np.testing.assert_allclose(found.to_pandas().sort_values(columns), expected[columns], atol=1e-9)
     assert shuffled < A_VECTOR_PER_RATING / 2
+
+
+def test_the_ranking_is_judged_without_carrying_a_vector_per_rating(run_job, recent):
+    found, shuffled = run_job(evaluation.evaluate_als_ranking)
+    expected = []
+    for user, own in recent.dropna().groupby("user_id"):
+        scores, is_liked = own.prediction.to_numpy(), own.centered.to_numpy() >= 0
+        leads = scores[is_liked, None] - scores[~is_liked]
+        if leads.size:
+            expected.append((user, *leads.shape, float((np.sign(leads).mean() + 1) / 2)))
+    assert_rows(found, expected)
+    assert shuffled < 0.7 * A_VECTOR_PER_RATING
