@@ -115,3 +115,10 @@ def test_the_ranking_is_judged_without_carrying_a_vector_per_rating(run_job, rec
             expected.append((user, *leads.shape, float((np.sign(leads).mean() + 1) / 2)))
     assert_rows(found, expected)
     assert shuffled < 0.7 * A_VECTOR_PER_RATING
+
+
+def test_the_overall_error_is_summed_without_carrying_a_vector_per_rating(run_job, recent):
+    found, shuffled = run_job(evaluation.mean_squared_error)
+    scored = recent.dropna()
+    assert_rows(found, [(N_RATINGS, len(scored), scored.squared_error.mean(), (scored.centered**2).mean())])
+    assert shuffled < A_VECTOR_PER_RATING / 2
